@@ -82,6 +82,11 @@ def summary_rows(aggregated: DataFrame, fields: Sequence[StructField]) -> DataFr
     return aggregated.select(F.inline(F.array(*structs)))
 
 
+# Above this many columns a summary aggregates an unpivoted (column, value)
+# form instead of one very wide row, which keeps generated code small.
+WIDE_TABLE_COLUMNS = 100
+
+
 def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One typed summary row per column, computed in a single pass over ``df``.
 
@@ -90,8 +95,10 @@ def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     numeric columns, min_text, max_text for the others.
     """
     wanted = set(columns) if columns is not None else None
-    fields = [f for f in df.schema.fields if wanted is None or f.name in wanted]
     positions = {f.name: i + 1 for i, f in enumerate(df.schema.fields)}
+    fields = [f for f in df.schema.fields if wanted is None or f.name in wanted]
+    if len(fields) > WIDE_TABLE_COLUMNS:
+        return _summarize_long(df, fields, positions)
     out = summary_rows(df.agg(*summary_aggregates(fields)), fields)
     if wanted is not None:
         mapping = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(positions[f.name]))])
@@ -99,6 +106,53 @@ def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return out
 
 
+def _summarize_long(df: DataFrame, fields: Sequence[StructField], positions: dict[str, int]) -> DataFrame:
+    """Summary of a wide table: unpivot each row into one cell per column, group by column.
+
+    Partial aggregates form per partition, so the shuffle carries one small
+    buffer per column and partition whatever the row count.
+    """
+    null_d = F.lit(None).cast("double")
+    null_s = F.lit(None).cast("string")
+    cells = []
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        numeric = _is_numeric(f)
+        cells.append(
+            F.struct(
+                F.lit(i).alias("i"),
+                (c.cast("double") if numeric else null_d).alias("x"),
+                (null_s if numeric else c.cast("string")).alias("t"),
+                c.isNotNull().alias("present"),
+            )
+        )
+    stats = df.select(F.inline(F.array(*cells))).groupBy("i").agg(
+        F.count_if("present").alias("non_null"),
+        F.avg("x").alias("mean"),
+        F.stddev_samp("x").alias("stddev"),
+        F.min("x").alias("min_value"),
+        F.max("x").alias("max_value"),
+        F.min("t").alias("min_text"),
+        F.max("t").alias("max_text"),
+    )
+    meta = df.sparkSession.createDataFrame(
+        [(i, f.name, positions[f.name], f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "i int, column string, position int, data_type string",
+    )
+    return meta.join(stats, "i", "left").select(
+        "column",
+        "position",
+        "data_type",
+        F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
+        "mean",
+        "stddev",
+        "min_value",
+        "max_value",
+        "min_text",
+        "max_text",
+    )
+
+
 def count_by(df: DataFrame, key: Column | str, name: str = "cnt") -> DataFrame:
     """Rows per distinct key value; NULL forms its own group."""
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
@@ -223,11 +277,22 @@ def approx_quantiles(
 
 
 def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++), one pass."""
+    """Estimated distinct non-NULL values per column (HyperLogLog++).
+
+    The table is unpivoted on the fly to (column, value-as-text) and grouped by
+    column, so every group holds one sketch; partial sketches merge before the
+    shuffle and only one small buffer per column and partition crosses it.
+    Text compares exactly; numbers compare by their decimal text.
+    """
     cols = list(columns) if columns is not None else df.columns
-    agg = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d_{i}") for i, c in enumerate(cols)])
-    structs = [
-        F.struct(F.lit(c).alias("column"), F.col(f"d_{i}").cast("long").alias("distinct_estimate"))
-        for i, c in enumerate(cols)
-    ]
-    return agg.select(F.inline(F.array(*structs)))
+    cells = F.inline(
+        F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols])
+    )
+    counted = df.select(cells).groupBy("column").agg(
+        F.approx_count_distinct("v", rsd).cast("long").alias("distinct_estimate")
+    )
+    # Columns whose cells are all NULL still get a row (estimate 0).
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    return names.join(counted, "column", "left").select(
+        "column", F.coalesce("distinct_estimate", F.lit(0)).cast("long").alias("distinct_estimate")
+    )

@@ -8,10 +8,11 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -45,3 +46,42 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = shared_dir(spark) + "/tablecast/rdd-checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
+
+
+# Rows per partition for iterative model training. Tree learners aggregate one
+# dense histogram per node in every partition, so many thin partitions cost far
+# more than they gain; large tables still split into many partitions.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
+    """``df`` in about one partition per ``rows_per_partition`` rows (one count pass)."""
+    rows = df.count()
+    wanted = max(1, math.ceil(rows / rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    if current > wanted:
+        return df.coalesce(wanted)
+    if current < wanted:
+        return df.repartition(wanted)
+    return df
+
+
+def _megabytes(text: str | None, default: int) -> int:
+    if not text:
+        return default
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text[-1] == "b":
+        text = text[:-1]
+    if text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(int(text) / (1024 * 1024))
+
+
+def concurrent_fits(spark: SparkSession, megabytes_per_fit: int = 768) -> int:
+    """How many model fits to run side by side: bounded by cores and by executor memory."""
+    conf = spark.sparkContext.getConf()
+    key = "spark.driver.memory" if spark.sparkContext.master.startswith("local") else "spark.executor.memory"
+    memory = _megabytes(conf.get(key, None), 1024)
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, memory // megabytes_per_fit))
