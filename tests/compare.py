@@ -11,15 +11,14 @@ def _sort_key(row: Sequence) -> tuple:
     for v in row:
         if v is None:
             key.append((0, ""))
-        elif isinstance(v, bool):
-            key.append((1, str(int(v))))
-        elif isinstance(v, (int, float)):
-            if isinstance(v, float) and math.isnan(v):
-                key.append((2, "nan"))
-            else:
-                key.append((1, f"{float(v):.6e}"))
+        elif isinstance(v, (bool, int)):
+            key.append((1, int(v)))
+        elif isinstance(v, float):
+            key.append((2, 0.0) if math.isnan(v) else (1, float(f"{v:.8g}")))
+        elif isinstance(v, (list, tuple)):
+            key.append((3, str([f"{x:.8g}" if isinstance(x, float) else x for x in v])))
         else:
-            key.append((3, str(v)))
+            key.append((4, str(v)))
     return tuple(key)
 
 

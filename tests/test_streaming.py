@@ -116,3 +116,19 @@ def test_digit_stream_numbers_images_consecutively(spark, data_root):
     rows = spark.read.parquet(out).drop(BATCH).collect()
     assert sorted(r.ImageId for r in rows) == list(range(1, 37))
     assert all(0 <= r.Label <= 9 for r in rows)
+
+
+def test_declared_schemas_match_the_tables(spark, data_root):
+    from tablecast.streaming import schemas
+
+    base = os.path.join(data_root, "sf0.01")
+    for name, declared in [
+        ("passengers_train", schemas.PASSENGERS_TRAIN),
+        ("passengers_score", schemas.PASSENGERS_SCORE),
+        ("houses_train", schemas.HOUSES_TRAIN),
+        ("houses_score", schemas.HOUSES_SCORE),
+        ("digits_train", schemas.DIGITS_TRAIN),
+        ("digits_score", schemas.DIGITS_SCORE),
+    ]:
+        actual = read_table(spark, base, name).schema
+        assert [(f.name, f.dataType) for f in actual.fields] == [(f.name, f.dataType) for f in declared.fields]
