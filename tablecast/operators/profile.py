@@ -8,6 +8,7 @@ are reshaped from one aggregated row, never by collecting data to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -107,50 +108,62 @@ def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
 
 
 def _summarize_long(df: DataFrame, fields: Sequence[StructField], positions: dict[str, int]) -> DataFrame:
-    """Summary of a wide table: unpivot each row into one cell per column, group by column.
-
-    Partial aggregates form per partition, so the shuffle carries one small
-    buffer per column and partition whatever the row count.
+    """Summary of a wide table from one vector aggregation.
+
+    Numeric columns are assembled into one vector per row and summarized by
+    ``pyspark.ml.stat.Summarizer`` (a single tree aggregation whose buffer
+    grows with the width, not the rows); planning stays cheap at any width.
+    A column whose mean comes back NaN holds NULLs or NaNs, so it and every
+    text column are recomputed exactly by the one-row aggregate. The result
+    has one row per column and is assembled on the driver.
     """
-    null_d = F.lit(None).cast("double")
-    null_s = F.lit(None).cast("string")
-    cells = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        numeric = _is_numeric(f)
-        cells.append(
-            F.struct(
-                F.lit(i).alias("i"),
-                (c.cast("double") if numeric else null_d).alias("x"),
-                (null_s if numeric else c.cast("string")).alias("t"),
-                c.isNotNull().alias("present"),
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    spark = df.sparkSession
+    numeric = [f for f in fields if _is_numeric(f)]
+    exact = [f for f in fields if not _is_numeric(f)]
+    rows: dict[str, tuple] = {}
+    if numeric:
+        names = [f"c{i}" for i in range(len(numeric))]
+        values = df.select(*[F.col(f"`{f.name}`").cast("double").alias(n) for f, n in zip(numeric, names)])
+        assembled = VectorAssembler(inputCols=names, outputCol="v", handleInvalid="keep").transform(values)
+        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("v")).alias("s")
+        stats = assembled.select(summary).select(
+            F.col("s.count").alias("n"),
+            vector_to_array("s.mean").alias("mean"),
+            vector_to_array("s.variance").alias("var"),
+            vector_to_array("s.min").alias("lo"),
+            vector_to_array("s.max").alias("hi"),
+        ).first()
+        n = int(stats["n"]) if stats is not None else 0
+        for j, f in enumerate(numeric):
+            mean = stats["mean"][j] if n else None
+            if mean is not None and math.isnan(mean):
+                exact.append(f)
+                continue
+            sd = math.sqrt(max(stats["var"][j], 0.0)) if n >= 2 else None
+            rows[f.name] = (
+                n,
+                mean if n else None,
+                sd,
+                stats["lo"][j] if n else None,
+                stats["hi"][j] if n else None,
+                None,
+                None,
             )
-        )
-    stats = df.select(F.inline(F.array(*cells))).groupBy("i").agg(
-        F.count_if("present").alias("non_null"),
-        F.avg("x").alias("mean"),
-        F.stddev_samp("x").alias("stddev"),
-        F.min("x").alias("min_value"),
-        F.max("x").alias("max_value"),
-        F.min("t").alias("min_text"),
-        F.max("t").alias("max_text"),
-    )
-    meta = df.sparkSession.createDataFrame(
-        [(i, f.name, positions[f.name], f.dataType.simpleString()) for i, f in enumerate(fields)],
-        "i int, column string, position int, data_type string",
-    )
-    return meta.join(stats, "i", "left").select(
-        "column",
-        "position",
-        "data_type",
-        F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
-        "mean",
-        "stddev",
-        "min_value",
-        "max_value",
-        "min_text",
-        "max_text",
+    if exact:
+        for r in summary_rows(df.agg(*summary_aggregates(exact)), exact).collect():
+            rows[r["column"]] = (
+                r["non_null"], r["mean"], r["stddev"], r["min_value"], r["max_value"], r["min_text"], r["max_text"]
+            )
+    out = [(f.name, positions[f.name], f.dataType.simpleString(), *rows[f.name]) for f in fields]
+    schema = (
+        "column string, position int, data_type string, non_null bigint, mean double, stddev double, "
+        "min_value double, max_value double, min_text string, max_text string"
     )
+    return spark.createDataFrame(out, schema)
 
 
 def count_by(df: DataFrame, key: Column | str, name: str = "cnt") -> DataFrame:

@@ -33,6 +33,8 @@ from tablecast.operators.features import (
     one_hot_stages,
     remodel_gap,
 )
+from tablecast.runtime import fresh_dir
+from tablecast.sources.csv_io import read_csv, write_csv
 from tablecast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -254,3 +256,16 @@ def house_feature_vectors(spark: SparkSession, base: str) -> DataFrame:
     score = keep_real_rows(_score(spark, base))
     model = Pipeline(stages=subclass_vector_stages()).fit(train)
     return model.transform(score).select(KEY, vector_to_array("features").alias("features"))
+
+
+def houses_csv_roundtrip_typed(spark: SparkSession, base: str) -> DataFrame:
+    """Scoring houses written as headed CSV and read back under their declared schema.
+
+    Reading under a schema skips inference, so numbers held as text (' 65',
+    '65.0', '', 'NA') come back as the exact text they were.
+    """
+    from tablecast.streaming.schemas import HOUSES_SCORE
+
+    folder = fresh_dir(spark, "csv-roundtrip") + "/houses_score"
+    write_csv(_score(spark, base), folder)
+    return read_csv(spark, folder, schema=HOUSES_SCORE)
