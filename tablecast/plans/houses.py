@@ -106,7 +106,7 @@ def unseen_house_levels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _dictionary_fields(codes: DataFrame) -> list[str]:
-    # The code dictionary is a fixed reference table (it does not grow with the
+    # The code dictionary is a fixed lookup table (it does not grow with the
     # data), so its list of field names is small enough to bring to the driver.
     return [r[0] for r in codes.select("field").distinct().orderBy("field").collect()]
 
@@ -138,7 +138,7 @@ def house_undocumented_levels(spark: SparkSession, base: str) -> DataFrame:
 def house_codebook_encoding(spark: SparkSession, base: str) -> DataFrame:
     """Dwelling subclass of real scoring rows encoded against the dictionary's codes."""
     codes = read_table(spark, base, CODES)
-    # One field of a fixed reference dictionary: a bounded list of codes.
+    # One field of a fixed lookup dictionary: a bounded list of codes.
     ordered = [
         r[0]
         for r in codes.where(F.col("field") == HOUSE_SUBCLASS).orderBy("position", "code").select("code").collect()

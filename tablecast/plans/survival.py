@@ -153,8 +153,9 @@ def survival_logistic_scores(spark: SparkSession, base: str) -> DataFrame:
     train = read_table(spark, base, TRAIN)
     pipeline = survival_pipeline("lr")
     lr = pipeline.getStages()[-1]
-    # Run the optimizer to convergence rather than stopping at 100 iterations.
-    lr.setMaxIter(1000).setTol(1e-10)
+    # Converge to the minimizer rather than stopping at 100 iterations; it takes
+    # about 30 passes on these tables, and the cap bounds the passes on any table.
+    lr.setMaxIter(300).setTol(1e-9)
     model = pipeline.fit(train)
     scored = model.transform(read_table(spark, base, SCORE))
     return scored.select(KEY, probability_of(1).alias("probability"))
