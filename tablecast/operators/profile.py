@@ -83,9 +83,11 @@ def summary_rows(aggregated: DataFrame, fields: Sequence[StructField]) -> DataFr
     return aggregated.select(F.inline(F.array(*structs)))
 
 
-# Above this many columns a summary aggregates an unpivoted (column, value)
-# form instead of one very wide row, which keeps generated code small.
-WIDE_TABLE_COLUMNS = 100
+# Above this many columns a summary aggregates one assembled vector per row
+# instead of five buffers per column: a one-row aggregate with more than 100
+# buffer fields loses whole-stage code generation, and at hundreds of columns
+# planning alone takes many seconds.
+WIDE_TABLE_COLUMNS = 20
 
 
 def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -289,23 +291,28 @@ def approx_quantiles(
     ).select(F.element_at(probs, F.col("i") + 1).alias("p"), F.col(name))
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL values per column (HyperLogLog++).
+def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL values per column from HyperLogLog sketches, one pass.
 
-    The table is unpivoted on the fly to (column, value-as-text) and grouped by
-    column, so every group holds one sketch; partial sketches merge before the
-    shuffle and only one small buffer per column and partition crosses it.
-    Text compares exactly; numbers compare by their decimal text.
+    Each column keeps one mergeable sketch object (2^lg_config_k buckets;
+    relative standard error about 1.04 / 2^(lg_config_k / 2), 0.8% at 14), so
+    the aggregation buffer stays small however wide the table is. Integers and
+    text are sketched as they are (text compares exactly); other types by
+    their text form.
     """
     cols = list(columns) if columns is not None else df.columns
-    cells = F.inline(
-        F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols])
-    )
-    counted = df.select(cells).groupBy("column").agg(
-        F.approx_count_distinct("v", rsd).cast("long").alias("distinct_estimate")
-    )
-    # Columns whose cells are all NULL still get a row (estimate 0).
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    return names.join(counted, "column", "left").select(
-        "column", F.coalesce("distinct_estimate", F.lit(0)).cast("long").alias("distinct_estimate")
+    types = dict(df.dtypes)
+    sketched = {"int", "bigint", "string", "binary"}
+
+    def value(c: str) -> Column:
+        x = F.col(f"`{c}`")
+        return x if types[c] in sketched else x.cast("string")
+
+    agg = df.agg(
+        *[F.hll_sketch_estimate(F.hll_sketch_agg(value(c), lg_config_k)).alias(f"d_{i}") for i, c in enumerate(cols)]
     )
+    structs = [
+        F.struct(F.lit(c).alias("column"), F.coalesce(F.col(f"d_{i}"), F.lit(0)).cast("long").alias("distinct_estimate"))
+        for i, c in enumerate(cols)
+    ]
+    return agg.select(F.inline(F.array(*structs)))

@@ -235,7 +235,7 @@ def approx_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_house_distinct_levels(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct non-NULL values per training column (about 1% error)."""
-    return profile.approx_distinct(_train(spark, base), rsd=0.01)
+    return profile.approx_distinct(_train(spark, base))
 
 
 # ------------------------------------------------------------- feature vectors

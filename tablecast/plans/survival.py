@@ -52,6 +52,7 @@ def survival_pipeline(kind: str) -> Pipeline:
 
 
 def with_split(df: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+    """The labelled rows with their side of the split."""
     return df.withColumn(PART, split_flag(KEY, seed))
 
 
