@@ -83,11 +83,16 @@ def summary_rows(aggregated: DataFrame, fields: Sequence[StructField]) -> DataFr
     return aggregated.select(F.inline(F.array(*structs)))
 
 
-# Above this many columns a summary aggregates one assembled vector per row
-# instead of five buffers per column: a one-row aggregate with more than 100
-# buffer fields loses whole-stage code generation, and at hundreds of columns
-# planning alone takes many seconds.
-WIDE_TABLE_COLUMNS = 20
+# Spark compiles an aggregation into generated code only while its buffers
+# hold at most this many fields (spark.sql.codegen.maxFields). A column
+# summary needs 8 fields per numeric column and 3 per text column; above the
+# limit it aggregates one assembled vector per row instead, which also keeps
+# planning cheap at hundreds of columns.
+CODEGEN_FIELDS = 100
+
+
+def summary_buffer_fields(fields: Sequence[StructField]) -> int:
+    return sum(8 if _is_numeric(f) else 3 for f in fields)
 
 
 def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -100,7 +105,7 @@ def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     wanted = set(columns) if columns is not None else None
     positions = {f.name: i + 1 for i, f in enumerate(df.schema.fields)}
     fields = [f for f in df.schema.fields if wanted is None or f.name in wanted]
-    if len(fields) > WIDE_TABLE_COLUMNS:
+    if summary_buffer_fields(fields) > CODEGEN_FIELDS:
         return _summarize_long(df, fields, positions)
     out = summary_rows(df.agg(*summary_aggregates(fields)), fields)
     if wanted is not None:

@@ -186,34 +186,44 @@ def house_preview(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coercion_losses(df: DataFrame, table: str, columns: list[str] = HOUSE_INT_COLUMNS) -> DataFrame:
-    """Per column: rows, NULLs, 'NA' texts, other unparsable texts and zeros after coercion."""
+    """Per column: rows, NULLs, 'NA' texts, other unparsable texts and zeros after coercion.
+
+    Columns are counted in groups of 24 so that each one-row aggregation keeps
+    at most 97 buffer fields and stays in generated code; every group scans
+    only its own columns.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(columns):
-        x = F.col(c)
-        parsed = strict_int_or_null(c, types[c])
-        is_text = isinstance(types[c], StringType)
-        na = (x == F.lit("NA")) if is_text else F.lit(False)
-        aggs += [
-            F.count_if(x.isNull()).alias(f"nulls_{i}"),
-            F.count_if(na).alias(f"na_{i}"),
-            F.count_if(x.isNotNull() & ~na & parsed.isNull()).alias(f"bad_{i}"),
-            F.count_if(F.coalesce(parsed, F.lit(0)) == 0).alias(f"zeros_{i}"),
+    parts = []
+    for start in range(0, len(columns), 24):
+        group = columns[start:start + 24]
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i, c in enumerate(group):
+            x = F.col(c)
+            parsed = strict_int_or_null(c, types[c])
+            na = (x == F.lit("NA")) if isinstance(types[c], StringType) else F.lit(False)
+            aggs += [
+                F.count_if(x.isNull()).alias(f"nulls_{i}"),
+                F.count_if(na).alias(f"na_{i}"),
+                F.count_if(x.isNotNull() & ~na & parsed.isNull()).alias(f"bad_{i}"),
+                F.count_if(F.coalesce(parsed, F.lit(0)) == 0).alias(f"zeros_{i}"),
+            ]
+        structs = [
+            F.struct(
+                F.lit(table).alias("table"),
+                F.lit(c).alias("column"),
+                F.col("rows").cast("long").alias("rows"),
+                F.col(f"nulls_{i}").cast("long").alias("nulls"),
+                F.col(f"na_{i}").cast("long").alias("na"),
+                F.col(f"bad_{i}").cast("long").alias("unparsed"),
+                F.col(f"zeros_{i}").cast("long").alias("zeros"),
+            )
+            for i, c in enumerate(group)
         ]
-    one = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(table).alias("table"),
-            F.lit(c).alias("column"),
-            F.col("rows").cast("long").alias("rows"),
-            F.col(f"nulls_{i}").cast("long").alias("nulls"),
-            F.col(f"na_{i}").cast("long").alias("na"),
-            F.col(f"bad_{i}").cast("long").alias("unparsed"),
-            F.col(f"zeros_{i}").cast("long").alias("zeros"),
-        )
-        for i, c in enumerate(columns)
-    ]
-    return one.select(F.inline(F.array(*structs)))
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*structs))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def house_coercion_losses(spark: SparkSession, base: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,17 +131,35 @@ def survival_holdout_accuracy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def survival_model_comparison(spark: SparkSession, base: str) -> DataFrame:
-    """The four classifiers on one split and one feature set, by both accuracies."""
+    """The four classifiers on one split and one feature set, by both accuracies.
+
+    Features are derived and assembled once and persisted for the four fits;
+    the four fitted classifiers then score the split side by side, so both
+    accuracies of every model come from one aggregation.
+    """
     split = with_split(read_table(spark, base, TRAIN))
-    fit_on = split.where(F.col(PART))
-    parts = []
-    for kind in CLASSIFIER_KINDS:
-        model = survival_pipeline(kind).fit(fit_on)
-        parts.append(holdout_accuracy(model, split).select(F.lit(kind).alias("model"), "train_accuracy", "test_accuracy"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    assembled = feature_assembler(PASSENGER_FEATURES).transform(derive_passenger_features(split))
+    assembled = assembled.select(KEY, LABEL, PART, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fit_on = assembled.where(F.col(PART))
+        scored = assembled
+        for kind in CLASSIFIER_KINDS:
+            model = classifier(kind, LABEL).fit(fit_on)
+            model.setPredictionCol(f"pred_{kind}").setRawPredictionCol(f"raw_{kind}")
+            if hasattr(model, "setProbabilityCol"):
+                model.setProbabilityCol(f"prob_{kind}")
+            scored = model.transform(scored)
+        label = F.col(LABEL).cast("double")
+        train, test = F.col(PART), ~F.col(PART)
+        aggs = []
+        for kind in CLASSIFIER_KINDS:
+            correct = (F.col(f"pred_{kind}") == label).cast("double")
+            aggs += [F.avg(F.when(train, correct)).alias(f"tr_{kind}"), F.avg(F.when(test, correct)).alias(f"te_{kind}")]
+        row = scored.agg(*aggs).first()
+    finally:
+        assembled.unpersist()
+    rows = [(kind, row[f"tr_{kind}"], row[f"te_{kind}"]) for kind in CLASSIFIER_KINDS]
+    return spark.createDataFrame(rows, "model string, train_accuracy double, test_accuracy double")
 
 
 def survival_bayes_weights(spark: SparkSession, base: str) -> DataFrame:
