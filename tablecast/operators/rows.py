@@ -51,14 +51,21 @@ def fold_of(key: Column | str, seed: int, folds: int = 3) -> Column:
     return (seeded_hash(key, seed) % F.lit(folds)).cast("int")
 
 
-def with_row_id(df: DataFrame, name: str = "row_id", start: int = 1) -> DataFrame:
-    """Number rows ``start``, ``start + 1``, ... without gaps in scan order.
-
-    A single input file is scanned in file order, so the ids follow it. Each
-    row first gets its partition and position; the small table of partition
-    sizes (one row per partition) turns into running offsets, which are joined
-    back by partition. No step moves rows into one partition.
+def with_row_id(
+    df: DataFrame, name: str = "row_id", start: int = 1, order_by: Sequence[str] | None = None
+) -> DataFrame:
+    """Number rows ``start``, ``start + 1``, ... without gaps.
+
+    Without ``order_by`` the ids follow scan order: a single input file is
+    scanned in file order, so the ids follow it. With ``order_by`` the rows are
+    first range-partitioned and sorted by those columns, so the ids follow the
+    key whatever the input partitioning. Each row gets its partition and
+    position; the small table of partition sizes (one row per partition) turns
+    into running offsets, which are joined back by partition. No step moves
+    rows into one partition.
     """
+    if order_by:
+        df = df.orderBy(*order_by)
     tagged = df.withColumn("__mid", F.monotonically_increasing_id())
     part = F.shiftrightunsigned(F.col("__mid"), _POSITION_BITS)
     sizes = tagged.select(part.alias("__part")).groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

@@ -61,3 +61,12 @@ def test_seeded_hash_matches_portable_formula(spark):
     assert got == want
     folds = [r[0] for r in df.select(fold_of("k", 12345, 3)).collect()]
     assert folds == [w % 3 for w in want]
+
+
+def test_row_ids_by_key_ignore_partitioning(spark):
+    base = spark.range(0, 3_000).select((F.col("id") * 7919 % 3001).alias("k"))
+    one = {(r.k, r.n) for r in with_row_id(base.coalesce(1), "n", order_by=["k"]).collect()}
+    many = {(r.k, r.n) for r in with_row_id(base.repartition(6), "n", order_by=["k"]).collect()}
+    assert one == many
+    assert sorted(n for _, n in one) == list(range(1, 3_001))
+    assert all(n == rank + 1 for rank, (k, n) in enumerate(sorted(one)))
