@@ -87,14 +87,16 @@ def concurrent_fits(spark: SparkSession, megabytes_per_fit: int = 768) -> int:
     return max(1, min(cores, memory // megabytes_per_fit))
 
 
-def spread_for_parallelism(df: DataFrame, key: str | None = None) -> DataFrame:
+def spread_for_parallelism(df: DataFrame) -> DataFrame:
     """At least one partition per core for iterative fitting of linear models.
 
     Input with fewer partitions than the cluster has cores (a small table in
-    one file) is hash-partitioned by ``key`` (round-robin without one); larger
-    input is returned unchanged, so this never adds a shuffle at scale.
+    one file) is spread round-robin, so no key, however frequent, can crowd
+    one partition (Spark sorts each input partition first, which keeps a
+    retried task's rows in place). Larger input is returned unchanged, so this
+    never adds a shuffle at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key) if key else df.repartition(cores)
+    return df.repartition(cores)

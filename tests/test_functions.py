@@ -6,7 +6,6 @@ import math
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType
 
 from tablecast.functions import columns as C

@@ -16,7 +16,6 @@ from tablecast.operators.features import (
     derive_passenger_features,
     feature_assembler,
 )
-from tablecast.operators.rows import seeded_hash
 from tablecast.plans import digits, passengers, price, survival
 from tablecast.sources.tables import read_table
 
@@ -124,7 +123,6 @@ def test_logistic_scores_reach_the_minimizer(spark, base):
         if np.abs(step).max() < 1e-12:
             break
     scores = survival.survival_logistic_scores(spark, base).toPandas()
-    fv = passengers.passenger_feature_vectors  # same features for scoring rows
     score_df = read_table(spark, base, "passengers_score")
     Xs = np.array(
         feature_assembler(PASSENGER_FEATURES)
@@ -135,7 +133,7 @@ def test_logistic_scores_reach_the_minimizer(spark, base):
         .tolist()
     )
     want = 1 / (1 + np.exp(-(beta[0] + Xs[:, keep] @ beta[1:])))
-    assert fv is not None and len(scores) == len(Xs)
+    assert len(scores) == len(Xs)
     assert np.allclose(scores["probability"].to_numpy(), want, atol=1e-4)
 
 

@@ -10,7 +10,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tablecast.operators import profile
 from tablecast.plans import houses, passengers, price, survival
 from tablecast.sources.tables import read_table
 from tablecast.streaming import reports, scoring
