@@ -179,3 +179,20 @@ def test_price_job_laws(spark, base):
     assert sorted(out["Id"]) == sorted(score["Id"])
     assert (out["SalePrice"] >= 0).all()
     assert run.fit.reg_param in (0.1, 0.01)
+
+
+def test_wide_encoding_quality(spark, base):
+    fit = price.fit_price_model(spark, base, wide=True)
+    labels = price.prepare_training(read_table(spark, base, "houses_train")).select("SalePriceLog").toPandas()
+    label_sd = labels["SalePriceLog"].std(ddof=0)
+    best = fit.search.mean_metrics[fit.search.best_index]
+    assert best < 0.75 * label_sd
+    assert len(fit.categoricals) == 25
+
+
+def test_survival_jobs_on_odd_rows(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    score_ids = sorted(r.PassengerId for r in read_table(spark, odd, "passengers_score").select("PassengerId").collect())
+    for kind in ("rf", "nb"):
+        run = survival.run_survival_job(spark, odd, kind)
+        assert sorted(r.PassengerId for r in run.output.collect()) == score_ids
