@@ -15,6 +15,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Folders made for local sessions that name no shared folder, by application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and outputs (no trailing slash)."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -22,11 +26,14 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="tablecast-")
-        spark.sparkContext.setCheckpointDir(folder)
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return folder
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        app = context.applicationId
+        if app not in _LOCAL_FOLDERS:
+            _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="tablecast-")
+            if not context.getCheckpointDir():
+                context.setCheckpointDir(_LOCAL_FOLDERS[app] + "/rdd-checkpoints")
+        return _LOCAL_FOLDERS[app]
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )

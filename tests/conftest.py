@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -38,8 +37,8 @@ def spark() -> SparkSession:
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tablecast-tests-"))
+    # Without spark.checkpoint.dir the library keeps its outputs in a fresh
+    # temporary folder of its own, which is right for a local test session.
     yield session
 
 

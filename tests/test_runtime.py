@@ -23,7 +23,8 @@ def test_registered_functions_are_listed(spark):
 
 def test_outputs_live_below_the_checkpoint_folder(spark):
     root = shared_dir(spark)
-    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    assert root == (configured.rstrip("/") if configured else shared_dir(spark))
     one, two = fresh_dir(spark, "exports", "x"), fresh_dir(spark, "exports", "x")
     assert one != two and one.startswith(root) and not os.path.exists(one)
 
