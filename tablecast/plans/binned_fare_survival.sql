@@ -15,7 +15,7 @@ WITH f AS (
   FROM f, chosen
 )
 SELECT bin_start, CAST(bin_start + step AS INTEGER) AS bin_end,
-       count(*) AS fares, sum(n) AS "rows",
+       count(*) AS fares, CAST(sum(n) AS BIGINT) AS "rows",
        avg(CAST(hits AS DOUBLE) / n) AS rate_unweighted,
        CAST(sum(hits) AS DOUBLE) / sum(n) AS rate_weighted
 FROM b

@@ -14,9 +14,9 @@ WITH cells AS (
 )
 SELECT "table", "column",
        count(*) AS "rows",
-       count_if(v IS NULL) AS nulls,
-       count_if(v = 'NA') AS na,
-       count_if(v IS NOT NULL AND v <> 'NA' AND x IS NULL) AS unparsed,
-       count_if(coalesce(x, 0) = 0) AS zeros
+       CAST(count_if(v IS NULL) AS BIGINT) AS nulls,
+       CAST(count_if(v = 'NA') AS BIGINT) AS na,
+       CAST(count_if(v IS NOT NULL AND v <> 'NA' AND x IS NULL) AS BIGINT) AS unparsed,
+       CAST(count_if(coalesce(x, 0) = 0) AS BIGINT) AS zeros
 FROM parsed
 GROUP BY "table", "column"
