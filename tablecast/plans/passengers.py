@@ -126,39 +126,26 @@ def passenger_profile(spark: SparkSession, base: str) -> DataFrame:
             (F.col(value).cast("double") if value else F.lit(None).cast("double")).alias("value"),
         )
 
+    def rates(section: str, key, name: str) -> DataFrame:
+        return series(section, profile.rate_by(df, key, LABEL, with_rows="rows"), name, "rows", "SurvivedRate")
+
     title = extract_title("Name").alias("title")
+    fare = truncate_or_zero("Fare")
+    histogram = profile.histogram(df, truncate_or_zero("Age"), LABEL, 50).withColumn(
+        "k", F.concat_ws(":", F.col("bin_start").cast("string"), F.col(LABEL).cast("string"))
+    )
     parts = [
         series("summary", profile.summarize(df), "column", "non_null", "mean"),
-        series("rate_by_class", profile.rate_by(df, "Pclass", LABEL, with_rows="rows"), "Pclass", "rows", "SurvivedRate"),
-        series("rate_by_port", profile.rate_by(df, "Embarked", LABEL, with_rows="rows"), "Embarked", "rows", "SurvivedRate"),
-        series("rate_by_sex", profile.rate_by(df, "Sex", LABEL, with_rows="rows"), "Sex", "rows", "SurvivedRate"),
-        series(
-            "rate_by_family",
-            profile.rate_by(df, (F.col("SibSp") + F.col("Parch") > 0).alias("hasFamily"), LABEL, with_rows="rows"),
-            "hasFamily",
-            "rows",
-            "SurvivedRate",
-        ),
-        series(
-            "rate_by_fare",
-            profile.rate_by(df, truncate_or_zero("Fare").alias("Fare_INT"), LABEL, with_rows="rows"),
-            "Fare_INT",
-            "rows",
-            "SurvivedRate",
-        ),
-        series("binned_fare_rate", profile.binned_rate(df, truncate_or_zero("Fare"), LABEL, 10), "bin_start", "rows", "rate_unweighted"),
-        series(
-            "age_histogram",
-            profile.histogram(df, truncate_or_zero("Age"), LABEL, 50).withColumn(
-                "k", F.concat_ws(":", F.col("bin_start").cast("string"), F.col(LABEL).cast("string"))
-            ),
-            "k",
-            "cnt",
-            None,
-        ),
+        rates("rate_by_class", F.col("Pclass"), "Pclass"),
+        rates("rate_by_port", F.col("Embarked"), "Embarked"),
+        rates("rate_by_sex", F.col("Sex"), "Sex"),
+        rates("rate_by_family", (F.col("SibSp") + F.col("Parch") > 0).alias("hasFamily"), "hasFamily"),
+        rates("rate_by_fare", fare.alias("Fare_INT"), "Fare_INT"),
+        series("binned_fare_rate", profile.binned_rate(df, fare, LABEL, 10), "bin_start", "rows", "rate_unweighted"),
+        series("age_histogram", histogram, "k", "cnt", None),
         series("port_counts", profile.count_by(df, "Embarked", "CNT"), "Embarked", "CNT", None),
         series("title_counts", profile.count_by(df, title, "cnt"), "title", "cnt", None),
-        series("rate_by_title", profile.rate_by(df, title, LABEL, with_rows="rows"), "title", "rows", "SurvivedRate"),
+        rates("rate_by_title", title, "title"),
     ]
     out = parts[0]
     for p in parts[1:]:
