@@ -50,8 +50,9 @@ def _settled() -> regex.Pattern:
 
     The regex module knows some that tokenizers, like Python itself, still treat as symbols.
     """
-    unassigned = "".join(chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn")
-    newer = "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(r"[\p{L}\p{N}]+", unassigned) if run)
+    every = map(chr, range(sys.maxunicode + 1))
+    unassigned = "".join(c if unicodedata.category(c) == "Cn" else " " for c in every)
+    newer = "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(r"[\p{L}\p{N}]+", unassigned))
     letter, digit = (rf"[\p{{{kind}}}--[{newer}]]" for kind in "LN")
     symbol = rf"[^\s[[\p{{L}}\p{{N}}]--[{newer}]]]"
     return regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?{symbol}+|\s+(?!\S)|\s+", regex.V1)
