@@ -30,6 +30,7 @@ import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tablecast.llm.common import slices
 from tablecast.sources.tables import read_table
@@ -50,11 +51,20 @@ def _settled() -> regex.Pattern:
 
     The regex module knows some that tokenizers, like Python itself, still treat as symbols.
     """
+    pieces = ByteLevel(add_prefix_space=False).pre_tokenize_str
     every = map(chr, range(sys.maxunicode + 1))
     unassigned = "".join(c if unicodedata.category(c) == "Cn" else " " for c in every)
-    newer = "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(r"[\p{L}\p{N}]+", unassigned))
-    letter, digit = (rf"[\p{{{kind}}}--[{newer}]]" for kind in "LN")
-    symbol = rf"[^\s[[\p{{L}}\p{{N}}]--[{newer}]]]"
+
+    def newer(kind: str, example: str) -> str:
+        """Ranges of characters that only the regex module counts as ``kind``."""
+        settled = lambda c: " " if len(pieces(example + c[0])) == 1 else c[0]
+        left = regex.sub(kind, settled, regex.sub(f"[^{kind}]", " ", unassigned))
+        return "".join(f"{run[0]}-{run[-1]}" for run in re.findall("[^ ]+", left))
+
+    letters, digits = newer(r"\p{L}", "a"), newer(r"\p{N}", "1")
+    letter = rf"[\p{{L}}--[{letters}]]" if letters else r"\p{L}"
+    digit = rf"[\p{{N}}--[{digits}]]" if digits else r"\p{N}"
+    symbol = rf"[^\s[{letter}{digit}]]"
     return regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{digit}+| ?{symbol}+|\s+(?!\S)|\s+", regex.V1)
 
 
