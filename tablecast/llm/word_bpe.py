@@ -36,7 +36,8 @@ from tablecast.llm.common import slices
 from tablecast.sources.tables import read_table
 
 HEAD_WORDS = 400_000
-SAMPLE_ROWS = 40_000
+SAMPLE_ROWS = 20_000
+_ENCODED_AT_ONCE = 10_000
 
 # How byte-level tokenizers split a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -109,8 +110,9 @@ class WordTokenizer:
 
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of each word, four little-endian bytes an id."""
-        found = self._tokenizer.encode_batch(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        parts = (words[i : i + _ENCODED_AT_ONCE] for i in range(0, len(words), _ENCODED_AT_ONCE))
+        found = (self._tokenizer.encode_batch(part, add_special_tokens=False) for part in parts)
+        return [np.array(x.ids, "<u4").tobytes() for part in found for x in part]
 
     def pieces(self) -> list[bytes]:
         """The bytes that each id stands for."""
@@ -122,9 +124,15 @@ class WordTokenizer:
         return table
 
 
+@functools.lru_cache(maxsize=2)
+def _tokenizer(spec: str) -> WordTokenizer:
+    """Made once in each Python process, as reading the vocabulary takes longer than many a task."""
+    return WordTokenizer(spec)
+
+
 def _read(tokenizer_file: str) -> WordTokenizer:
     with open(tokenizer_file, encoding="utf-8") as file:
-        return WordTokenizer(file.read())
+        return _tokenizer(file.read())
 
 
 class _Head(dict):
@@ -144,7 +152,7 @@ def _head_words(docs: DataFrame, tokenizer: WordTokenizer, sample_rows: int, hea
     spec = tokenizer.spec
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordTokenizer(spec)
+        splitter = _tokenizer(spec)
         for part in slices(batches, limit=16 << 20):
             found: Counter[str] = Counter()
             for text in part.column("text").to_pylist():
@@ -179,6 +187,8 @@ def encode_documents(
     """
     tokenizer = _read(tokenizer_file)
     context = docs.sparkSession.sparkContext
+    # The last value of the type marks a gap.
+    narrow = np.dtype("<u2" if len(tokenizer.pieces()) < 0xFFFF else "<u4")
     shared = context.broadcast((tokenizer.spec, _head_words(docs, tokenizer, sample_rows, head_words)))
     id_field = docs.schema["doc_id"]
     owner = [id_field, T.StructField("text_crc", T.LongType())]
@@ -186,11 +196,12 @@ def encode_documents(
 
     def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spec, words = shared.value
-        splitter, head, pack = WordTokenizer(spec), _Head(words), zstandard.ZstdCompressor(3)
+        splitter, head, pack = _tokenizer(spec), _Head(words), zstandard.ZstdCompressor(3)
         for part in slices(batches):
             found = []
             for text in part.column("text").to_pylist():
-                found.append(pack.compress(b"".join(map(head.__getitem__, splitter.words(text or "")))))
+                ids = b"".join(map(head.__getitem__, splitter.words(text or "")))
+                found.append(pack.compress(np.frombuffer(ids, "<u4").astype(narrow).tobytes()))
                 head.rare.clear()
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("text_crc"), pa.array(found, pa.binary())],
@@ -199,7 +210,7 @@ def encode_documents(
 
     def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spec, words = shared.value
-        splitter, head = WordTokenizer(spec), _Head(words)
+        splitter, head = _tokenizer(spec), _Head(words)
         for part in slices(batches):
             counts = []
             for text in part.column("text").to_pylist():
@@ -216,7 +227,7 @@ def encode_documents(
             head.rare.clear()
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, table = WordTokenizer(shared.value[0]), {}
+        encoder, table = _tokenizer(shared.value[0]), {}
         for batch in batches:
             words = batch.column("word").to_pylist()
             if len(table) > HEAD_WORDS:
@@ -228,6 +239,26 @@ def encode_documents(
                 ["doc_id", "text_crc", "place", "ids"],
             )
 
+    def filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Put the ids of rare words into the gaps that they left."""
+        unpack = zstandard.ZstdDecompressor()
+        for part in slices(batches, "known", 1 << 20):
+            found = []
+            for known, rare in zip(part.column("known").to_pylist(), part.column("rare")):
+                tokens = np.frombuffer(unpack.decompress(known), narrow)
+                ids = tokens.astype("<u4").tobytes()
+                if rare.is_valid:
+                    places, words = (rare.values.field(n).to_pylist() for n in ("place", "ids"))
+                    # Equal rows share one list, in which each place then occurs once for each row.
+                    by_place = dict(zip(places, words))
+                    pieces, at = [], 0
+                    for number, gap in enumerate(np.flatnonzero(tokens == np.iinfo(narrow).max).tolist()):
+                        pieces += [ids[4 * at : 4 * gap], by_place[number]]
+                        at = gap + 1
+                    ids = b"".join([*pieces, ids[4 * at :]])
+                found.append(ids)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])
+
     place = T.StructField("place", T.LongType())
     found = (
         rows.mapInArrow(rare, T.StructType([*owner, place, T.StructField("word", T.StringType())]))
@@ -240,30 +271,10 @@ def encode_documents(
     same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_crc") == F.col("of_crc"))
     joined = rows.mapInArrow(known, T.StructType([*owner, T.StructField("known", T.BinaryType())])).join(found, same, "left")
     return joined.select("doc_id", "known", "rare").mapInArrow(
-        _filled, T.StructType([id_field, T.StructField("ids", T.BinaryType())])
+        filled, T.StructType([id_field, T.StructField("ids", T.BinaryType())])
     )
 
 
-def _filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the ids of rare words into the gaps that they left."""
-    unpack = zstandard.ZstdDecompressor()
-    for part in slices(batches, "known", 1 << 20):
-        found = []
-        for known, rare in zip(part.column("known").to_pylist(), part.column("rare")):
-            ids = unpack.decompress(known)
-            if rare.is_valid:
-                places, words = (rare.values.field(n).to_pylist() for n in ("place", "ids"))
-                # Equal rows share one list, in which each place then occurs once for each row.
-                by_place = dict(zip(places, words))
-                pieces, at = [], 0
-                for number, gap in enumerate(np.flatnonzero(np.frombuffer(ids, "<u4") == 0xFFFFFFFF).tolist()):
-                    pieces += [ids[4 * at : 4 * gap], by_place[number]]
-                    at = gap + 1
-                ids = b"".join([*pieces, ids[4 * at :]])
-            found.append(ids)
-        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])
-
-
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the text that the ids stand for.
 
