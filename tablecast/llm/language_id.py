@@ -117,10 +117,11 @@ def fit_languages(
 ) -> LanguageModel | None:
     """Fit on a sample of ``labelled`` (text, lang): about ``per_language`` texts of each, ``rows`` at most.
 
-    Texts are drawn by a hash of their content. Returns None where no text has a label.
+    Texts are drawn by a hash of their content. The table of languages, at most ``rows`` long
+    as well, is broadcast. Returns None where no text has a label.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = labelled.groupBy("lang").count()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows)
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < per_language * 1_000_000
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,11 +133,11 @@ def fit_languages(
 
     sample = (
         labelled.select("text", "lang")
-        .join(counts, "lang")
+        .join(F.broadcast(counts), "lang")
         .where(drawn)
         .select("text", "lang")
-        .limit(rows)
         .mapInArrow(run, "lang string, row binary")
+        .limit(rows)
         .toArrow()
     )
     if not sample.num_rows:

@@ -7,8 +7,8 @@ equal words always get equal ids. Here each distinct word is encoded once:
 2. Frequent words, counted on a sample, form a head table of bounded size, which
    every task holds. It covers most of any text. The sample decides only which
    words are looked up on the spot, never a result.
-3. The remaining words are grouped, so that each is encoded once, and their ids
-   are joined back to their documents by position.
+3. The remaining words are gathered by a hash of the word, so that each is encoded
+   once, and their ids are joined back to their texts by position.
 
 Decoding looks ids up in the tokenizer's id-to-piece table and joins the pieces.
 """
@@ -21,12 +21,15 @@ import os
 import re
 import sys
 import unicodedata
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import filterfalse, repeat
 
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tokenizers import Tokenizer
@@ -38,6 +41,8 @@ from tablecast.sources.tables import read_table
 HEAD_WORDS = 400_000
 SAMPLE_ROWS = 20_000
 _ENCODED_AT_ONCE = 10_000
+_TABLE_WORDS = 200_000
+_CHUNK = 2 << 20
 
 # How byte-level tokenizers split a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -135,18 +140,6 @@ def _read(tokenizer_file: str) -> WordTokenizer:
         return _tokenizer(file.read())
 
 
-class _Head(dict):
-    """Ids of frequent words; any other word leaves a gap and is noted."""
-
-    def __init__(self, words: dict[str, bytes]):
-        super().__init__(words)
-        self.rare: list[str] = []
-
-    def __missing__(self, word: str) -> bytes:
-        self.rare.append(word)
-        return _GAP
-
-
 def _head_words(docs: DataFrame, tokenizer: WordTokenizer, sample_rows: int, head_words: int) -> dict[str, bytes]:
     """Frequent words with their ids, from a sample of about ``sample_rows`` texts."""
     spec = tokenizer.spec
@@ -175,6 +168,36 @@ def _head_words(docs: DataFrame, tokenizer: WordTokenizer, sample_rows: int, hea
     return dict(zip(words, tokenizer.encode(words)))
 
 
+def _pack(words: list[str]) -> bytes:
+    """Any words as one compressed value: how many, their lengths in bytes, their bytes."""
+    data = [w.encode() for w in words]
+    lengths = np.fromiter(map(len, data), "<u4", len(data))
+    return zstandard.compress(b"".join([len(data).to_bytes(4, "little"), lengths.tobytes(), *data]), 1)
+
+
+def _unpack(packed: bytes) -> list[bytes]:
+    data = zstandard.decompress(packed)
+    count = int.from_bytes(data[:4], "little")
+    ends = 4 + 4 * count + np.cumsum(np.frombuffer(data, "<u4", count, 4), dtype=np.int64)
+    starts = [4 + 4 * count, *ends[:-1].tolist()]
+    return [data[a:b] for a, b in zip(starts, ends.tolist())]
+
+
+def _fill(tokens: np.ndarray, counts: np.ndarray, gaps: np.ndarray, rare: list[bytes]) -> tuple[bytes, np.ndarray]:
+    """All ids of a chunk with rare words' ids in their gaps, and the number of ids of each text."""
+    sizes = np.ones(len(tokens), np.int64)
+    sizes[gaps] = [len(ids) // 4 for ids in rare]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    filled = np.zeros(ends[-1], "<u4")
+    common = np.ones(len(tokens), bool)
+    common[gaps] = False
+    from_head = np.zeros(len(filled), bool)
+    from_head[ends[:-1][common]] = True
+    filled[from_head] = tokens[common]
+    filled[~from_head] = np.frombuffer(b"".join(rare), "<u4")
+    return filled.tobytes(), np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
+
+
 def encode_documents(
     docs: DataFrame, tokenizer_file: str, head_words: int = HEAD_WORDS, sample_rows: int = SAMPLE_ROWS
 ) -> DataFrame:
@@ -184,94 +207,123 @@ def encode_documents(
     the JSON format of the tokenizers library) without added special tokens; their
     strings in a text count as special. NULL texts have no ids. Repeated ids are
     separate documents.
+
+    Texts travel in chunks of neighbouring rows, named by a hash of their content.
+    ``docs`` is read twice and must give its rows in the same order each time, as
+    files and checkpoints do; otherwise the job fails.
     """
     tokenizer = _read(tokenizer_file)
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     # The last value of the type marks a gap.
     narrow = np.dtype("<u2" if len(tokenizer.pieces()) < 0xFFFF else "<u4")
-    shared = context.broadcast((tokenizer.spec, _head_words(docs, tokenizer, sample_rows, head_words)))
+    gap = int(np.iinfo(narrow).max)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared = spark.sparkContext.broadcast((tokenizer.spec, _head_words(docs, tokenizer, sample_rows, head_words)))
     id_field = docs.schema["doc_id"]
-    owner = [id_field, T.StructField("text_crc", T.LongType())]
-    rows = docs.select("doc_id", F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc"), "text")
+    rows = docs.select("doc_id", "text")
+
+    def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes, list[list[str]]]]:
+        """Each chunk with its name and its texts' words."""
+        split = _tokenizer(shared.value[0]).words
+        for part in slices(batches, limit=_CHUNK):
+            found = part.column("text").to_pylist()
+            name = xxhash.xxh3_128()
+            for text in found:
+                name.update(b"\0" if text is None else text.encode() + b"\1")
+            yield part, name.digest(), [split(text or "") for text in found]
 
     def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec, words = shared.value
-        splitter, head, pack = _tokenizer(spec), _Head(words), zstandard.ZstdCompressor(3)
-        for part in slices(batches):
-            found = []
-            for text in part.column("text").to_pylist():
-                ids = b"".join(map(head.__getitem__, splitter.words(text or "")))
-                found.append(pack.compress(np.frombuffer(ids, "<u4").astype(narrow).tobytes()))
-                head.rare.clear()
+        """The chunk's ids as far as the head table has them."""
+        look_up = shared.value[1].get
+        for part, name, texts in chunks(batches):
+            ids = [b"".join(map(look_up, words, repeat(_GAP))) for words in texts]
+            counts = [len(x) // 4 for x in ids]
+            tokens = np.frombuffer(b"".join(ids), "<u4").astype(narrow).tobytes()
+            doc_ids = pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("doc_id"))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("text_crc"), pa.array(found, pa.binary())],
-                ["doc_id", "text_crc", "known"],
+                [pa.array([name]), doc_ids, pa.array([counts], pa.list_(pa.int64())), pa.array([zstandard.compress(tokens, 3)])],
+                ["chunk", "doc_ids", "counts", "tokens"],
             )
 
     def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec, words = shared.value
-        splitter, head = _tokenizer(spec), _Head(words)
-        for part in slices(batches):
-            counts = []
-            for text in part.column("text").to_pylist():
-                before = len(head.rare)
-                for _ in map(head.__getitem__, splitter.words(text or "")):
-                    pass
-                counts.append(len(head.rare) - before)
-            at = pa.array(np.repeat(np.arange(part.num_rows), counts))
-            places = np.arange(len(head.rare)) - np.repeat(np.cumsum(counts) - counts, counts)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").take(at), part.column("text_crc").take(at), pa.array(places), pa.array(head.rare, pa.string())],
-                ["doc_id", "text_crc", "place", "word"],
-            )
-            head.rare.clear()
+        """The chunk's other words with their places, by a hash of the word."""
+        head = shared.value[1]
+        for _, name, texts in chunks(batches):
+            words = [w for words in texts for w in filterfalse(head.__contains__, words)]
+            bucket = np.fromiter((zlib.crc32(w.encode()) for w in words), np.int64, len(words)) % buckets
+            order = np.argsort(bucket, kind="stable")
+            for places in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                if len(places):
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "chunk": [name],
+                            "bucket": [int(bucket[places[0]])],
+                            "places": [zstandard.compress(np.diff(places, prepend=0).astype("<u4").tobytes(), 1)],
+                            "words": [_pack([words[i] for i in places.tolist()])],
+                        }
+                    )
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each distinct word once: a word has one bucket, and a bucket one task."""
         encoder, table = _tokenizer(shared.value[0]), {}
         for batch in batches:
-            words = batch.column("word").to_pylist()
-            if len(table) > HEAD_WORDS:
-                table.clear()
-            new = [w for w in dict.fromkeys(words) if w not in table]
-            table.update(zip(new, encoder.encode(new)))
+            found = []
+            for packed in batch.column("words").to_pylist():
+                words = _unpack(packed)
+                if len(table) > _TABLE_WORDS:
+                    table.clear()
+                new = [w for w in dict.fromkeys(words) if w not in table]
+                table.update(zip(new, encoder.encode([w.decode() for w in new])))
+                ids = [table[w] for w in words]
+                sizes = np.fromiter(map(len, ids), "<u4", len(ids)) // 4
+                found.append(zstandard.compress(sizes.astype("<u4").tobytes() + b"".join(ids), 1))
             yield pa.RecordBatch.from_arrays(
-                [*map(batch.column, ("doc_id", "text_crc", "place")), pa.array([table[w] for w in words], pa.binary())],
-                ["doc_id", "text_crc", "place", "ids"],
+                [batch.column("chunk"), batch.column("places"), pa.array(found, pa.binary())], ["chunk", "places", "ids"]
             )
 
     def filled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Put the ids of rare words into the gaps that they left."""
-        unpack = zstandard.ZstdDecompressor()
-        for part in slices(batches, "known", 1 << 20):
-            found = []
-            for known, rare in zip(part.column("known").to_pylist(), part.column("rare")):
-                tokens = np.frombuffer(unpack.decompress(known), narrow)
-                ids = tokens.astype("<u4").tobytes()
-                if rare.is_valid:
-                    places, words = (rare.values.field(n).to_pylist() for n in ("place", "ids"))
-                    # Equal rows share one list, in which each place then occurs once for each row.
-                    by_place = dict(zip(places, words))
-                    pieces, at = [], 0
-                    for number, gap in enumerate(np.flatnonzero(tokens == np.iinfo(narrow).max).tolist()):
-                        pieces += [ids[4 * at : 4 * gap], by_place[number]]
-                        at = gap + 1
-                    ids = b"".join([*pieces, ids[4 * at :]])
-                found.append(ids)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])
-
-    place = T.StructField("place", T.LongType())
+        for batch in batches:
+            for i in range(batch.num_rows):
+                tokens = np.frombuffer(zstandard.decompress(batch.column("tokens")[i].as_py()), narrow)
+                gaps = np.flatnonzero(tokens == gap)
+                words: list[bytes] = [b""] * len(gaps)
+                for answer in batch.column("rare")[i].as_py() or ():
+                    places = np.cumsum(np.frombuffer(zstandard.decompress(answer["places"]), "<u4"), dtype=np.int64)
+                    data = zstandard.decompress(answer["ids"])
+                    ends = 4 * (len(places) + np.cumsum(np.frombuffer(data, "<u4", len(places)), dtype=np.int64))
+                    start = 4 * len(places)
+                    for place, end in zip(places.tolist(), ends.tolist()):
+                        words[place] = data[start:end]
+                        start = end
+                if not all(words):
+                    raise RuntimeError("the documents changed between two reads; write them to a table first")
+                ids, counts = _fill(tokens, np.array(batch.column("counts")[i].as_py(), np.int64), gaps, words)
+                ends = np.cumsum(4 * counts).tolist()
+                texts = [ids[a:b] for a, b in zip([0, *ends], ends)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_ids")[i].values, pa.array(texts, pa.binary())], ["doc_id", "ids"]
+                )
+
     found = (
-        rows.mapInArrow(rare, T.StructType([*owner, place, T.StructField("word", T.StringType())]))
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode, T.StructType([*owner, place, T.StructField("ids", T.BinaryType())]))
-        .groupBy(F.col("doc_id").alias("of_id"), F.col("text_crc").alias("of_crc"))
-        .agg(F.collect_list(F.struct("place", "ids")).alias("rare"))
+        rows.mapInArrow(rare, "chunk binary, bucket long, places binary, words binary")
+        .repartition("bucket")
+        .mapInArrow(encode, "chunk binary, places binary, ids binary")
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct("places", "ids")).alias("rare"))
+    )
+    heads = T.StructType(
+        [
+            T.StructField("chunk", T.BinaryType()),
+            T.StructField("doc_ids", T.ArrayType(id_field.dataType)),
+            T.StructField("counts", T.ArrayType(T.LongType())),
+            T.StructField("tokens", T.BinaryType()),
+        ]
     )
-    same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_crc") == F.col("of_crc"))
-    joined = rows.mapInArrow(known, T.StructType([*owner, T.StructField("known", T.BinaryType())])).join(found, same, "left")
-    return joined.select("doc_id", "known", "rare").mapInArrow(
-        filled, T.StructType([id_field, T.StructField("ids", T.BinaryType())])
+    return (
+        rows.mapInArrow(known, heads)
+        .join(found, "chunk", "left")
+        .mapInArrow(filled, T.StructType([id_field, T.StructField("ids", T.BinaryType())]))
     )
 
 
