@@ -38,10 +38,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tablecast.llm.common import slices
 from tablecast.sources.tables import read_table
 
-HEAD_WORDS = 400_000
+HEAD_WORDS = 200_000
 SAMPLE_ROWS = 20_000
-_ENCODED_AT_ONCE = 10_000
-_TABLE_WORDS = 200_000
+_ENCODED_AT_ONCE = 5_000
+_TABLE_WORDS = 100_000
 _CHUNK = 2 << 20
 
 # How byte-level tokenizers split a text into words.
