@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructType
 
 from tablecast.runtime import ensure_checkpoint_dir
 
@@ -15,6 +16,8 @@ from tablecast.runtime import ensure_checkpoint_dir
 # which is also how ``bytes.split()`` splits.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def saved(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder."""
@@ -39,6 +42,20 @@ def slices(
                 yield batch.slice(start, end - start)
 
 
+def map_texts(
+    df: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``df.mapInArrow`` for rows with texts or lists, which can be long.
+
+    Spark hands tasks 10,000 rows at a time, which with long values can fill their
+    memory. Where the session keeps that default, it is lowered to 1,000 rows.
+    """
+    spark = df.sparkSession
+    if int(spark.conf.get(_BATCH_ROWS)) == 10_000:
+        spark.conf.set(_BATCH_ROWS, "1000")
+    return df.mapInArrow(run, schema)
+
+
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The UTF-8 bytes of each text; NULL reads as empty."""
     return [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]

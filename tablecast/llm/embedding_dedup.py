@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tablecast.llm.common import components, saved
+from tablecast.llm.common import components, map_texts, saved
 from tablecast.sources.tables import read_table
 
 SIMILARITY = 0.9
@@ -111,7 +111,7 @@ def _neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, keep: int, s
             if found:
                 yield pa.Table.from_batches(found).combine_chunks().to_batches()[0]
 
-    return lists.select("near").mapInArrow(compare, _PAIR)
+    return map_texts(lists.select("near"), compare, _PAIR)
 
 
 def _nearest(graph: DataFrame, keep: int) -> DataFrame:
@@ -238,10 +238,9 @@ def near_duplicate_vectors(
     pairs = grouped.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).groupBy(
         "component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")
     )
+    blocks = pairs.agg(F.collect_list(F.struct("node", "block", "size", "vector")).alias("rows"))
     counts = (
-        pairs.agg(F.collect_list(F.struct("node", "block", "size", "vector")).alias("rows"))
-        .select("left", "right", "rows")
-        .mapInArrow(_link_counts(similarity), "node long, links long")
+        map_texts(blocks.select("left", "right", "rows"), _link_counts(similarity), "node long, links long")
         .groupBy("node")
         .agg(F.sum("links").alias("links"))
     )

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
-from tablecast.llm.common import slices, texts
+from tablecast.llm.common import map_texts, slices, texts
 from tablecast.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -131,15 +131,8 @@ def fit_languages(
                 found = [row.tobytes() for row in features(texts(piece))]
                 yield pa.RecordBatch.from_arrays([piece.column("lang"), pa.array(found, pa.binary())], ["lang", "row"])
 
-    sample = (
-        labelled.select("text", "lang")
-        .join(F.broadcast(counts), "lang")
-        .where(drawn)
-        .select("text", "lang")
-        .mapInArrow(run, "lang string, row binary")
-        .limit(rows)
-        .toArrow()
-    )
+    drawn_texts = labelled.select("text", "lang").join(F.broadcast(counts), "lang").where(drawn).select("text", "lang")
+    sample = map_texts(drawn_texts, run, "lang string, row binary").limit(rows).toArrow()
     if not sample.num_rows:
         return None
     table = np.frombuffer(b"".join(sample["row"].to_pylist()), np.float32).reshape(-1, _FEATURES)
@@ -174,7 +167,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 )
 
     schema = [rows.schema["document"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
-    return rows.mapInArrow(run, T.StructType(schema))
+    return map_texts(rows, run, T.StructType(schema))
 
 
 def held_out(doc_id: Column) -> Column:

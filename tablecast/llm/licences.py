@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator, Mapping
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-from tablecast.llm.common import slices, texts
+from tablecast.llm.common import map_texts, slices, texts
 from tablecast.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -143,7 +143,7 @@ def find_licences(
             )
 
     found = [T.StructField("licence", T.StringType()), T.StructField("score", T.DoubleType())]
-    return docs.select("doc_id", "text").mapInArrow(run, T.StructType([docs.schema["doc_id"], *found]))
+    return map_texts(docs.select("doc_id", "text"), run, T.StructType([docs.schema["doc_id"], *found]))
 
 
 def document_licences(spark: SparkSession, base: str) -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tablecast.llm.common import slices, texts
+from tablecast.llm.common import map_texts, slices, texts
 from tablecast.llm.word_windows import WordHashes, WordWindows, mix
 from tablecast.sources.tables import read_table
 
@@ -95,9 +95,7 @@ def rule_order(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
                 yield pa.RecordBatch.from_pydict({"rule": [name], "rejected": [rejected], "seconds": [spent]})
 
     measured = (
-        docs.select("text")
-        .limit(sample_rows)
-        .mapInArrow(run, "rule string, rejected long, seconds double")
+        map_texts(docs.select("text").limit(sample_rows), run, "rule string, rejected long, seconds double")
         .groupBy("rule")
         .agg((F.sum("rejected") / F.sum("seconds")).alias("rate"), F.sum("seconds").alias("seconds"))
         .collect()
@@ -155,7 +153,7 @@ def judge(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     fields = [T.StructField(n, T.LongType()) for n in counts]
     fields += [T.StructField(n, T.BooleanType()) for n in ("base_failed", "kept")]
-    return docs.select("doc_id", "text").mapInArrow(run, T.StructType([docs.schema["doc_id"], *fields]))
+    return map_texts(docs.select("doc_id", "text"), run, T.StructType([docs.schema["doc_id"], *fields]))
 
 
 def judged_documents(spark: SparkSession, base: str) -> DataFrame:

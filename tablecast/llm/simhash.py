@@ -23,7 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
-from tablecast.llm.common import components, saved, slices, texts
+from tablecast.llm.common import components, map_texts, saved, slices, texts
 from tablecast.sources.tables import read_table
 
 SEED = 42
@@ -65,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     schema = T.StructType(
         [docs.schema["doc_id"], T.StructField("text_hash", T.LongType()), T.StructField("fingerprint", T.LongType())]
     )
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(run, schema)
+    return map_texts(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), run, schema)
 
 
 def _flips() -> list[list[int]]:

@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from tablecast.llm.common import WORD, slices, texts
+from tablecast.llm.common import WORD, map_texts, slices, texts
 from tablecast.llm.word_windows import WordHashes, WordWindows, mix
 from tablecast.sources.tables import read_table
 
@@ -210,8 +210,10 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
         same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_crc") == F.col("of_crc"))
         return rows.join(found, same, how).drop("of_id", "of_crc")
 
-    seeds = rows.select("doc_id", "text_crc", "text").mapInArrow(
-        _seeds(min_words, anchor_words), T.StructType([*owner, *map(long, ("key", "context", "start", "known"))])
+    seeds = map_texts(
+        rows.select("doc_id", "text_crc", "text"),
+        _seeds(min_words, anchor_words),
+        T.StructType([*owner, *map(long, ("key", "context", "start", "known"))]),
     )
     same_context = Window.partitionBy("key", "context")
     known = F.col("known")
@@ -228,7 +230,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
         .groupBy("doc_id", "text_crc")
         .agg(F.collect_list(F.col("start") * 4 + known).alias("seeds"))
     )
-    windows = attach(seeds, "inner").mapInArrow(
+    windows = map_texts(
+        attach(seeds, "inner"),
         _windows(min_words, anchor_words),
         T.StructType([*owner, *map(long, ("key", "start", "length")), T.StructField("known", T.BooleanType())]),
     )
@@ -238,7 +241,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
         .groupBy("doc_id", "text_crc")
         .agg(F.collect_list(F.shiftleft("start", 32) + F.col("length")).alias("passages"))
     )
-    return attach(passages, "left").mapInArrow(
+    return map_texts(
+        attach(passages, "left"),
         _removals,
         T.StructType(
             [

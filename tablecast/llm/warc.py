@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablecast.llm.common import saved, slices
+from tablecast.llm.common import map_texts, saved, slices
 from tablecast.runtime import fresh_dir
 from tablecast.sources.tables import read_table
 
@@ -110,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
                 records.append(_members(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"))
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
-    _write(rows.join(firsts, "sha1", "left").mapInArrow(run, "record binary"), folder)
+    _write(map_texts(rows.join(firsts, "sha1", "left"), run, "record binary"), folder)
 
 
 def _open(path: str) -> pa.NativeFile:

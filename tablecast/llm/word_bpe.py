@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tablecast.llm.common import slices
+from tablecast.llm.common import map_texts, slices
 from tablecast.sources.tables import read_table
 
 HEAD_WORDS = 200_000
@@ -87,8 +87,22 @@ def _letters_of_bytes() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class WordSplitter:
+    """Splits texts into words; special tokens stand alone."""
+
+    def __init__(self, special: Iterable[str]):
+        longest_first = sorted(special, key=len, reverse=True)
+        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
+
+    def words(self, text: str) -> list[str]:
+        if self._special is None or not self._special.search(text):
+            return _split(text)
+        parts = self._special.split(text)
+        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else _split(part))]
+
+
 class WordTokenizer:
-    """Splits texts into words, encodes words and decodes ids, as the tokenizer in ``spec`` (JSON) does."""
+    """Encodes words and decodes ids as the tokenizer in ``spec`` (JSON) does."""
 
     def __init__(self, spec: str):
         settings = json.loads(spec)
@@ -99,20 +113,11 @@ class WordTokenizer:
         if splitter.get("add_prefix_space") or any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
             raise ValueError("tokenizers that change white space around words are not supported")
         self.spec = spec
-        self.special = {t["content"]: int(t["id"]).to_bytes(4, "little") for t in added}
-        longest_first = sorted(map(re.escape, self.special), key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(longest_first)})") if longest_first else None
+        self.special = [t["content"] for t in added]
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def words(self, text: str) -> list[str]:
-        """The text's words in order; special tokens stand alone."""
-        if self._special is None or not any(token in text for token in self.special):
-            return _split(text)
-        parts = self._special.split(text)
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else _split(part))]
-
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of each word, four little-endian bytes an id."""
         parts = (words[i : i + _ENCODED_AT_ONCE] for i in range(0, len(words), _ENCODED_AT_ONCE))
@@ -142,10 +147,9 @@ def _read(tokenizer_file: str) -> WordTokenizer:
 
 def _head_words(docs: DataFrame, tokenizer: WordTokenizer, sample_rows: int, head_words: int) -> dict[str, bytes]:
     """Frequent words with their ids, from a sample of about ``sample_rows`` texts."""
-    spec = tokenizer.spec
+    splitter = WordSplitter(tokenizer.special)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = _tokenizer(spec)
         for part in slices(batches, limit=16 << 20):
             found: Counter[str] = Counter()
             for text in part.column("text").to_pylist():
@@ -155,7 +159,7 @@ def _head_words(docs: DataFrame, tokenizer: WordTokenizer, sample_rows: int, hea
     rows = max(docs.count(), 1)
     sample = docs.select("text") if rows <= sample_rows else docs.select("text").sample(sample_rows / rows, seed=7)
     frequent = (
-        sample.mapInArrow(run, "word string, n long")
+        map_texts(sample, run, "word string, n long")
         .where("length(word) <= 64")
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
@@ -218,23 +222,24 @@ def encode_documents(
     narrow = np.dtype("<u2" if len(tokenizer.pieces()) < 0xFFFF else "<u4")
     gap = int(np.iinfo(narrow).max)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = spark.sparkContext.broadcast((tokenizer.spec, _head_words(docs, tokenizer, sample_rows, head_words)))
+    splitter = WordSplitter(tokenizer.special)
+    head = spark.sparkContext.broadcast(_head_words(docs, tokenizer, sample_rows, head_words))
+    spec = spark.sparkContext.broadcast(tokenizer.spec)
     id_field = docs.schema["doc_id"]
     rows = docs.select("doc_id", "text")
 
     def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, bytes, list[list[str]]]]:
         """Each chunk with its name and its texts' words."""
-        split = _tokenizer(shared.value[0]).words
         for part in slices(batches, limit=_CHUNK):
             found = part.column("text").to_pylist()
             name = xxhash.xxh3_128()
             for text in found:
                 name.update(b"\0" if text is None else text.encode() + b"\1")
-            yield part, name.digest(), [split(text or "") for text in found]
+            yield part, name.digest(), [splitter.words(text or "") for text in found]
 
     def known(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The chunk's ids as far as the head table has them."""
-        look_up = shared.value[1].get
+        look_up = head.value.get
         for part, name, texts in chunks(batches):
             ids = [b"".join(map(look_up, words, repeat(_GAP))) for words in texts]
             counts = [len(x) // 4 for x in ids]
@@ -247,9 +252,9 @@ def encode_documents(
 
     def rare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The chunk's other words with their places, by a hash of the word."""
-        head = shared.value[1]
+        frequent = head.value
         for _, name, texts in chunks(batches):
-            words = [w for words in texts for w in filterfalse(head.__contains__, words)]
+            words = [w for words in texts for w in filterfalse(frequent.__contains__, words)]
             bucket = np.fromiter((zlib.crc32(w.encode()) for w in words), np.int64, len(words)) % buckets
             order = np.argsort(bucket, kind="stable")
             for places in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
@@ -265,7 +270,7 @@ def encode_documents(
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each distinct word once: a word has one bucket, and a bucket one task."""
-        encoder, table = _tokenizer(shared.value[0]), {}
+        encoder, table = _tokenizer(spec.value), {}
         for batch in batches:
             found = []
             for packed in batch.column("words").to_pylist():
@@ -306,7 +311,7 @@ def encode_documents(
                 )
 
     found = (
-        rows.mapInArrow(rare, "chunk binary, bucket long, places binary, words binary")
+        map_texts(rows, rare, "chunk binary, bucket long, places binary, words binary")
         .repartition("bucket")
         .mapInArrow(encode, "chunk binary, places binary, ids binary")
         .groupBy("chunk")
@@ -321,7 +326,7 @@ def encode_documents(
         ]
     )
     return (
-        rows.mapInArrow(known, heads)
+        map_texts(rows, known, heads)
         .join(found, "chunk", "left")
         .mapInArrow(filled, T.StructType([id_field, T.StructField("ids", T.BinaryType())]))
     )
