@@ -26,7 +26,7 @@ def saved(df: DataFrame) -> DataFrame:
 
 
 def slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 4 << 20
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 2 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts in ``column`` fill about ``limit`` bytes each.
 

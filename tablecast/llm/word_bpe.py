@@ -42,7 +42,7 @@ HEAD_WORDS = 200_000
 SAMPLE_ROWS = 20_000
 _ENCODED_AT_ONCE = 5_000
 _TABLE_WORDS = 100_000
-_CHUNK = 2 << 20
+_CHUNK = 1 << 20
 
 # How byte-level tokenizers split a text into words.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

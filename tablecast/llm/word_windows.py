@@ -20,7 +20,7 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 class WordHashes(dict):
     """64-bit hash of each word, computed once per distinct word while the table is small."""
 
-    LIMIT = 500_000
+    LIMIT = 100_000
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= self.LIMIT:
