@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ByteType,
     DataType,
+    FractionalType,
     IntegerType,
     LongType,
     ShortType,
@@ -45,10 +46,14 @@ def truncate_or_zero(c: Column | str) -> Column:
 def strict_int_or_null(c: Column | str, data_type: DataType | None = None) -> Column:
     """Strict 32-bit integer parse of a value's decimal text, NULL when it fails.
 
-    Integer-typed input passes through (longs only within the 32-bit range);
-    anything else is read as text: an optional sign and ASCII digits only.
+    Integer-typed input passes through (longs only within the 32-bit range) and
+    fractional types are truncated toward zero; anything else is read as text: an
+    optional sign and ASCII digits only, so the text '65.0' fails.
     """
     x = _col(c)
+    if isinstance(data_type, FractionalType):
+        whole = x.cast("double")
+        return F.when(whole.between(INT_MIN, INT_MAX), whole.cast("int"))
     if isinstance(data_type, (IntegerType, ShortType, ByteType)):
         return x.cast("int")
     if isinstance(data_type, LongType):
@@ -57,9 +62,9 @@ def strict_int_or_null(c: Column | str, data_type: DataType | None = None) -> Co
     return F.when(text.rlike(STRICT_INT_PATTERN), text.try_cast("int"))
 
 
-def parse_int_or_zero(c: Column | str, data_type: DataType | None = None) -> Column:
-    """Strict integer parse with 0 for NULL, 'NA', padding, decimals or overflow."""
-    return F.coalesce(strict_int_or_null(c, data_type), F.lit(0))
+def parse_int_or_zero(c: Column | str, data_type: DataType | None = None, default: int = 0) -> Column:
+    """Strict integer parse with ``default`` for NULL, 'NA', padding, decimal text or overflow."""
+    return F.coalesce(strict_int_or_null(c, data_type), F.lit(default))
 
 
 def extract_title(c: Column | str) -> Column:

@@ -138,11 +138,11 @@ def keep_real_rows(df: DataFrame, id_col: str = "Id") -> DataFrame:
 
 
 def coerce_int_columns(
-    schema: StructType, columns: Sequence[str] = HOUSE_INT_COLUMNS, suffix: str = "_INT"
+    schema: StructType, columns: Sequence[str] = HOUSE_INT_COLUMNS, suffix: str = "_INT", default: int = 0
 ) -> dict[str, Column]:
-    """``<col>_INT`` expressions: strict integer parse of each value, 0 otherwise."""
+    """``<col>_INT`` expressions: strict integer parse of each value, ``default`` otherwise."""
     types = {f.name: f.dataType for f in schema.fields}
-    return {f"{c}{suffix}": parse_int_or_zero(c, types[c]) for c in columns}
+    return {f"{c}{suffix}": parse_int_or_zero(c, types[c], default) for c in columns}
 
 
 def remodel_gap() -> Column:

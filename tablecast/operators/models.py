@@ -57,8 +57,8 @@ def ridge(reg_param: float, label: str, features: str = "features") -> LinearReg
     """Linear regression with intercept and a standardized L2 penalty.
 
     Minimizes (1/2n) sum (y - b - w.x)^2 + (reg / (2 sd_y)) sum sd_j^2 w_j^2;
-    the normal-equation solver aggregates X'X in one distributed pass, which
-    stays exact and cheap while the feature count is in the hundreds.
+    Spark solves the normal equations, one distributed pass over X'X, up to 4,096
+    features, and iterates to ``tol`` beyond that.
     """
     return LinearRegression(
         labelCol=label,
@@ -68,7 +68,8 @@ def ridge(reg_param: float, label: str, features: str = "features") -> LinearReg
         standardization=True,
         fitIntercept=True,
         maxIter=200,
-        solver="normal",
+        solver="auto",
+        tol=1e-9,
     )
 
 

@@ -8,16 +8,14 @@ are reshaped from one aggregated row, never by collecting data to the driver.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
+from tablecast.functions.columns import INT_MAX, INT_MIN
+
 SUMMARY_COLUMNS = [
     "column",
     "position",
@@ -36,66 +34,40 @@ def _is_numeric(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType)
 
 
-def summary_aggregates(fields: Sequence[StructField]) -> list[Column]:
-    """Aggregate expressions for :func:`summary_rows`, one group of five per column.
+def summary_statistics(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """One row of statistics for each column of ``fields`` by its place in the list.
 
-    Numeric columns get count, mean, sample standard deviation, min and max;
-    text columns get count and min/max compared by code point. All of them are
-    mergeable, so the same list serves a batch ``agg`` and a streaming one.
+    Every row is unfolded into its cells and the cells are grouped by column, so
+    that tables of any width take one aggregation with few buffers. Partial
+    aggregates leave one row per column and partition to shuffle. The same
+    aggregation runs over a stream.
     """
-    aggs: list[Column] = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count(c).alias(f"n_{i}"))
-        if _is_numeric(f):
-            aggs += [
-                F.avg(c).alias(f"mean_{i}"),
-                F.stddev_samp(c).alias(f"sd_{i}"),
-                F.min(c).cast("double").alias(f"lo_{i}"),
-                F.max(c).cast("double").alias(f"hi_{i}"),
-            ]
-        else:
-            aggs += [
-                F.min(c).cast("string").alias(f"lo_{i}"),
-                F.max(c).cast("string").alias(f"hi_{i}"),
-            ]
-    return aggs
-
-
-def summary_rows(aggregated: DataFrame, fields: Sequence[StructField]) -> DataFrame:
-    """Turn the one-row result of :func:`summary_aggregates` into a row per column."""
-    structs = []
-    for i, f in enumerate(fields):
-        numeric = _is_numeric(f)
-        null_d = F.lit(None).cast("double")
-        null_s = F.lit(None).cast("string")
-        structs.append(
-            F.struct(
-                F.lit(f.name).alias("column"),
-                F.lit(i + 1).alias("position"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.col(f"n_{i}").cast("long").alias("non_null"),
-                (F.col(f"mean_{i}") if numeric else null_d).alias("mean"),
-                (F.col(f"sd_{i}") if numeric else null_d).alias("stddev"),
-                (F.col(f"lo_{i}") if numeric else null_d).alias("min_value"),
-                (F.col(f"hi_{i}") if numeric else null_d).alias("max_value"),
-                (null_s if numeric else F.col(f"lo_{i}")).alias("min_text"),
-                (null_s if numeric else F.col(f"hi_{i}")).alias("max_text"),
-            )
-        )
-    return aggregated.select(F.inline(F.array(*structs)))
-
-
-# Spark compiles an aggregation into generated code only while its buffers
-# hold at most this many fields (spark.sql.codegen.maxFields). A column
-# summary needs 8 fields per numeric column and 3 per text column; above the
-# limit it aggregates one assembled vector per row instead, which also keeps
-# planning cheap at hundreds of columns.
-CODEGEN_FIELDS = 100
+    cells = []
+    for f in fields:
+        c, numeric = F.col(f"`{f.name}`"), _is_numeric(f)
+        number = c.cast("double") if numeric else F.lit(None).cast("double")
+        text = F.lit(None).cast("string") if numeric else c.cast("string")
+        cells.append(F.struct(number.alias("number"), text.alias("text")))
+    unfolded = df.select(F.posexplode(F.array(*cells)).alias("place", "cell"))
+    number, text = F.col("cell.number"), F.col("cell.text")
+    return unfolded.groupBy("place").agg(
+        (F.count(number) + F.count(text)).alias("non_null"),
+        F.avg(number).alias("mean"),
+        F.stddev_samp(number).alias("stddev"),
+        F.min(number).alias("min_value"),
+        F.max(number).alias("max_value"),
+        F.min(text).alias("min_text"),
+        F.max(text).alias("max_text"),
+    )
 
 
-def summary_buffer_fields(fields: Sequence[StructField]) -> int:
-    return sum(8 if _is_numeric(f) else 3 for f in fields)
+def summary_rows(statistics: DataFrame, fields: Sequence[StructField], positions: Sequence[int]) -> DataFrame:
+    """The result of :func:`summary_statistics` with column names, also for a table without rows."""
+    spark = statistics.sparkSession
+    named = [(i, f.name, positions[i], f.dataType.simpleString()) for i, f in enumerate(fields)]
+    columns = spark.createDataFrame(named, "place int, column string, position int, data_type string")
+    found = columns.join(statistics, "place", "left").withColumn("non_null", F.coalesce("non_null", F.lit(0)))
+    return found.select(*SUMMARY_COLUMNS)
 
 
 def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -105,71 +77,9 @@ def summarize(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     stddev (n - 1 divisor; NULL below two values), min_value, max_value for
     numeric columns, min_text, max_text for the others.
     """
-    wanted = set(columns) if columns is not None else None
-    positions = {f.name: i + 1 for i, f in enumerate(df.schema.fields)}
-    fields = [f for f in df.schema.fields if wanted is None or f.name in wanted]
-    if summary_buffer_fields(fields) > CODEGEN_FIELDS:
-        return _summarize_long(df, fields, positions)
-    out = summary_rows(df.agg(*summary_aggregates(fields)), fields)
-    if wanted is not None:
-        mapping = F.create_map(*[x for f in fields for x in (F.lit(f.name), F.lit(positions[f.name]))])
-        out = out.withColumn("position", mapping[F.col("column")])
-    return out
-
-
-def _summarize_long(df: DataFrame, fields: Sequence[StructField], positions: dict[str, int]) -> DataFrame:
-    """Summary of a wide table from one vector aggregation.
-
-    Numeric columns are assembled into one vector per row and summarized by
-    ``pyspark.ml.stat.Summarizer`` (a single tree aggregation whose buffer
-    grows with the width, not the rows); planning stays cheap at any width.
-    A column whose mean comes back NaN holds NULLs or NaNs, so it and every
-    text column are recomputed exactly by the one-row aggregate. The result
-    has one row per column and is assembled on the driver.
-    """
-    spark = df.sparkSession
-    numeric = [f for f in fields if _is_numeric(f)]
-    exact = [f for f in fields if not _is_numeric(f)]
-    rows: dict[str, tuple] = {}
-    if numeric:
-        names = [f"c{i}" for i in range(len(numeric))]
-        values = df.select(*[F.col(f"`{f.name}`").cast("double").alias(n) for f, n in zip(numeric, names)])
-        assembled = VectorAssembler(inputCols=names, outputCol="v", handleInvalid="keep").transform(values)
-        summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("v")).alias("s")
-        stats = assembled.select(summary).select(
-            F.col("s.count").alias("n"),
-            vector_to_array("s.mean").alias("mean"),
-            vector_to_array("s.variance").alias("var"),
-            vector_to_array("s.min").alias("lo"),
-            vector_to_array("s.max").alias("hi"),
-        ).first()
-        n = int(stats["n"]) if stats is not None else 0
-        for j, f in enumerate(numeric):
-            mean = stats["mean"][j] if n else None
-            if mean is not None and math.isnan(mean):
-                exact.append(f)
-                continue
-            sd = math.sqrt(max(stats["var"][j], 0.0)) if n >= 2 else None
-            rows[f.name] = (
-                n,
-                mean if n else None,
-                sd,
-                stats["lo"][j] if n else None,
-                stats["hi"][j] if n else None,
-                None,
-                None,
-            )
-    if exact:
-        for r in summary_rows(df.agg(*summary_aggregates(exact)), exact).collect():
-            rows[r["column"]] = (
-                r["non_null"], r["mean"], r["stddev"], r["min_value"], r["max_value"], r["min_text"], r["max_text"]
-            )
-    out = [(f.name, positions[f.name], f.dataType.simpleString(), *rows[f.name]) for f in fields]
-    schema = (
-        "column string, position int, data_type string, non_null bigint, mean double, stddev double, "
-        "min_value double, max_value double, min_text string, max_text string"
-    )
-    return spark.createDataFrame(out, schema)
+    chosen = [(i + 1, f) for i, f in enumerate(df.schema.fields) if columns is None or f.name in columns]
+    positions, fields = [i for i, _ in chosen], [f for _, f in chosen]
+    return summary_rows(summary_statistics(df, fields), fields, positions)
 
 
 def count_by(df: DataFrame, key: Column | str, name: str = "cnt") -> DataFrame:
@@ -191,23 +101,29 @@ def rate_by(
     return df.groupBy(key).agg(*aggs)
 
 
-def nice_step(lo: float | None, hi: float | None, max_bins: int) -> int:
-    """Smallest 1, 2 or 5 times a power of ten (at least 1) with span / step <= max_bins."""
-    if lo is None or hi is None:
-        return 1
-    span = hi - lo
-    scale = 1
-    while True:
-        for m in (1, 2, 5):
-            step = m * scale
-            if span <= max_bins * step:
-                return step
-        scale *= 10
+_ROUND_STEPS = [m * 10**e for e in range(10) for m in (1, 2, 5)]
+
 
+def nice_step(low: Column, high: Column, max_bins: int) -> Column:
+    """Smallest 1, 2 or 5 times a power of ten (at least 1) with span / step <= max_bins; 1 without a range."""
+    span = high.cast("long") - low.cast("long")
+    steps = F.array(*[F.lit(s).cast("long") for s in _ROUND_STEPS])
+    return F.coalesce(F.get(F.filter(steps, lambda step: span <= step * max_bins), 0), F.lit(1).cast("long"))
 
-def _int_range(df: DataFrame, value: Column) -> tuple[int | None, int | None]:
-    row = df.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
-    return row["lo"], row["hi"]
+
+def _bins(per_value: DataFrame, max_bins: int) -> DataFrame:
+    """``per_value`` (v, ...) with bin_start and bin_end, in bins of a round width.
+
+    The range is one row, taken from the values as already grouped, so the table is read once.
+    """
+    step = per_value.agg(nice_step(F.min("v"), F.max("v"), max_bins).alias("step"))
+    start = F.floor(F.col("v") / F.col("step")) * F.col("step")
+    return per_value.crossJoin(F.broadcast(step)).withColumns(
+        {
+            "bin_start": F.greatest(start, F.lit(INT_MIN)).cast("int"),
+            "bin_end": F.least(start + F.col("step"), F.lit(INT_MAX)).cast("int"),
+        }
+    )
 
 
 def binned_rate(
@@ -227,26 +143,16 @@ def binned_rate(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col(target).cast("long")).alias("hits"),
     )
-    lo, hi = _int_range(per_value, F.col("v"))
-    step = nice_step(lo, hi, max_bins)
-    start = (F.floor(F.col("v") / F.lit(step)) * F.lit(step)).cast("int")
     return (
-        per_value.withColumn("bin_start", start)
-        .groupBy("bin_start")
+        _bins(per_value, max_bins)
+        .groupBy("bin_start", "bin_end")
         .agg(
             F.count(F.lit(1)).alias("fares"),
             F.sum("rows").alias("rows"),
             F.avg(F.col("hits") / F.col("rows")).alias("rate_unweighted"),
             (F.sum("hits") / F.sum("rows")).alias("rate_weighted"),
         )
-        .select(
-            "bin_start",
-            (F.col("bin_start") + F.lit(step)).cast("int").alias("bin_end"),
-            F.col("fares").cast("long"),
-            F.col("rows").cast("long"),
-            "rate_unweighted",
-            "rate_weighted",
-        )
+        .select("bin_start", "bin_end", "fares", "rows", "rate_unweighted", "rate_weighted")
     )
 
 
@@ -258,20 +164,8 @@ def histogram(
 ) -> DataFrame:
     """Rows per (round-step bin of the integer ``value``, label) pair that has rows."""
     per_value = df.groupBy(value.alias("v"), F.col(label)).agg(F.count(F.lit(1)).alias("cnt"))
-    lo, hi = _int_range(per_value, F.col("v"))
-    step = nice_step(lo, hi, max_bins)
-    start = (F.floor(F.col("v") / F.lit(step)) * F.lit(step)).cast("int")
-    return (
-        per_value.withColumn("bin_start", start)
-        .groupBy("bin_start", label)
-        .agg(F.sum("cnt").cast("long").alias("cnt"))
-        .select(
-            "bin_start",
-            (F.col("bin_start") + F.lit(step)).cast("int").alias("bin_end"),
-            label,
-            "cnt",
-        )
-    )
+    counts = _bins(per_value, max_bins).groupBy("bin_start", "bin_end", label).agg(F.sum("cnt").alias("cnt"))
+    return counts.select("bin_start", "bin_end", label, "cnt")
 
 
 def preview(df: DataFrame, order_by: str | Sequence[str], n: int = 10) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablecast.runtime import ensure_checkpoint_dir
+
 # Modulus and multiplier of the Park-Miller "minimal standard" generator; the
 # seeded hash below is portable, so SQL engines can reproduce every split.
 HASH_MODULUS = 2147483647
@@ -63,9 +65,16 @@ def with_row_id(
     position; the small table of partition sizes (one row per partition) turns
     into running offsets, which are joined back by partition. No step moves
     rows into one partition.
+
+    The rows are read twice, once to count partitions. A scan gives the same
+    partitions each time, but a shuffle may not, so rows that come out of one are
+    kept in the checkpoint folder first.
     """
     if order_by:
         df = df.orderBy(*order_by)
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint()
     tagged = df.withColumn("__mid", F.monotonically_increasing_id())
     part = F.shiftrightunsigned(F.col("__mid"), _POSITION_BITS)
     sizes = tagged.select(part.alias("__part")).groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

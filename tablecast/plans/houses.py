@@ -181,6 +181,21 @@ def house_profile(spark: SparkSession, base: str) -> DataFrame:
     return profile.summarize(df)
 
 
+def house_price_by_neighborhood(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, exact median and mean log price of each neighbourhood, without placeholder rows."""
+    price = log_target("SalePrice")
+    price = F.when(F.col("SalePrice") > -1, price)
+    return (
+        keep_real_rows(_train(spark, base))
+        .groupBy("Neighborhood")
+        .agg(
+            F.count("*").alias("rows"),
+            F.median(price).alias("median_log_price"),
+            F.avg(price).alias("mean_log_price"),
+        )
+    )
+
+
 def house_preview(spark: SparkSession, base: str) -> DataFrame:
     """The ten training rows with the smallest Id."""
     return profile.preview(_train(spark, base), KEY, 10)

@@ -11,6 +11,7 @@ import logging
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablecast.functions.columns import extract_title, map_codes, truncate_or_zero
 from tablecast.functions.sql import register_functions
@@ -217,10 +218,16 @@ def survival_split(spark: SparkSession, base: str) -> DataFrame:
 
 def roundtrip_csv(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as a headed CSV folder, read it back with inferred types,
-    and cast the result to the source types."""
+    and cast the result to the source types.
+
+    Text stays text, whatever its values look like (``007``), and may hold line breaks.
+    """
     spark = df.sparkSession
     write_csv(df, folder)
-    back = read_csv(spark, folder)
+    is_text = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    found = read_csv(spark, folder, multiline=bool(is_text)).schema
+    types = [StructField(f.name, StringType() if f.name in is_text else f.dataType) for f in found.fields]
+    back = read_csv(spark, folder, schema=StructType(types), multiline=bool(is_text))
     inferred = {f.name: f.dataType.simpleString() for f in back.schema.fields}
     log.info("csv inferred types: %s", inferred)
     return back.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in df.schema.fields])

@@ -9,6 +9,7 @@ fitted on the 70% part and scores the scoring table unchanged.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -90,13 +91,21 @@ def run_survival_job(
     kind: str = "rf",
     out_base: str | None = None,
     run_id: str | None = None,
+) -> SurvivalRun:
+    """:func:`survival_run` on the passenger tables below ``base``."""
+    return survival_run(read_table(spark, base, TRAIN), read_table(spark, base, SCORE), kind, out_base, run_id)
+
+
+def survival_run(
+    train: DataFrame, score: DataFrame, kind: str = "rf", out_base: str | None = None, run_id: str | None = None
 ) -> SurvivalRun:
     """Fit on the 70% part, report both accuracies, export one prediction per scoring row."""
-    split = with_split(read_table(spark, base, TRAIN))
+    spark = train.sparkSession
+    split = with_split(train)
     model = survival_pipeline(kind).fit(split.where(F.col(PART)))
     acc = holdout_accuracy(model, split).first()
     log.info("survival %s: training accuracy %s, held-out accuracy %s", kind, acc["train_accuracy"], acc["test_accuracy"])
-    preds = predictions(model, read_table(spark, base, SCORE))
+    preds = predictions(model, score)
     path = export_run(preds, out_base or fresh_dir(spark, "exports", f"survival_{kind}"), run_id)
     log.info("survival %s predictions written to %s", kind, path)
     back = read_csv(spark, path, schema=preds.schema)
@@ -173,9 +182,32 @@ def survival_logistic_scores(spark: SparkSession, base: str) -> DataFrame:
     train = read_table(spark, base, TRAIN)
     pipeline = survival_pipeline("lr")
     lr = pipeline.getStages()[-1]
-    # Converge to the minimizer rather than stopping at 100 iterations; it takes
-    # about 30 passes on these tables, and the cap bounds the passes on any table.
+    # Converge to the minimizer rather than stopping at 100 iterations.
     lr.setMaxIter(300).setTol(1e-9)
     model = pipeline.fit(train)
+    if model.stages[-1].summary.totalIterations >= lr.getMaxIter():
+        raise RuntimeError(f"logistic regression did not converge in {lr.getMaxIter()} iterations")
     scored = model.transform(read_table(spark, base, SCORE))
     return scored.select(KEY, probability_of(1).alias("probability"))
+
+
+def survival_job_predictions_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """Each scoring record's prediction by every classifier, and whether all agree.
+
+    All four are fitted on the same part of the split, side by side, over features derived once.
+    """
+    train = with_split(read_table(spark, base, TRAIN)).where(PART)
+    assembler = feature_assembler(PASSENGER_FEATURES)
+    assembled = assembler.transform(derive_passenger_features(train)).select(LABEL, "features")
+    assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(len(CLASSIFIER_KINDS)) as pool:
+            models = list(pool.map(lambda kind: classifier(kind, LABEL).fit(assembled), CLASSIFIER_KINDS))
+    finally:
+        assembled.unpersist()
+    scored = assembler.transform(derive_passenger_features(read_table(spark, base, SCORE))).select(KEY, "features")
+    for kind, model in zip(CLASSIFIER_KINDS, models):
+        model.setPredictionCol(f"pred_{kind}").setRawPredictionCol(f"raw_{kind}").setProbabilityCol(f"prob_{kind}")
+        scored = model.transform(scored).withColumn(kind, binarize_prediction(f"pred_{kind}"))
+    agree = F.least(*CLASSIFIER_KINDS) == F.greatest(*CLASSIFIER_KINDS)
+    return scored.select(KEY, "lr", "dt", "rf", "nb", agree.alias("agree"))

@@ -8,7 +8,6 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 
@@ -55,24 +54,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-# Rows per partition for iterative model training. Tree learners aggregate one
-# dense histogram per node in every partition, so many thin partitions cost far
-# more than they gain; large tables still split into many partitions.
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
-def sized_for_training(df: DataFrame, rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
-    """``df`` in about one partition per ``rows_per_partition`` rows (one count pass)."""
-    rows = df.count()
-    wanted = max(1, math.ceil(rows / rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    if current > wanted:
-        return df.coalesce(wanted)
-    if current < wanted:
-        return df.repartition(wanted)
-    return df
-
-
 def _megabytes(text: str | None, default: int) -> int:
     if not text:
         return default
@@ -94,16 +75,38 @@ def concurrent_fits(spark: SparkSession, megabytes_per_fit: int = 768) -> int:
     return max(1, min(cores, memory // megabytes_per_fit))
 
 
-def spread_for_parallelism(df: DataFrame) -> DataFrame:
-    """At least one partition per core for iterative fitting of linear models.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``df`` dealt evenly over ``partitions`` (default: ``spark.sql.shuffle.partitions``).
 
-    Input with fewer partitions than the cluster has cores (a small table in
-    one file) is spread round-robin, so no key, however frequent, can crowd
-    one partition (Spark sorts each input partition first, which keeps a
-    retried task's rows in place). Larger input is returned unchanged, so this
-    never adds a shuffle at scale.
+    For narrow rows that many passes of a linear fit will read from memory. Rows
+    are dealt round-robin, so no key can crowd one partition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    return df.repartition(partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark can read."""
+    files, path = _file_system(spark, path)
+    return bool(files.exists(path) and files.getFileStatus(path).isDirectory())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, path = _file_system(spark, path)
+    return bool(files.exists(path))
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
+    files, path = _file_system(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(path)] if files.exists(path) else []
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the calling code has written itself."""
+    files, path = _file_system(spark, folder)
+    files.delete(path, True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

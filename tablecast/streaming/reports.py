@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecast.operators import profile
 from tablecast.runtime import fresh_dir
 from tablecast.streaming import schemas
-from tablecast.streaming.engine import file_stream, latest_snapshot, run_until_done, write_snapshots
+from tablecast.streaming.engine import file_stream, latest_snapshot, run_until_done, table_source, write_snapshots
 
 
 def running_port_counts(
@@ -41,20 +41,21 @@ def running_house_summary(
 ):
     """The per-column house summary, kept current as files arrive.
 
-    The state is one row of mergeable aggregates (counts, means, deviations,
-    extremes); each snapshot reshapes it into a row per column.
+    The state is one row of mergeable aggregates per column (count, mean,
+    deviation, extremes), to which each snapshot adds the column's name.
     """
     schema = schemas.HOUSES_TRAIN
     stream = file_stream(spark, source, schema, pattern, max_files_per_trigger)
-    aggregated = stream.agg(*profile.summary_aggregates(schema.fields))
+    aggregated = profile.summary_statistics(stream, schema.fields)
+    positions = range(1, len(schema.fields) + 1)
     return write_snapshots(aggregated, output, checkpoint,
-                           reshape=lambda batch: profile.summary_rows(batch, schema.fields),
+                           reshape=lambda batch: profile.summary_rows(batch, schema.fields, positions),
                            available_now=available_now)
 
 
 def _run_over_table(spark: SparkSession, base: str, table: str, start) -> DataFrame:
     work = fresh_dir(spark, "streams", table)
-    query = start(spark, base.rstrip("/"), f"{work}/out", f"{work}/checkpoint", pattern=f"{table}.parquet")
+    query = start(spark, output=f"{work}/out", checkpoint=f"{work}/checkpoint", **table_source(spark, base, table))
     run_until_done(query)
     return latest_snapshot(spark, f"{work}/out")
 

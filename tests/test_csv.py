@@ -42,7 +42,7 @@ def test_inferred_types(spark):
 
 
 def test_write_refuses_existing_folder(spark):
-    df = spark.createDataFrame([(1,)], "a int")
+    df = spark.createDataFrame([(1, 2)], "a int, b int")
     folder = tempfile.mkdtemp(prefix="csv-")
     with pytest.raises(PySparkException):
         write_csv(df, folder)
@@ -60,3 +60,14 @@ def test_export_run_folders(spark):
     assert sorted(tuple(r) for r in read_csv(spark, path, schema=df.schema).collect()) == [(1, 0), (2, 1)]
     stamp = run_id_now()
     assert len(stamp) == 19 and stamp[4] == "-" and stamp[10] == "-"
+
+
+def test_text_that_looks_like_numbers_or_dates_stays_text(spark):
+    df = spark.createDataFrame([(1, "007", "2020-01-01"), (2, "12", "2021-02-03")], "id bigint, code string, day string")
+    back = roundtrip_csv(df, tempfile.mkdtemp(prefix="csv-") + "/out")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_single_columns_are_refused(spark):
+    with pytest.raises(ValueError, match="two columns"):
+        write_csv(spark.range(3), tempfile.mkdtemp(prefix="csv-") + "/out")

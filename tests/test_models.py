@@ -182,7 +182,7 @@ def test_price_job_laws(spark, base):
 
 
 def test_wide_encoding_quality(spark, base):
-    fit = price.fit_price_model(spark, base, wide=True)
+    fit = price.fit_price_model(read_table(spark, base, "houses_train"), wide=True)
     labels = price.prepare_training(read_table(spark, base, "houses_train")).select("SalePriceLog").toPandas()
     label_sd = labels["SalePriceLog"].std(ddof=0)
     best = fit.search.mean_metrics[fit.search.best_index]

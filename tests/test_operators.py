@@ -22,8 +22,9 @@ from tablecast.operators.features import (
     [(0, 0, 10, 1), (0, 7, 10, 1), (0, 10, 10, 1), (0, 11, 10, 2), (0, 512, 10, 100), (0, 80, 50, 2),
      (3, 3, 50, 1), (None, None, 10, 1), (-5, 95, 10, 10), (0, 2001, 10, 500)],
 )
-def test_nice_step(lo, hi, bins, step):
-    assert profile.nice_step(lo, hi, bins) == step
+def test_nice_step(spark, lo, hi, bins, step):
+    found = profile.nice_step(F.lit(lo).cast("int"), F.lit(hi).cast("int"), bins)
+    assert spark.range(1).select(found).first()[0] == step
 
 
 def test_binned_rate_weights(spark):

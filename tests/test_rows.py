@@ -70,3 +70,14 @@ def test_row_ids_by_key_ignore_partitioning(spark):
     assert one == many
     assert sorted(n for _, n in one) == list(range(1, 3_001))
     assert all(n == rank + 1 for rank, (k, n) in enumerate(sorted(one)))
+
+
+def test_row_ids_after_a_shuffle(spark):
+    rows = spark.range(0, 300_000).select(
+        (F.col("id") * 7919 % 300_007).alias("key"), *[F.hash("id", F.lit(i)).alias(f"c{i}") for i in range(4)]
+    )
+    for df in (with_row_id(rows, order_by=["key"]), with_row_id(rows.dropDuplicates(["key"]))):
+        found = df.agg(F.count("*"), F.count_distinct("row_id"), F.min("row_id"), F.max("row_id")).first()
+        assert tuple(found) == (300_000, 300_000, 1, 300_000)
+    sorted_rows = with_row_id(rows, order_by=["key"]).select("row_id", "key").orderBy("row_id").limit(1000).collect()
+    assert [r.key for r in sorted_rows] == sorted(r.key for r in sorted_rows)

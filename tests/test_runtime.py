@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 from tablecast.functions.sql import register_functions, run_sql
-from tablecast.runtime import fresh_dir, shared_dir, sized_for_training, spread_for_parallelism
+from tablecast.runtime import fresh_dir, shared_dir, spread
 
 
 def test_run_sql_names_each_table(spark):
@@ -29,11 +29,7 @@ def test_outputs_live_below_the_checkpoint_folder(spark):
     assert one != two and one.startswith(root) and not os.path.exists(one)
 
 
-def test_partition_sizing(spark):
-    small = spark.range(0, 1000, numPartitions=5)
-    assert sized_for_training(small, rows_per_partition=400).rdd.getNumPartitions() == 3
-    assert sized_for_training(small, rows_per_partition=10_000).rdd.getNumPartitions() == 1
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_for_parallelism(spark.range(0, 100, numPartitions=1)).rdd.getNumPartitions() == cores
-    wide = spark.range(0, 100, numPartitions=cores + 1)
-    assert spread_for_parallelism(wide).rdd.getNumPartitions() == cores + 1
+def test_spread_deals_rows_over_the_asked_partitions(spark):
+    small = spark.range(0, 1000, numPartitions=1)
+    assert spread(small, 5).rdd.getNumPartitions() == 5
+    assert spread(small).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -87,7 +87,7 @@ def test_passenger_scoring_stream_equals_batch(spark, base):
 
 
 def test_house_scoring_stream_equals_batch(spark, base):
-    fit = price.fit_price_model(spark, base)
+    fit = price.fit_price_model(read_table(spark, base, "houses_train"))
     score = read_table(spark, base, "houses_score")
     tmp = tempfile.mkdtemp(prefix="stream-")
     files = split_into_files(score, 4)
