@@ -40,6 +40,8 @@ def slices(
         for start, end in zip(cuts, cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+    # Python workers live on; they should not hold on to the memory of past batches.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

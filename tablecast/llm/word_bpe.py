@@ -23,7 +23,7 @@ import sys
 import unicodedata
 import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import filterfalse, repeat
 
 import numpy as np
@@ -38,7 +38,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tablecast.llm.common import map_texts, slices
 from tablecast.sources.tables import read_table
 
-HEAD_WORDS = 200_000
+HEAD_WORDS = 150_000
 SAMPLE_ROWS = 20_000
 _ENCODED_AT_ONCE = 5_000
 _TABLE_WORDS = 100_000
@@ -203,14 +203,19 @@ def _fill(tokens: np.ndarray, counts: np.ndarray, gaps: np.ndarray, rare: list[b
 
 
 def encode_documents(
-    docs: DataFrame, tokenizer_file: str, head_words: int = HEAD_WORDS, sample_rows: int = SAMPLE_ROWS
+    docs: DataFrame,
+    tokenizer_file: str,
+    head_words: int = HEAD_WORDS,
+    sample_rows: int = SAMPLE_ROWS,
+    with_text: bool = False,
 ) -> DataFrame:
     """(doc_id, ids) for every row of ``docs`` (doc_id, text): its token ids, four little-endian bytes each.
 
     The ids are those of the tokenizer in ``tokenizer_file`` (a byte-level BPE in
     the JSON format of the tokenizers library) without added special tokens; their
     strings in a text count as special. NULL texts have no ids. Repeated ids are
-    separate documents.
+    separate documents. ``with_text`` adds the text decoded from the ids, as
+    ``decode_documents`` does, without another pass through Python.
 
     Texts travel in chunks of neighbouring rows, named by a hash of their content.
     ``docs`` is read twice and must give its rows in the same order each time, as
@@ -325,19 +330,22 @@ def encode_documents(
             T.StructField("tokens", T.BinaryType()),
         ]
     )
-    return (
-        map_texts(rows, known, heads)
-        .join(found, "chunk", "left")
-        .mapInArrow(filled, T.StructType([id_field, T.StructField("ids", T.BinaryType())]))
-    )
+    joined = map_texts(rows, known, heads).join(found, "chunk", "left")
+    ids = T.StructField("ids", T.BinaryType())
+    if not with_text:
+        return joined.mapInArrow(filled, T.StructType([id_field, ids]))
+    decode = _decoder(spark, tokenizer)
+    return joined.mapInArrow(lambda batches: decode(filled(batches)), T.StructType([id_field, ids, _TEXT]))
 
 
-def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """``encoded`` (doc_id, ids) with the text that the ids stand for.
+_TEXT = T.StructField("text", T.StringType())
 
-    Bytes that are not UTF-8, which whole texts never give, become U+FFFD.
-    """
-    shared = encoded.sparkSession.sparkContext.broadcast(_read(tokenizer_file).pieces())
+
+def _decoder(
+    spark: SparkSession, tokenizer: WordTokenizer
+) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds text to batches of doc_id and ids, by the tokenizer's table of pieces."""
+    shared = spark.sparkContext.broadcast(tokenizer.pieces())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         piece = shared.value.__getitem__
@@ -350,8 +358,16 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 [part.column("doc_id"), part.column("ids"), pa.array(found, pa.string())], ["doc_id", "ids", "text"]
             )
 
-    text = T.StructField("text", T.StringType())
-    return encoded.select("doc_id", "ids").mapInArrow(run, T.StructType([*encoded.select("doc_id", "ids").schema, text]))
+    return run
+
+
+def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encoded`` (doc_id, ids) with the text that the ids stand for.
+
+    Bytes that are not UTF-8, which whole texts never give, become U+FFFD.
+    """
+    rows = encoded.select("doc_id", "ids")
+    return rows.mapInArrow(_decoder(rows.sparkSession, _read(tokenizer_file)), T.StructType([*rows.schema, _TEXT]))
 
 
 def tokens_and_digests(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
@@ -360,7 +376,7 @@ def tokens_and_digests(docs: DataFrame, tokenizer_file: str | None = None) -> Da
     The default tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return decode_documents(encode_documents(docs.select("doc_id", "text"), path), path).select(
+    return encode_documents(docs.select("doc_id", "text"), path, with_text=True).select(
         "doc_id",
         F.expr("CAST(octet_length(ids) DIV 4 AS BIGINT)").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
