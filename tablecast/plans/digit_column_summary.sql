@@ -1,800 +1,11 @@
 -- Count, mean, sample deviation and extremes of each labelled-image column.
-WITH meta("column", position, data_type) AS (
-  VALUES
-    ('label', 1, 'int'),
-    ('pixel0', 2, 'int'),
-    ('pixel1', 3, 'int'),
-    ('pixel2', 4, 'int'),
-    ('pixel3', 5, 'int'),
-    ('pixel4', 6, 'int'),
-    ('pixel5', 7, 'int'),
-    ('pixel6', 8, 'int'),
-    ('pixel7', 9, 'int'),
-    ('pixel8', 10, 'int'),
-    ('pixel9', 11, 'int'),
-    ('pixel10', 12, 'int'),
-    ('pixel11', 13, 'int'),
-    ('pixel12', 14, 'int'),
-    ('pixel13', 15, 'int'),
-    ('pixel14', 16, 'int'),
-    ('pixel15', 17, 'int'),
-    ('pixel16', 18, 'int'),
-    ('pixel17', 19, 'int'),
-    ('pixel18', 20, 'int'),
-    ('pixel19', 21, 'int'),
-    ('pixel20', 22, 'int'),
-    ('pixel21', 23, 'int'),
-    ('pixel22', 24, 'int'),
-    ('pixel23', 25, 'int'),
-    ('pixel24', 26, 'int'),
-    ('pixel25', 27, 'int'),
-    ('pixel26', 28, 'int'),
-    ('pixel27', 29, 'int'),
-    ('pixel28', 30, 'int'),
-    ('pixel29', 31, 'int'),
-    ('pixel30', 32, 'int'),
-    ('pixel31', 33, 'int'),
-    ('pixel32', 34, 'int'),
-    ('pixel33', 35, 'int'),
-    ('pixel34', 36, 'int'),
-    ('pixel35', 37, 'int'),
-    ('pixel36', 38, 'int'),
-    ('pixel37', 39, 'int'),
-    ('pixel38', 40, 'int'),
-    ('pixel39', 41, 'int'),
-    ('pixel40', 42, 'int'),
-    ('pixel41', 43, 'int'),
-    ('pixel42', 44, 'int'),
-    ('pixel43', 45, 'int'),
-    ('pixel44', 46, 'int'),
-    ('pixel45', 47, 'int'),
-    ('pixel46', 48, 'int'),
-    ('pixel47', 49, 'int'),
-    ('pixel48', 50, 'int'),
-    ('pixel49', 51, 'int'),
-    ('pixel50', 52, 'int'),
-    ('pixel51', 53, 'int'),
-    ('pixel52', 54, 'int'),
-    ('pixel53', 55, 'int'),
-    ('pixel54', 56, 'int'),
-    ('pixel55', 57, 'int'),
-    ('pixel56', 58, 'int'),
-    ('pixel57', 59, 'int'),
-    ('pixel58', 60, 'int'),
-    ('pixel59', 61, 'int'),
-    ('pixel60', 62, 'int'),
-    ('pixel61', 63, 'int'),
-    ('pixel62', 64, 'int'),
-    ('pixel63', 65, 'int'),
-    ('pixel64', 66, 'int'),
-    ('pixel65', 67, 'int'),
-    ('pixel66', 68, 'int'),
-    ('pixel67', 69, 'int'),
-    ('pixel68', 70, 'int'),
-    ('pixel69', 71, 'int'),
-    ('pixel70', 72, 'int'),
-    ('pixel71', 73, 'int'),
-    ('pixel72', 74, 'int'),
-    ('pixel73', 75, 'int'),
-    ('pixel74', 76, 'int'),
-    ('pixel75', 77, 'int'),
-    ('pixel76', 78, 'int'),
-    ('pixel77', 79, 'int'),
-    ('pixel78', 80, 'int'),
-    ('pixel79', 81, 'int'),
-    ('pixel80', 82, 'int'),
-    ('pixel81', 83, 'int'),
-    ('pixel82', 84, 'int'),
-    ('pixel83', 85, 'int'),
-    ('pixel84', 86, 'int'),
-    ('pixel85', 87, 'int'),
-    ('pixel86', 88, 'int'),
-    ('pixel87', 89, 'int'),
-    ('pixel88', 90, 'int'),
-    ('pixel89', 91, 'int'),
-    ('pixel90', 92, 'int'),
-    ('pixel91', 93, 'int'),
-    ('pixel92', 94, 'int'),
-    ('pixel93', 95, 'int'),
-    ('pixel94', 96, 'int'),
-    ('pixel95', 97, 'int'),
-    ('pixel96', 98, 'int'),
-    ('pixel97', 99, 'int'),
-    ('pixel98', 100, 'int'),
-    ('pixel99', 101, 'int'),
-    ('pixel100', 102, 'int'),
-    ('pixel101', 103, 'int'),
-    ('pixel102', 104, 'int'),
-    ('pixel103', 105, 'int'),
-    ('pixel104', 106, 'int'),
-    ('pixel105', 107, 'int'),
-    ('pixel106', 108, 'int'),
-    ('pixel107', 109, 'int'),
-    ('pixel108', 110, 'int'),
-    ('pixel109', 111, 'int'),
-    ('pixel110', 112, 'int'),
-    ('pixel111', 113, 'int'),
-    ('pixel112', 114, 'int'),
-    ('pixel113', 115, 'int'),
-    ('pixel114', 116, 'int'),
-    ('pixel115', 117, 'int'),
-    ('pixel116', 118, 'int'),
-    ('pixel117', 119, 'int'),
-    ('pixel118', 120, 'int'),
-    ('pixel119', 121, 'int'),
-    ('pixel120', 122, 'int'),
-    ('pixel121', 123, 'int'),
-    ('pixel122', 124, 'int'),
-    ('pixel123', 125, 'int'),
-    ('pixel124', 126, 'int'),
-    ('pixel125', 127, 'int'),
-    ('pixel126', 128, 'int'),
-    ('pixel127', 129, 'int'),
-    ('pixel128', 130, 'int'),
-    ('pixel129', 131, 'int'),
-    ('pixel130', 132, 'int'),
-    ('pixel131', 133, 'int'),
-    ('pixel132', 134, 'int'),
-    ('pixel133', 135, 'int'),
-    ('pixel134', 136, 'int'),
-    ('pixel135', 137, 'int'),
-    ('pixel136', 138, 'int'),
-    ('pixel137', 139, 'int'),
-    ('pixel138', 140, 'int'),
-    ('pixel139', 141, 'int'),
-    ('pixel140', 142, 'int'),
-    ('pixel141', 143, 'int'),
-    ('pixel142', 144, 'int'),
-    ('pixel143', 145, 'int'),
-    ('pixel144', 146, 'int'),
-    ('pixel145', 147, 'int'),
-    ('pixel146', 148, 'int'),
-    ('pixel147', 149, 'int'),
-    ('pixel148', 150, 'int'),
-    ('pixel149', 151, 'int'),
-    ('pixel150', 152, 'int'),
-    ('pixel151', 153, 'int'),
-    ('pixel152', 154, 'int'),
-    ('pixel153', 155, 'int'),
-    ('pixel154', 156, 'int'),
-    ('pixel155', 157, 'int'),
-    ('pixel156', 158, 'int'),
-    ('pixel157', 159, 'int'),
-    ('pixel158', 160, 'int'),
-    ('pixel159', 161, 'int'),
-    ('pixel160', 162, 'int'),
-    ('pixel161', 163, 'int'),
-    ('pixel162', 164, 'int'),
-    ('pixel163', 165, 'int'),
-    ('pixel164', 166, 'int'),
-    ('pixel165', 167, 'int'),
-    ('pixel166', 168, 'int'),
-    ('pixel167', 169, 'int'),
-    ('pixel168', 170, 'int'),
-    ('pixel169', 171, 'int'),
-    ('pixel170', 172, 'int'),
-    ('pixel171', 173, 'int'),
-    ('pixel172', 174, 'int'),
-    ('pixel173', 175, 'int'),
-    ('pixel174', 176, 'int'),
-    ('pixel175', 177, 'int'),
-    ('pixel176', 178, 'int'),
-    ('pixel177', 179, 'int'),
-    ('pixel178', 180, 'int'),
-    ('pixel179', 181, 'int'),
-    ('pixel180', 182, 'int'),
-    ('pixel181', 183, 'int'),
-    ('pixel182', 184, 'int'),
-    ('pixel183', 185, 'int'),
-    ('pixel184', 186, 'int'),
-    ('pixel185', 187, 'int'),
-    ('pixel186', 188, 'int'),
-    ('pixel187', 189, 'int'),
-    ('pixel188', 190, 'int'),
-    ('pixel189', 191, 'int'),
-    ('pixel190', 192, 'int'),
-    ('pixel191', 193, 'int'),
-    ('pixel192', 194, 'int'),
-    ('pixel193', 195, 'int'),
-    ('pixel194', 196, 'int'),
-    ('pixel195', 197, 'int'),
-    ('pixel196', 198, 'int'),
-    ('pixel197', 199, 'int'),
-    ('pixel198', 200, 'int'),
-    ('pixel199', 201, 'int'),
-    ('pixel200', 202, 'int'),
-    ('pixel201', 203, 'int'),
-    ('pixel202', 204, 'int'),
-    ('pixel203', 205, 'int'),
-    ('pixel204', 206, 'int'),
-    ('pixel205', 207, 'int'),
-    ('pixel206', 208, 'int'),
-    ('pixel207', 209, 'int'),
-    ('pixel208', 210, 'int'),
-    ('pixel209', 211, 'int'),
-    ('pixel210', 212, 'int'),
-    ('pixel211', 213, 'int'),
-    ('pixel212', 214, 'int'),
-    ('pixel213', 215, 'int'),
-    ('pixel214', 216, 'int'),
-    ('pixel215', 217, 'int'),
-    ('pixel216', 218, 'int'),
-    ('pixel217', 219, 'int'),
-    ('pixel218', 220, 'int'),
-    ('pixel219', 221, 'int'),
-    ('pixel220', 222, 'int'),
-    ('pixel221', 223, 'int'),
-    ('pixel222', 224, 'int'),
-    ('pixel223', 225, 'int'),
-    ('pixel224', 226, 'int'),
-    ('pixel225', 227, 'int'),
-    ('pixel226', 228, 'int'),
-    ('pixel227', 229, 'int'),
-    ('pixel228', 230, 'int'),
-    ('pixel229', 231, 'int'),
-    ('pixel230', 232, 'int'),
-    ('pixel231', 233, 'int'),
-    ('pixel232', 234, 'int'),
-    ('pixel233', 235, 'int'),
-    ('pixel234', 236, 'int'),
-    ('pixel235', 237, 'int'),
-    ('pixel236', 238, 'int'),
-    ('pixel237', 239, 'int'),
-    ('pixel238', 240, 'int'),
-    ('pixel239', 241, 'int'),
-    ('pixel240', 242, 'int'),
-    ('pixel241', 243, 'int'),
-    ('pixel242', 244, 'int'),
-    ('pixel243', 245, 'int'),
-    ('pixel244', 246, 'int'),
-    ('pixel245', 247, 'int'),
-    ('pixel246', 248, 'int'),
-    ('pixel247', 249, 'int'),
-    ('pixel248', 250, 'int'),
-    ('pixel249', 251, 'int'),
-    ('pixel250', 252, 'int'),
-    ('pixel251', 253, 'int'),
-    ('pixel252', 254, 'int'),
-    ('pixel253', 255, 'int'),
-    ('pixel254', 256, 'int'),
-    ('pixel255', 257, 'int'),
-    ('pixel256', 258, 'int'),
-    ('pixel257', 259, 'int'),
-    ('pixel258', 260, 'int'),
-    ('pixel259', 261, 'int'),
-    ('pixel260', 262, 'int'),
-    ('pixel261', 263, 'int'),
-    ('pixel262', 264, 'int'),
-    ('pixel263', 265, 'int'),
-    ('pixel264', 266, 'int'),
-    ('pixel265', 267, 'int'),
-    ('pixel266', 268, 'int'),
-    ('pixel267', 269, 'int'),
-    ('pixel268', 270, 'int'),
-    ('pixel269', 271, 'int'),
-    ('pixel270', 272, 'int'),
-    ('pixel271', 273, 'int'),
-    ('pixel272', 274, 'int'),
-    ('pixel273', 275, 'int'),
-    ('pixel274', 276, 'int'),
-    ('pixel275', 277, 'int'),
-    ('pixel276', 278, 'int'),
-    ('pixel277', 279, 'int'),
-    ('pixel278', 280, 'int'),
-    ('pixel279', 281, 'int'),
-    ('pixel280', 282, 'int'),
-    ('pixel281', 283, 'int'),
-    ('pixel282', 284, 'int'),
-    ('pixel283', 285, 'int'),
-    ('pixel284', 286, 'int'),
-    ('pixel285', 287, 'int'),
-    ('pixel286', 288, 'int'),
-    ('pixel287', 289, 'int'),
-    ('pixel288', 290, 'int'),
-    ('pixel289', 291, 'int'),
-    ('pixel290', 292, 'int'),
-    ('pixel291', 293, 'int'),
-    ('pixel292', 294, 'int'),
-    ('pixel293', 295, 'int'),
-    ('pixel294', 296, 'int'),
-    ('pixel295', 297, 'int'),
-    ('pixel296', 298, 'int'),
-    ('pixel297', 299, 'int'),
-    ('pixel298', 300, 'int'),
-    ('pixel299', 301, 'int'),
-    ('pixel300', 302, 'int'),
-    ('pixel301', 303, 'int'),
-    ('pixel302', 304, 'int'),
-    ('pixel303', 305, 'int'),
-    ('pixel304', 306, 'int'),
-    ('pixel305', 307, 'int'),
-    ('pixel306', 308, 'int'),
-    ('pixel307', 309, 'int'),
-    ('pixel308', 310, 'int'),
-    ('pixel309', 311, 'int'),
-    ('pixel310', 312, 'int'),
-    ('pixel311', 313, 'int'),
-    ('pixel312', 314, 'int'),
-    ('pixel313', 315, 'int'),
-    ('pixel314', 316, 'int'),
-    ('pixel315', 317, 'int'),
-    ('pixel316', 318, 'int'),
-    ('pixel317', 319, 'int'),
-    ('pixel318', 320, 'int'),
-    ('pixel319', 321, 'int'),
-    ('pixel320', 322, 'int'),
-    ('pixel321', 323, 'int'),
-    ('pixel322', 324, 'int'),
-    ('pixel323', 325, 'int'),
-    ('pixel324', 326, 'int'),
-    ('pixel325', 327, 'int'),
-    ('pixel326', 328, 'int'),
-    ('pixel327', 329, 'int'),
-    ('pixel328', 330, 'int'),
-    ('pixel329', 331, 'int'),
-    ('pixel330', 332, 'int'),
-    ('pixel331', 333, 'int'),
-    ('pixel332', 334, 'int'),
-    ('pixel333', 335, 'int'),
-    ('pixel334', 336, 'int'),
-    ('pixel335', 337, 'int'),
-    ('pixel336', 338, 'int'),
-    ('pixel337', 339, 'int'),
-    ('pixel338', 340, 'int'),
-    ('pixel339', 341, 'int'),
-    ('pixel340', 342, 'int'),
-    ('pixel341', 343, 'int'),
-    ('pixel342', 344, 'int'),
-    ('pixel343', 345, 'int'),
-    ('pixel344', 346, 'int'),
-    ('pixel345', 347, 'int'),
-    ('pixel346', 348, 'int'),
-    ('pixel347', 349, 'int'),
-    ('pixel348', 350, 'int'),
-    ('pixel349', 351, 'int'),
-    ('pixel350', 352, 'int'),
-    ('pixel351', 353, 'int'),
-    ('pixel352', 354, 'int'),
-    ('pixel353', 355, 'int'),
-    ('pixel354', 356, 'int'),
-    ('pixel355', 357, 'int'),
-    ('pixel356', 358, 'int'),
-    ('pixel357', 359, 'int'),
-    ('pixel358', 360, 'int'),
-    ('pixel359', 361, 'int'),
-    ('pixel360', 362, 'int'),
-    ('pixel361', 363, 'int'),
-    ('pixel362', 364, 'int'),
-    ('pixel363', 365, 'int'),
-    ('pixel364', 366, 'int'),
-    ('pixel365', 367, 'int'),
-    ('pixel366', 368, 'int'),
-    ('pixel367', 369, 'int'),
-    ('pixel368', 370, 'int'),
-    ('pixel369', 371, 'int'),
-    ('pixel370', 372, 'int'),
-    ('pixel371', 373, 'int'),
-    ('pixel372', 374, 'int'),
-    ('pixel373', 375, 'int'),
-    ('pixel374', 376, 'int'),
-    ('pixel375', 377, 'int'),
-    ('pixel376', 378, 'int'),
-    ('pixel377', 379, 'int'),
-    ('pixel378', 380, 'int'),
-    ('pixel379', 381, 'int'),
-    ('pixel380', 382, 'int'),
-    ('pixel381', 383, 'int'),
-    ('pixel382', 384, 'int'),
-    ('pixel383', 385, 'int'),
-    ('pixel384', 386, 'int'),
-    ('pixel385', 387, 'int'),
-    ('pixel386', 388, 'int'),
-    ('pixel387', 389, 'int'),
-    ('pixel388', 390, 'int'),
-    ('pixel389', 391, 'int'),
-    ('pixel390', 392, 'int'),
-    ('pixel391', 393, 'int'),
-    ('pixel392', 394, 'int'),
-    ('pixel393', 395, 'int'),
-    ('pixel394', 396, 'int'),
-    ('pixel395', 397, 'int'),
-    ('pixel396', 398, 'int'),
-    ('pixel397', 399, 'int'),
-    ('pixel398', 400, 'int'),
-    ('pixel399', 401, 'int'),
-    ('pixel400', 402, 'int'),
-    ('pixel401', 403, 'int'),
-    ('pixel402', 404, 'int'),
-    ('pixel403', 405, 'int'),
-    ('pixel404', 406, 'int'),
-    ('pixel405', 407, 'int'),
-    ('pixel406', 408, 'int'),
-    ('pixel407', 409, 'int'),
-    ('pixel408', 410, 'int'),
-    ('pixel409', 411, 'int'),
-    ('pixel410', 412, 'int'),
-    ('pixel411', 413, 'int'),
-    ('pixel412', 414, 'int'),
-    ('pixel413', 415, 'int'),
-    ('pixel414', 416, 'int'),
-    ('pixel415', 417, 'int'),
-    ('pixel416', 418, 'int'),
-    ('pixel417', 419, 'int'),
-    ('pixel418', 420, 'int'),
-    ('pixel419', 421, 'int'),
-    ('pixel420', 422, 'int'),
-    ('pixel421', 423, 'int'),
-    ('pixel422', 424, 'int'),
-    ('pixel423', 425, 'int'),
-    ('pixel424', 426, 'int'),
-    ('pixel425', 427, 'int'),
-    ('pixel426', 428, 'int'),
-    ('pixel427', 429, 'int'),
-    ('pixel428', 430, 'int'),
-    ('pixel429', 431, 'int'),
-    ('pixel430', 432, 'int'),
-    ('pixel431', 433, 'int'),
-    ('pixel432', 434, 'int'),
-    ('pixel433', 435, 'int'),
-    ('pixel434', 436, 'int'),
-    ('pixel435', 437, 'int'),
-    ('pixel436', 438, 'int'),
-    ('pixel437', 439, 'int'),
-    ('pixel438', 440, 'int'),
-    ('pixel439', 441, 'int'),
-    ('pixel440', 442, 'int'),
-    ('pixel441', 443, 'int'),
-    ('pixel442', 444, 'int'),
-    ('pixel443', 445, 'int'),
-    ('pixel444', 446, 'int'),
-    ('pixel445', 447, 'int'),
-    ('pixel446', 448, 'int'),
-    ('pixel447', 449, 'int'),
-    ('pixel448', 450, 'int'),
-    ('pixel449', 451, 'int'),
-    ('pixel450', 452, 'int'),
-    ('pixel451', 453, 'int'),
-    ('pixel452', 454, 'int'),
-    ('pixel453', 455, 'int'),
-    ('pixel454', 456, 'int'),
-    ('pixel455', 457, 'int'),
-    ('pixel456', 458, 'int'),
-    ('pixel457', 459, 'int'),
-    ('pixel458', 460, 'int'),
-    ('pixel459', 461, 'int'),
-    ('pixel460', 462, 'int'),
-    ('pixel461', 463, 'int'),
-    ('pixel462', 464, 'int'),
-    ('pixel463', 465, 'int'),
-    ('pixel464', 466, 'int'),
-    ('pixel465', 467, 'int'),
-    ('pixel466', 468, 'int'),
-    ('pixel467', 469, 'int'),
-    ('pixel468', 470, 'int'),
-    ('pixel469', 471, 'int'),
-    ('pixel470', 472, 'int'),
-    ('pixel471', 473, 'int'),
-    ('pixel472', 474, 'int'),
-    ('pixel473', 475, 'int'),
-    ('pixel474', 476, 'int'),
-    ('pixel475', 477, 'int'),
-    ('pixel476', 478, 'int'),
-    ('pixel477', 479, 'int'),
-    ('pixel478', 480, 'int'),
-    ('pixel479', 481, 'int'),
-    ('pixel480', 482, 'int'),
-    ('pixel481', 483, 'int'),
-    ('pixel482', 484, 'int'),
-    ('pixel483', 485, 'int'),
-    ('pixel484', 486, 'int'),
-    ('pixel485', 487, 'int'),
-    ('pixel486', 488, 'int'),
-    ('pixel487', 489, 'int'),
-    ('pixel488', 490, 'int'),
-    ('pixel489', 491, 'int'),
-    ('pixel490', 492, 'int'),
-    ('pixel491', 493, 'int'),
-    ('pixel492', 494, 'int'),
-    ('pixel493', 495, 'int'),
-    ('pixel494', 496, 'int'),
-    ('pixel495', 497, 'int'),
-    ('pixel496', 498, 'int'),
-    ('pixel497', 499, 'int'),
-    ('pixel498', 500, 'int'),
-    ('pixel499', 501, 'int'),
-    ('pixel500', 502, 'int'),
-    ('pixel501', 503, 'int'),
-    ('pixel502', 504, 'int'),
-    ('pixel503', 505, 'int'),
-    ('pixel504', 506, 'int'),
-    ('pixel505', 507, 'int'),
-    ('pixel506', 508, 'int'),
-    ('pixel507', 509, 'int'),
-    ('pixel508', 510, 'int'),
-    ('pixel509', 511, 'int'),
-    ('pixel510', 512, 'int'),
-    ('pixel511', 513, 'int'),
-    ('pixel512', 514, 'int'),
-    ('pixel513', 515, 'int'),
-    ('pixel514', 516, 'int'),
-    ('pixel515', 517, 'int'),
-    ('pixel516', 518, 'int'),
-    ('pixel517', 519, 'int'),
-    ('pixel518', 520, 'int'),
-    ('pixel519', 521, 'int'),
-    ('pixel520', 522, 'int'),
-    ('pixel521', 523, 'int'),
-    ('pixel522', 524, 'int'),
-    ('pixel523', 525, 'int'),
-    ('pixel524', 526, 'int'),
-    ('pixel525', 527, 'int'),
-    ('pixel526', 528, 'int'),
-    ('pixel527', 529, 'int'),
-    ('pixel528', 530, 'int'),
-    ('pixel529', 531, 'int'),
-    ('pixel530', 532, 'int'),
-    ('pixel531', 533, 'int'),
-    ('pixel532', 534, 'int'),
-    ('pixel533', 535, 'int'),
-    ('pixel534', 536, 'int'),
-    ('pixel535', 537, 'int'),
-    ('pixel536', 538, 'int'),
-    ('pixel537', 539, 'int'),
-    ('pixel538', 540, 'int'),
-    ('pixel539', 541, 'int'),
-    ('pixel540', 542, 'int'),
-    ('pixel541', 543, 'int'),
-    ('pixel542', 544, 'int'),
-    ('pixel543', 545, 'int'),
-    ('pixel544', 546, 'int'),
-    ('pixel545', 547, 'int'),
-    ('pixel546', 548, 'int'),
-    ('pixel547', 549, 'int'),
-    ('pixel548', 550, 'int'),
-    ('pixel549', 551, 'int'),
-    ('pixel550', 552, 'int'),
-    ('pixel551', 553, 'int'),
-    ('pixel552', 554, 'int'),
-    ('pixel553', 555, 'int'),
-    ('pixel554', 556, 'int'),
-    ('pixel555', 557, 'int'),
-    ('pixel556', 558, 'int'),
-    ('pixel557', 559, 'int'),
-    ('pixel558', 560, 'int'),
-    ('pixel559', 561, 'int'),
-    ('pixel560', 562, 'int'),
-    ('pixel561', 563, 'int'),
-    ('pixel562', 564, 'int'),
-    ('pixel563', 565, 'int'),
-    ('pixel564', 566, 'int'),
-    ('pixel565', 567, 'int'),
-    ('pixel566', 568, 'int'),
-    ('pixel567', 569, 'int'),
-    ('pixel568', 570, 'int'),
-    ('pixel569', 571, 'int'),
-    ('pixel570', 572, 'int'),
-    ('pixel571', 573, 'int'),
-    ('pixel572', 574, 'int'),
-    ('pixel573', 575, 'int'),
-    ('pixel574', 576, 'int'),
-    ('pixel575', 577, 'int'),
-    ('pixel576', 578, 'int'),
-    ('pixel577', 579, 'int'),
-    ('pixel578', 580, 'int'),
-    ('pixel579', 581, 'int'),
-    ('pixel580', 582, 'int'),
-    ('pixel581', 583, 'int'),
-    ('pixel582', 584, 'int'),
-    ('pixel583', 585, 'int'),
-    ('pixel584', 586, 'int'),
-    ('pixel585', 587, 'int'),
-    ('pixel586', 588, 'int'),
-    ('pixel587', 589, 'int'),
-    ('pixel588', 590, 'int'),
-    ('pixel589', 591, 'int'),
-    ('pixel590', 592, 'int'),
-    ('pixel591', 593, 'int'),
-    ('pixel592', 594, 'int'),
-    ('pixel593', 595, 'int'),
-    ('pixel594', 596, 'int'),
-    ('pixel595', 597, 'int'),
-    ('pixel596', 598, 'int'),
-    ('pixel597', 599, 'int'),
-    ('pixel598', 600, 'int'),
-    ('pixel599', 601, 'int'),
-    ('pixel600', 602, 'int'),
-    ('pixel601', 603, 'int'),
-    ('pixel602', 604, 'int'),
-    ('pixel603', 605, 'int'),
-    ('pixel604', 606, 'int'),
-    ('pixel605', 607, 'int'),
-    ('pixel606', 608, 'int'),
-    ('pixel607', 609, 'int'),
-    ('pixel608', 610, 'int'),
-    ('pixel609', 611, 'int'),
-    ('pixel610', 612, 'int'),
-    ('pixel611', 613, 'int'),
-    ('pixel612', 614, 'int'),
-    ('pixel613', 615, 'int'),
-    ('pixel614', 616, 'int'),
-    ('pixel615', 617, 'int'),
-    ('pixel616', 618, 'int'),
-    ('pixel617', 619, 'int'),
-    ('pixel618', 620, 'int'),
-    ('pixel619', 621, 'int'),
-    ('pixel620', 622, 'int'),
-    ('pixel621', 623, 'int'),
-    ('pixel622', 624, 'int'),
-    ('pixel623', 625, 'int'),
-    ('pixel624', 626, 'int'),
-    ('pixel625', 627, 'int'),
-    ('pixel626', 628, 'int'),
-    ('pixel627', 629, 'int'),
-    ('pixel628', 630, 'int'),
-    ('pixel629', 631, 'int'),
-    ('pixel630', 632, 'int'),
-    ('pixel631', 633, 'int'),
-    ('pixel632', 634, 'int'),
-    ('pixel633', 635, 'int'),
-    ('pixel634', 636, 'int'),
-    ('pixel635', 637, 'int'),
-    ('pixel636', 638, 'int'),
-    ('pixel637', 639, 'int'),
-    ('pixel638', 640, 'int'),
-    ('pixel639', 641, 'int'),
-    ('pixel640', 642, 'int'),
-    ('pixel641', 643, 'int'),
-    ('pixel642', 644, 'int'),
-    ('pixel643', 645, 'int'),
-    ('pixel644', 646, 'int'),
-    ('pixel645', 647, 'int'),
-    ('pixel646', 648, 'int'),
-    ('pixel647', 649, 'int'),
-    ('pixel648', 650, 'int'),
-    ('pixel649', 651, 'int'),
-    ('pixel650', 652, 'int'),
-    ('pixel651', 653, 'int'),
-    ('pixel652', 654, 'int'),
-    ('pixel653', 655, 'int'),
-    ('pixel654', 656, 'int'),
-    ('pixel655', 657, 'int'),
-    ('pixel656', 658, 'int'),
-    ('pixel657', 659, 'int'),
-    ('pixel658', 660, 'int'),
-    ('pixel659', 661, 'int'),
-    ('pixel660', 662, 'int'),
-    ('pixel661', 663, 'int'),
-    ('pixel662', 664, 'int'),
-    ('pixel663', 665, 'int'),
-    ('pixel664', 666, 'int'),
-    ('pixel665', 667, 'int'),
-    ('pixel666', 668, 'int'),
-    ('pixel667', 669, 'int'),
-    ('pixel668', 670, 'int'),
-    ('pixel669', 671, 'int'),
-    ('pixel670', 672, 'int'),
-    ('pixel671', 673, 'int'),
-    ('pixel672', 674, 'int'),
-    ('pixel673', 675, 'int'),
-    ('pixel674', 676, 'int'),
-    ('pixel675', 677, 'int'),
-    ('pixel676', 678, 'int'),
-    ('pixel677', 679, 'int'),
-    ('pixel678', 680, 'int'),
-    ('pixel679', 681, 'int'),
-    ('pixel680', 682, 'int'),
-    ('pixel681', 683, 'int'),
-    ('pixel682', 684, 'int'),
-    ('pixel683', 685, 'int'),
-    ('pixel684', 686, 'int'),
-    ('pixel685', 687, 'int'),
-    ('pixel686', 688, 'int'),
-    ('pixel687', 689, 'int'),
-    ('pixel688', 690, 'int'),
-    ('pixel689', 691, 'int'),
-    ('pixel690', 692, 'int'),
-    ('pixel691', 693, 'int'),
-    ('pixel692', 694, 'int'),
-    ('pixel693', 695, 'int'),
-    ('pixel694', 696, 'int'),
-    ('pixel695', 697, 'int'),
-    ('pixel696', 698, 'int'),
-    ('pixel697', 699, 'int'),
-    ('pixel698', 700, 'int'),
-    ('pixel699', 701, 'int'),
-    ('pixel700', 702, 'int'),
-    ('pixel701', 703, 'int'),
-    ('pixel702', 704, 'int'),
-    ('pixel703', 705, 'int'),
-    ('pixel704', 706, 'int'),
-    ('pixel705', 707, 'int'),
-    ('pixel706', 708, 'int'),
-    ('pixel707', 709, 'int'),
-    ('pixel708', 710, 'int'),
-    ('pixel709', 711, 'int'),
-    ('pixel710', 712, 'int'),
-    ('pixel711', 713, 'int'),
-    ('pixel712', 714, 'int'),
-    ('pixel713', 715, 'int'),
-    ('pixel714', 716, 'int'),
-    ('pixel715', 717, 'int'),
-    ('pixel716', 718, 'int'),
-    ('pixel717', 719, 'int'),
-    ('pixel718', 720, 'int'),
-    ('pixel719', 721, 'int'),
-    ('pixel720', 722, 'int'),
-    ('pixel721', 723, 'int'),
-    ('pixel722', 724, 'int'),
-    ('pixel723', 725, 'int'),
-    ('pixel724', 726, 'int'),
-    ('pixel725', 727, 'int'),
-    ('pixel726', 728, 'int'),
-    ('pixel727', 729, 'int'),
-    ('pixel728', 730, 'int'),
-    ('pixel729', 731, 'int'),
-    ('pixel730', 732, 'int'),
-    ('pixel731', 733, 'int'),
-    ('pixel732', 734, 'int'),
-    ('pixel733', 735, 'int'),
-    ('pixel734', 736, 'int'),
-    ('pixel735', 737, 'int'),
-    ('pixel736', 738, 'int'),
-    ('pixel737', 739, 'int'),
-    ('pixel738', 740, 'int'),
-    ('pixel739', 741, 'int'),
-    ('pixel740', 742, 'int'),
-    ('pixel741', 743, 'int'),
-    ('pixel742', 744, 'int'),
-    ('pixel743', 745, 'int'),
-    ('pixel744', 746, 'int'),
-    ('pixel745', 747, 'int'),
-    ('pixel746', 748, 'int'),
-    ('pixel747', 749, 'int'),
-    ('pixel748', 750, 'int'),
-    ('pixel749', 751, 'int'),
-    ('pixel750', 752, 'int'),
-    ('pixel751', 753, 'int'),
-    ('pixel752', 754, 'int'),
-    ('pixel753', 755, 'int'),
-    ('pixel754', 756, 'int'),
-    ('pixel755', 757, 'int'),
-    ('pixel756', 758, 'int'),
-    ('pixel757', 759, 'int'),
-    ('pixel758', 760, 'int'),
-    ('pixel759', 761, 'int'),
-    ('pixel760', 762, 'int'),
-    ('pixel761', 763, 'int'),
-    ('pixel762', 764, 'int'),
-    ('pixel763', 765, 'int'),
-    ('pixel764', 766, 'int'),
-    ('pixel765', 767, 'int'),
-    ('pixel766', 768, 'int'),
-    ('pixel767', 769, 'int'),
-    ('pixel768', 770, 'int'),
-    ('pixel769', 771, 'int'),
-    ('pixel770', 772, 'int'),
-    ('pixel771', 773, 'int'),
-    ('pixel772', 774, 'int'),
-    ('pixel773', 775, 'int'),
-    ('pixel774', 776, 'int'),
-    ('pixel775', 777, 'int'),
-    ('pixel776', 778, 'int'),
-    ('pixel777', 779, 'int'),
-    ('pixel778', 780, 'int'),
-    ('pixel779', 781, 'int'),
-    ('pixel780', 782, 'int'),
-    ('pixel781', 783, 'int'),
-    ('pixel782', 784, 'int'),
-    ('pixel783', 785, 'int')
-)
-, num AS (
-  SELECT "column", count(v) AS non_null, avg(v) AS mean, stddev_samp(v) AS stddev,
-         min(v) AS min_value, max(v) AS max_value
-  FROM (SELECT CAST("label" AS DOUBLE) AS "label", CAST("pixel0" AS DOUBLE) AS "pixel0", CAST("pixel1" AS DOUBLE) AS "pixel1", CAST("pixel2" AS DOUBLE) AS "pixel2", CAST("pixel3" AS DOUBLE) AS "pixel3", CAST("pixel4" AS DOUBLE) AS "pixel4", CAST("pixel5" AS DOUBLE) AS "pixel5", CAST("pixel6" AS DOUBLE) AS "pixel6", CAST("pixel7" AS DOUBLE) AS "pixel7", CAST("pixel8" AS DOUBLE) AS "pixel8", CAST("pixel9" AS DOUBLE) AS "pixel9", CAST("pixel10" AS DOUBLE) AS "pixel10", CAST("pixel11" AS DOUBLE) AS "pixel11", CAST("pixel12" AS DOUBLE) AS "pixel12", CAST("pixel13" AS DOUBLE) AS "pixel13", CAST("pixel14" AS DOUBLE) AS "pixel14", CAST("pixel15" AS DOUBLE) AS "pixel15", CAST("pixel16" AS DOUBLE) AS "pixel16", CAST("pixel17" AS DOUBLE) AS "pixel17", CAST("pixel18" AS DOUBLE) AS "pixel18", CAST("pixel19" AS DOUBLE) AS "pixel19", CAST("pixel20" AS DOUBLE) AS "pixel20", CAST("pixel21" AS DOUBLE) AS "pixel21", CAST("pixel22" AS DOUBLE) AS "pixel22", CAST("pixel23" AS DOUBLE) AS "pixel23", CAST("pixel24" AS DOUBLE) AS "pixel24", CAST("pixel25" AS DOUBLE) AS "pixel25", CAST("pixel26" AS DOUBLE) AS "pixel26", CAST("pixel27" AS DOUBLE) AS "pixel27", CAST("pixel28" AS DOUBLE) AS "pixel28", CAST("pixel29" AS DOUBLE) AS "pixel29", CAST("pixel30" AS DOUBLE) AS "pixel30", CAST("pixel31" AS DOUBLE) AS "pixel31", CAST("pixel32" AS DOUBLE) AS "pixel32", CAST("pixel33" AS DOUBLE) AS "pixel33", CAST("pixel34" AS DOUBLE) AS "pixel34", CAST("pixel35" AS DOUBLE) AS "pixel35", CAST("pixel36" AS DOUBLE) AS "pixel36", CAST("pixel37" AS DOUBLE) AS "pixel37", CAST("pixel38" AS DOUBLE) AS "pixel38", CAST("pixel39" AS DOUBLE) AS "pixel39", CAST("pixel40" AS DOUBLE) AS "pixel40", CAST("pixel41" AS DOUBLE) AS "pixel41", CAST("pixel42" AS DOUBLE) AS "pixel42", CAST("pixel43" AS DOUBLE) AS "pixel43", CAST("pixel44" AS DOUBLE) AS "pixel44", CAST("pixel45" AS DOUBLE) AS "pixel45", CAST("pixel46" AS DOUBLE) AS "pixel46", CAST("pixel47" AS DOUBLE) AS "pixel47", CAST("pixel48" AS DOUBLE) AS "pixel48", CAST("pixel49" AS DOUBLE) AS "pixel49", CAST("pixel50" AS DOUBLE) AS "pixel50", CAST("pixel51" AS DOUBLE) AS "pixel51", CAST("pixel52" AS DOUBLE) AS "pixel52", CAST("pixel53" AS DOUBLE) AS "pixel53", CAST("pixel54" AS DOUBLE) AS "pixel54", CAST("pixel55" AS DOUBLE) AS "pixel55", CAST("pixel56" AS DOUBLE) AS "pixel56", CAST("pixel57" AS DOUBLE) AS "pixel57", CAST("pixel58" AS DOUBLE) AS "pixel58", CAST("pixel59" AS DOUBLE) AS "pixel59", CAST("pixel60" AS DOUBLE) AS "pixel60", CAST("pixel61" AS DOUBLE) AS "pixel61", CAST("pixel62" AS DOUBLE) AS "pixel62", CAST("pixel63" AS DOUBLE) AS "pixel63", CAST("pixel64" AS DOUBLE) AS "pixel64", CAST("pixel65" AS DOUBLE) AS "pixel65", CAST("pixel66" AS DOUBLE) AS "pixel66", CAST("pixel67" AS DOUBLE) AS "pixel67", CAST("pixel68" AS DOUBLE) AS "pixel68", CAST("pixel69" AS DOUBLE) AS "pixel69", CAST("pixel70" AS DOUBLE) AS "pixel70", CAST("pixel71" AS DOUBLE) AS "pixel71", CAST("pixel72" AS DOUBLE) AS "pixel72", CAST("pixel73" AS DOUBLE) AS "pixel73", CAST("pixel74" AS DOUBLE) AS "pixel74", CAST("pixel75" AS DOUBLE) AS "pixel75", CAST("pixel76" AS DOUBLE) AS "pixel76", CAST("pixel77" AS DOUBLE) AS "pixel77", CAST("pixel78" AS DOUBLE) AS "pixel78", CAST("pixel79" AS DOUBLE) AS "pixel79", CAST("pixel80" AS DOUBLE) AS "pixel80", CAST("pixel81" AS DOUBLE) AS "pixel81", CAST("pixel82" AS DOUBLE) AS "pixel82", CAST("pixel83" AS DOUBLE) AS "pixel83", CAST("pixel84" AS DOUBLE) AS "pixel84", CAST("pixel85" AS DOUBLE) AS "pixel85", CAST("pixel86" AS DOUBLE) AS "pixel86", CAST("pixel87" AS DOUBLE) AS "pixel87", CAST("pixel88" AS DOUBLE) AS "pixel88", CAST("pixel89" AS DOUBLE) AS "pixel89", CAST("pixel90" AS DOUBLE) AS "pixel90", CAST("pixel91" AS DOUBLE) AS "pixel91", CAST("pixel92" AS DOUBLE) AS "pixel92", CAST("pixel93" AS DOUBLE) AS "pixel93", CAST("pixel94" AS DOUBLE) AS "pixel94", CAST("pixel95" AS DOUBLE) AS "pixel95", CAST("pixel96" AS DOUBLE) AS "pixel96", CAST("pixel97" AS DOUBLE) AS "pixel97", CAST("pixel98" AS DOUBLE) AS "pixel98", CAST("pixel99" AS DOUBLE) AS "pixel99", CAST("pixel100" AS DOUBLE) AS "pixel100", CAST("pixel101" AS DOUBLE) AS "pixel101", CAST("pixel102" AS DOUBLE) AS "pixel102", CAST("pixel103" AS DOUBLE) AS "pixel103", CAST("pixel104" AS DOUBLE) AS "pixel104", CAST("pixel105" AS DOUBLE) AS "pixel105", CAST("pixel106" AS DOUBLE) AS "pixel106", CAST("pixel107" AS DOUBLE) AS "pixel107", CAST("pixel108" AS DOUBLE) AS "pixel108", CAST("pixel109" AS DOUBLE) AS "pixel109", CAST("pixel110" AS DOUBLE) AS "pixel110", CAST("pixel111" AS DOUBLE) AS "pixel111", CAST("pixel112" AS DOUBLE) AS "pixel112", CAST("pixel113" AS DOUBLE) AS "pixel113", CAST("pixel114" AS DOUBLE) AS "pixel114", CAST("pixel115" AS DOUBLE) AS "pixel115", CAST("pixel116" AS DOUBLE) AS "pixel116", CAST("pixel117" AS DOUBLE) AS "pixel117", CAST("pixel118" AS DOUBLE) AS "pixel118", CAST("pixel119" AS DOUBLE) AS "pixel119", CAST("pixel120" AS DOUBLE) AS "pixel120", CAST("pixel121" AS DOUBLE) AS "pixel121", CAST("pixel122" AS DOUBLE) AS "pixel122", CAST("pixel123" AS DOUBLE) AS "pixel123", CAST("pixel124" AS DOUBLE) AS "pixel124", CAST("pixel125" AS DOUBLE) AS "pixel125", CAST("pixel126" AS DOUBLE) AS "pixel126", CAST("pixel127" AS DOUBLE) AS "pixel127", CAST("pixel128" AS DOUBLE) AS "pixel128", CAST("pixel129" AS DOUBLE) AS "pixel129", CAST("pixel130" AS DOUBLE) AS "pixel130", CAST("pixel131" AS DOUBLE) AS "pixel131", CAST("pixel132" AS DOUBLE) AS "pixel132", CAST("pixel133" AS DOUBLE) AS "pixel133", CAST("pixel134" AS DOUBLE) AS "pixel134", CAST("pixel135" AS DOUBLE) AS "pixel135", CAST("pixel136" AS DOUBLE) AS "pixel136", CAST("pixel137" AS DOUBLE) AS "pixel137", CAST("pixel138" AS DOUBLE) AS "pixel138", CAST("pixel139" AS DOUBLE) AS "pixel139", CAST("pixel140" AS DOUBLE) AS "pixel140", CAST("pixel141" AS DOUBLE) AS "pixel141", CAST("pixel142" AS DOUBLE) AS "pixel142", CAST("pixel143" AS DOUBLE) AS "pixel143", CAST("pixel144" AS DOUBLE) AS "pixel144", CAST("pixel145" AS DOUBLE) AS "pixel145", CAST("pixel146" AS DOUBLE) AS "pixel146", CAST("pixel147" AS DOUBLE) AS "pixel147", CAST("pixel148" AS DOUBLE) AS "pixel148", CAST("pixel149" AS DOUBLE) AS "pixel149", CAST("pixel150" AS DOUBLE) AS "pixel150", CAST("pixel151" AS DOUBLE) AS "pixel151", CAST("pixel152" AS DOUBLE) AS "pixel152", CAST("pixel153" AS DOUBLE) AS "pixel153", CAST("pixel154" AS DOUBLE) AS "pixel154", CAST("pixel155" AS DOUBLE) AS "pixel155", CAST("pixel156" AS DOUBLE) AS "pixel156", CAST("pixel157" AS DOUBLE) AS "pixel157", CAST("pixel158" AS DOUBLE) AS "pixel158", CAST("pixel159" AS DOUBLE) AS "pixel159", CAST("pixel160" AS DOUBLE) AS "pixel160", CAST("pixel161" AS DOUBLE) AS "pixel161", CAST("pixel162" AS DOUBLE) AS "pixel162", CAST("pixel163" AS DOUBLE) AS "pixel163", CAST("pixel164" AS DOUBLE) AS "pixel164", CAST("pixel165" AS DOUBLE) AS "pixel165", CAST("pixel166" AS DOUBLE) AS "pixel166", CAST("pixel167" AS DOUBLE) AS "pixel167", CAST("pixel168" AS DOUBLE) AS "pixel168", CAST("pixel169" AS DOUBLE) AS "pixel169", CAST("pixel170" AS DOUBLE) AS "pixel170", CAST("pixel171" AS DOUBLE) AS "pixel171", CAST("pixel172" AS DOUBLE) AS "pixel172", CAST("pixel173" AS DOUBLE) AS "pixel173", CAST("pixel174" AS DOUBLE) AS "pixel174", CAST("pixel175" AS DOUBLE) AS "pixel175", CAST("pixel176" AS DOUBLE) AS "pixel176", CAST("pixel177" AS DOUBLE) AS "pixel177", CAST("pixel178" AS DOUBLE) AS "pixel178", CAST("pixel179" AS DOUBLE) AS "pixel179", CAST("pixel180" AS DOUBLE) AS "pixel180", CAST("pixel181" AS DOUBLE) AS "pixel181", CAST("pixel182" AS DOUBLE) AS "pixel182", CAST("pixel183" AS DOUBLE) AS "pixel183", CAST("pixel184" AS DOUBLE) AS "pixel184", CAST("pixel185" AS DOUBLE) AS "pixel185", CAST("pixel186" AS DOUBLE) AS "pixel186", CAST("pixel187" AS DOUBLE) AS "pixel187", CAST("pixel188" AS DOUBLE) AS "pixel188", CAST("pixel189" AS DOUBLE) AS "pixel189", CAST("pixel190" AS DOUBLE) AS "pixel190", CAST("pixel191" AS DOUBLE) AS "pixel191", CAST("pixel192" AS DOUBLE) AS "pixel192", CAST("pixel193" AS DOUBLE) AS "pixel193", CAST("pixel194" AS DOUBLE) AS "pixel194", CAST("pixel195" AS DOUBLE) AS "pixel195", CAST("pixel196" AS DOUBLE) AS "pixel196", CAST("pixel197" AS DOUBLE) AS "pixel197", CAST("pixel198" AS DOUBLE) AS "pixel198", CAST("pixel199" AS DOUBLE) AS "pixel199", CAST("pixel200" AS DOUBLE) AS "pixel200", CAST("pixel201" AS DOUBLE) AS "pixel201", CAST("pixel202" AS DOUBLE) AS "pixel202", CAST("pixel203" AS DOUBLE) AS "pixel203", CAST("pixel204" AS DOUBLE) AS "pixel204", CAST("pixel205" AS DOUBLE) AS "pixel205", CAST("pixel206" AS DOUBLE) AS "pixel206", CAST("pixel207" AS DOUBLE) AS "pixel207", CAST("pixel208" AS DOUBLE) AS "pixel208", CAST("pixel209" AS DOUBLE) AS "pixel209", CAST("pixel210" AS DOUBLE) AS "pixel210", CAST("pixel211" AS DOUBLE) AS "pixel211", CAST("pixel212" AS DOUBLE) AS "pixel212", CAST("pixel213" AS DOUBLE) AS "pixel213", CAST("pixel214" AS DOUBLE) AS "pixel214", CAST("pixel215" AS DOUBLE) AS "pixel215", CAST("pixel216" AS DOUBLE) AS "pixel216", CAST("pixel217" AS DOUBLE) AS "pixel217", CAST("pixel218" AS DOUBLE) AS "pixel218", CAST("pixel219" AS DOUBLE) AS "pixel219", CAST("pixel220" AS DOUBLE) AS "pixel220", CAST("pixel221" AS DOUBLE) AS "pixel221", CAST("pixel222" AS DOUBLE) AS "pixel222", CAST("pixel223" AS DOUBLE) AS "pixel223", CAST("pixel224" AS DOUBLE) AS "pixel224", CAST("pixel225" AS DOUBLE) AS "pixel225", CAST("pixel226" AS DOUBLE) AS "pixel226", CAST("pixel227" AS DOUBLE) AS "pixel227", CAST("pixel228" AS DOUBLE) AS "pixel228", CAST("pixel229" AS DOUBLE) AS "pixel229", CAST("pixel230" AS DOUBLE) AS "pixel230", CAST("pixel231" AS DOUBLE) AS "pixel231", CAST("pixel232" AS DOUBLE) AS "pixel232", CAST("pixel233" AS DOUBLE) AS "pixel233", CAST("pixel234" AS DOUBLE) AS "pixel234", CAST("pixel235" AS DOUBLE) AS "pixel235", CAST("pixel236" AS DOUBLE) AS "pixel236", CAST("pixel237" AS DOUBLE) AS "pixel237", CAST("pixel238" AS DOUBLE) AS "pixel238", CAST("pixel239" AS DOUBLE) AS "pixel239", CAST("pixel240" AS DOUBLE) AS "pixel240", CAST("pixel241" AS DOUBLE) AS "pixel241", CAST("pixel242" AS DOUBLE) AS "pixel242", CAST("pixel243" AS DOUBLE) AS "pixel243", CAST("pixel244" AS DOUBLE) AS "pixel244", CAST("pixel245" AS DOUBLE) AS "pixel245", CAST("pixel246" AS DOUBLE) AS "pixel246", CAST("pixel247" AS DOUBLE) AS "pixel247", CAST("pixel248" AS DOUBLE) AS "pixel248", CAST("pixel249" AS DOUBLE) AS "pixel249", CAST("pixel250" AS DOUBLE) AS "pixel250", CAST("pixel251" AS DOUBLE) AS "pixel251", CAST("pixel252" AS DOUBLE) AS "pixel252", CAST("pixel253" AS DOUBLE) AS "pixel253", CAST("pixel254" AS DOUBLE) AS "pixel254", CAST("pixel255" AS DOUBLE) AS "pixel255", CAST("pixel256" AS DOUBLE) AS "pixel256", CAST("pixel257" AS DOUBLE) AS "pixel257", CAST("pixel258" AS DOUBLE) AS "pixel258", CAST("pixel259" AS DOUBLE) AS "pixel259", CAST("pixel260" AS DOUBLE) AS "pixel260", CAST("pixel261" AS DOUBLE) AS "pixel261", CAST("pixel262" AS DOUBLE) AS "pixel262", CAST("pixel263" AS DOUBLE) AS "pixel263", CAST("pixel264" AS DOUBLE) AS "pixel264", CAST("pixel265" AS DOUBLE) AS "pixel265", CAST("pixel266" AS DOUBLE) AS "pixel266", CAST("pixel267" AS DOUBLE) AS "pixel267", CAST("pixel268" AS DOUBLE) AS "pixel268", CAST("pixel269" AS DOUBLE) AS "pixel269", CAST("pixel270" AS DOUBLE) AS "pixel270", CAST("pixel271" AS DOUBLE) AS "pixel271", CAST("pixel272" AS DOUBLE) AS "pixel272", CAST("pixel273" AS DOUBLE) AS "pixel273", CAST("pixel274" AS DOUBLE) AS "pixel274", CAST("pixel275" AS DOUBLE) AS "pixel275", CAST("pixel276" AS DOUBLE) AS "pixel276", CAST("pixel277" AS DOUBLE) AS "pixel277", CAST("pixel278" AS DOUBLE) AS "pixel278", CAST("pixel279" AS DOUBLE) AS "pixel279", CAST("pixel280" AS DOUBLE) AS "pixel280", CAST("pixel281" AS DOUBLE) AS "pixel281", CAST("pixel282" AS DOUBLE) AS "pixel282", CAST("pixel283" AS DOUBLE) AS "pixel283", CAST("pixel284" AS DOUBLE) AS "pixel284", CAST("pixel285" AS DOUBLE) AS "pixel285", CAST("pixel286" AS DOUBLE) AS "pixel286", CAST("pixel287" AS DOUBLE) AS "pixel287", CAST("pixel288" AS DOUBLE) AS "pixel288", CAST("pixel289" AS DOUBLE) AS "pixel289", CAST("pixel290" AS DOUBLE) AS "pixel290", CAST("pixel291" AS DOUBLE) AS "pixel291", CAST("pixel292" AS DOUBLE) AS "pixel292", CAST("pixel293" AS DOUBLE) AS "pixel293", CAST("pixel294" AS DOUBLE) AS "pixel294", CAST("pixel295" AS DOUBLE) AS "pixel295", CAST("pixel296" AS DOUBLE) AS "pixel296", CAST("pixel297" AS DOUBLE) AS "pixel297", CAST("pixel298" AS DOUBLE) AS "pixel298", CAST("pixel299" AS DOUBLE) AS "pixel299", CAST("pixel300" AS DOUBLE) AS "pixel300", CAST("pixel301" AS DOUBLE) AS "pixel301", CAST("pixel302" AS DOUBLE) AS "pixel302", CAST("pixel303" AS DOUBLE) AS "pixel303", CAST("pixel304" AS DOUBLE) AS "pixel304", CAST("pixel305" AS DOUBLE) AS "pixel305", CAST("pixel306" AS DOUBLE) AS "pixel306", CAST("pixel307" AS DOUBLE) AS "pixel307", CAST("pixel308" AS DOUBLE) AS "pixel308", CAST("pixel309" AS DOUBLE) AS "pixel309", CAST("pixel310" AS DOUBLE) AS "pixel310", CAST("pixel311" AS DOUBLE) AS "pixel311", CAST("pixel312" AS DOUBLE) AS "pixel312", CAST("pixel313" AS DOUBLE) AS "pixel313", CAST("pixel314" AS DOUBLE) AS "pixel314", CAST("pixel315" AS DOUBLE) AS "pixel315", CAST("pixel316" AS DOUBLE) AS "pixel316", CAST("pixel317" AS DOUBLE) AS "pixel317", CAST("pixel318" AS DOUBLE) AS "pixel318", CAST("pixel319" AS DOUBLE) AS "pixel319", CAST("pixel320" AS DOUBLE) AS "pixel320", CAST("pixel321" AS DOUBLE) AS "pixel321", CAST("pixel322" AS DOUBLE) AS "pixel322", CAST("pixel323" AS DOUBLE) AS "pixel323", CAST("pixel324" AS DOUBLE) AS "pixel324", CAST("pixel325" AS DOUBLE) AS "pixel325", CAST("pixel326" AS DOUBLE) AS "pixel326", CAST("pixel327" AS DOUBLE) AS "pixel327", CAST("pixel328" AS DOUBLE) AS "pixel328", CAST("pixel329" AS DOUBLE) AS "pixel329", CAST("pixel330" AS DOUBLE) AS "pixel330", CAST("pixel331" AS DOUBLE) AS "pixel331", CAST("pixel332" AS DOUBLE) AS "pixel332", CAST("pixel333" AS DOUBLE) AS "pixel333", CAST("pixel334" AS DOUBLE) AS "pixel334", CAST("pixel335" AS DOUBLE) AS "pixel335", CAST("pixel336" AS DOUBLE) AS "pixel336", CAST("pixel337" AS DOUBLE) AS "pixel337", CAST("pixel338" AS DOUBLE) AS "pixel338", CAST("pixel339" AS DOUBLE) AS "pixel339", CAST("pixel340" AS DOUBLE) AS "pixel340", CAST("pixel341" AS DOUBLE) AS "pixel341", CAST("pixel342" AS DOUBLE) AS "pixel342", CAST("pixel343" AS DOUBLE) AS "pixel343", CAST("pixel344" AS DOUBLE) AS "pixel344", CAST("pixel345" AS DOUBLE) AS "pixel345", CAST("pixel346" AS DOUBLE) AS "pixel346", CAST("pixel347" AS DOUBLE) AS "pixel347", CAST("pixel348" AS DOUBLE) AS "pixel348", CAST("pixel349" AS DOUBLE) AS "pixel349", CAST("pixel350" AS DOUBLE) AS "pixel350", CAST("pixel351" AS DOUBLE) AS "pixel351", CAST("pixel352" AS DOUBLE) AS "pixel352", CAST("pixel353" AS DOUBLE) AS "pixel353", CAST("pixel354" AS DOUBLE) AS "pixel354", CAST("pixel355" AS DOUBLE) AS "pixel355", CAST("pixel356" AS DOUBLE) AS "pixel356", CAST("pixel357" AS DOUBLE) AS "pixel357", CAST("pixel358" AS DOUBLE) AS "pixel358", CAST("pixel359" AS DOUBLE) AS "pixel359", CAST("pixel360" AS DOUBLE) AS "pixel360", CAST("pixel361" AS DOUBLE) AS "pixel361", CAST("pixel362" AS DOUBLE) AS "pixel362", CAST("pixel363" AS DOUBLE) AS "pixel363", CAST("pixel364" AS DOUBLE) AS "pixel364", CAST("pixel365" AS DOUBLE) AS "pixel365", CAST("pixel366" AS DOUBLE) AS "pixel366", CAST("pixel367" AS DOUBLE) AS "pixel367", CAST("pixel368" AS DOUBLE) AS "pixel368", CAST("pixel369" AS DOUBLE) AS "pixel369", CAST("pixel370" AS DOUBLE) AS "pixel370", CAST("pixel371" AS DOUBLE) AS "pixel371", CAST("pixel372" AS DOUBLE) AS "pixel372", CAST("pixel373" AS DOUBLE) AS "pixel373", CAST("pixel374" AS DOUBLE) AS "pixel374", CAST("pixel375" AS DOUBLE) AS "pixel375", CAST("pixel376" AS DOUBLE) AS "pixel376", CAST("pixel377" AS DOUBLE) AS "pixel377", CAST("pixel378" AS DOUBLE) AS "pixel378", CAST("pixel379" AS DOUBLE) AS "pixel379", CAST("pixel380" AS DOUBLE) AS "pixel380", CAST("pixel381" AS DOUBLE) AS "pixel381", CAST("pixel382" AS DOUBLE) AS "pixel382", CAST("pixel383" AS DOUBLE) AS "pixel383", CAST("pixel384" AS DOUBLE) AS "pixel384", CAST("pixel385" AS DOUBLE) AS "pixel385", CAST("pixel386" AS DOUBLE) AS "pixel386", CAST("pixel387" AS DOUBLE) AS "pixel387", CAST("pixel388" AS DOUBLE) AS "pixel388", CAST("pixel389" AS DOUBLE) AS "pixel389", CAST("pixel390" AS DOUBLE) AS "pixel390", CAST("pixel391" AS DOUBLE) AS "pixel391", CAST("pixel392" AS DOUBLE) AS "pixel392", CAST("pixel393" AS DOUBLE) AS "pixel393", CAST("pixel394" AS DOUBLE) AS "pixel394", CAST("pixel395" AS DOUBLE) AS "pixel395", CAST("pixel396" AS DOUBLE) AS "pixel396", CAST("pixel397" AS DOUBLE) AS "pixel397", CAST("pixel398" AS DOUBLE) AS "pixel398", CAST("pixel399" AS DOUBLE) AS "pixel399", CAST("pixel400" AS DOUBLE) AS "pixel400", CAST("pixel401" AS DOUBLE) AS "pixel401", CAST("pixel402" AS DOUBLE) AS "pixel402", CAST("pixel403" AS DOUBLE) AS "pixel403", CAST("pixel404" AS DOUBLE) AS "pixel404", CAST("pixel405" AS DOUBLE) AS "pixel405", CAST("pixel406" AS DOUBLE) AS "pixel406", CAST("pixel407" AS DOUBLE) AS "pixel407", CAST("pixel408" AS DOUBLE) AS "pixel408", CAST("pixel409" AS DOUBLE) AS "pixel409", CAST("pixel410" AS DOUBLE) AS "pixel410", CAST("pixel411" AS DOUBLE) AS "pixel411", CAST("pixel412" AS DOUBLE) AS "pixel412", CAST("pixel413" AS DOUBLE) AS "pixel413", CAST("pixel414" AS DOUBLE) AS "pixel414", CAST("pixel415" AS DOUBLE) AS "pixel415", CAST("pixel416" AS DOUBLE) AS "pixel416", CAST("pixel417" AS DOUBLE) AS "pixel417", CAST("pixel418" AS DOUBLE) AS "pixel418", CAST("pixel419" AS DOUBLE) AS "pixel419", CAST("pixel420" AS DOUBLE) AS "pixel420", CAST("pixel421" AS DOUBLE) AS "pixel421", CAST("pixel422" AS DOUBLE) AS "pixel422", CAST("pixel423" AS DOUBLE) AS "pixel423", CAST("pixel424" AS DOUBLE) AS "pixel424", CAST("pixel425" AS DOUBLE) AS "pixel425", CAST("pixel426" AS DOUBLE) AS "pixel426", CAST("pixel427" AS DOUBLE) AS "pixel427", CAST("pixel428" AS DOUBLE) AS "pixel428", CAST("pixel429" AS DOUBLE) AS "pixel429", CAST("pixel430" AS DOUBLE) AS "pixel430", CAST("pixel431" AS DOUBLE) AS "pixel431", CAST("pixel432" AS DOUBLE) AS "pixel432", CAST("pixel433" AS DOUBLE) AS "pixel433", CAST("pixel434" AS DOUBLE) AS "pixel434", CAST("pixel435" AS DOUBLE) AS "pixel435", CAST("pixel436" AS DOUBLE) AS "pixel436", CAST("pixel437" AS DOUBLE) AS "pixel437", CAST("pixel438" AS DOUBLE) AS "pixel438", CAST("pixel439" AS DOUBLE) AS "pixel439", CAST("pixel440" AS DOUBLE) AS "pixel440", CAST("pixel441" AS DOUBLE) AS "pixel441", CAST("pixel442" AS DOUBLE) AS "pixel442", CAST("pixel443" AS DOUBLE) AS "pixel443", CAST("pixel444" AS DOUBLE) AS "pixel444", CAST("pixel445" AS DOUBLE) AS "pixel445", CAST("pixel446" AS DOUBLE) AS "pixel446", CAST("pixel447" AS DOUBLE) AS "pixel447", CAST("pixel448" AS DOUBLE) AS "pixel448", CAST("pixel449" AS DOUBLE) AS "pixel449", CAST("pixel450" AS DOUBLE) AS "pixel450", CAST("pixel451" AS DOUBLE) AS "pixel451", CAST("pixel452" AS DOUBLE) AS "pixel452", CAST("pixel453" AS DOUBLE) AS "pixel453", CAST("pixel454" AS DOUBLE) AS "pixel454", CAST("pixel455" AS DOUBLE) AS "pixel455", CAST("pixel456" AS DOUBLE) AS "pixel456", CAST("pixel457" AS DOUBLE) AS "pixel457", CAST("pixel458" AS DOUBLE) AS "pixel458", CAST("pixel459" AS DOUBLE) AS "pixel459", CAST("pixel460" AS DOUBLE) AS "pixel460", CAST("pixel461" AS DOUBLE) AS "pixel461", CAST("pixel462" AS DOUBLE) AS "pixel462", CAST("pixel463" AS DOUBLE) AS "pixel463", CAST("pixel464" AS DOUBLE) AS "pixel464", CAST("pixel465" AS DOUBLE) AS "pixel465", CAST("pixel466" AS DOUBLE) AS "pixel466", CAST("pixel467" AS DOUBLE) AS "pixel467", CAST("pixel468" AS DOUBLE) AS "pixel468", CAST("pixel469" AS DOUBLE) AS "pixel469", CAST("pixel470" AS DOUBLE) AS "pixel470", CAST("pixel471" AS DOUBLE) AS "pixel471", CAST("pixel472" AS DOUBLE) AS "pixel472", CAST("pixel473" AS DOUBLE) AS "pixel473", CAST("pixel474" AS DOUBLE) AS "pixel474", CAST("pixel475" AS DOUBLE) AS "pixel475", CAST("pixel476" AS DOUBLE) AS "pixel476", CAST("pixel477" AS DOUBLE) AS "pixel477", CAST("pixel478" AS DOUBLE) AS "pixel478", CAST("pixel479" AS DOUBLE) AS "pixel479", CAST("pixel480" AS DOUBLE) AS "pixel480", CAST("pixel481" AS DOUBLE) AS "pixel481", CAST("pixel482" AS DOUBLE) AS "pixel482", CAST("pixel483" AS DOUBLE) AS "pixel483", CAST("pixel484" AS DOUBLE) AS "pixel484", CAST("pixel485" AS DOUBLE) AS "pixel485", CAST("pixel486" AS DOUBLE) AS "pixel486", CAST("pixel487" AS DOUBLE) AS "pixel487", CAST("pixel488" AS DOUBLE) AS "pixel488", CAST("pixel489" AS DOUBLE) AS "pixel489", CAST("pixel490" AS DOUBLE) AS "pixel490", CAST("pixel491" AS DOUBLE) AS "pixel491", CAST("pixel492" AS DOUBLE) AS "pixel492", CAST("pixel493" AS DOUBLE) AS "pixel493", CAST("pixel494" AS DOUBLE) AS "pixel494", CAST("pixel495" AS DOUBLE) AS "pixel495", CAST("pixel496" AS DOUBLE) AS "pixel496", CAST("pixel497" AS DOUBLE) AS "pixel497", CAST("pixel498" AS DOUBLE) AS "pixel498", CAST("pixel499" AS DOUBLE) AS "pixel499", CAST("pixel500" AS DOUBLE) AS "pixel500", CAST("pixel501" AS DOUBLE) AS "pixel501", CAST("pixel502" AS DOUBLE) AS "pixel502", CAST("pixel503" AS DOUBLE) AS "pixel503", CAST("pixel504" AS DOUBLE) AS "pixel504", CAST("pixel505" AS DOUBLE) AS "pixel505", CAST("pixel506" AS DOUBLE) AS "pixel506", CAST("pixel507" AS DOUBLE) AS "pixel507", CAST("pixel508" AS DOUBLE) AS "pixel508", CAST("pixel509" AS DOUBLE) AS "pixel509", CAST("pixel510" AS DOUBLE) AS "pixel510", CAST("pixel511" AS DOUBLE) AS "pixel511", CAST("pixel512" AS DOUBLE) AS "pixel512", CAST("pixel513" AS DOUBLE) AS "pixel513", CAST("pixel514" AS DOUBLE) AS "pixel514", CAST("pixel515" AS DOUBLE) AS "pixel515", CAST("pixel516" AS DOUBLE) AS "pixel516", CAST("pixel517" AS DOUBLE) AS "pixel517", CAST("pixel518" AS DOUBLE) AS "pixel518", CAST("pixel519" AS DOUBLE) AS "pixel519", CAST("pixel520" AS DOUBLE) AS "pixel520", CAST("pixel521" AS DOUBLE) AS "pixel521", CAST("pixel522" AS DOUBLE) AS "pixel522", CAST("pixel523" AS DOUBLE) AS "pixel523", CAST("pixel524" AS DOUBLE) AS "pixel524", CAST("pixel525" AS DOUBLE) AS "pixel525", CAST("pixel526" AS DOUBLE) AS "pixel526", CAST("pixel527" AS DOUBLE) AS "pixel527", CAST("pixel528" AS DOUBLE) AS "pixel528", CAST("pixel529" AS DOUBLE) AS "pixel529", CAST("pixel530" AS DOUBLE) AS "pixel530", CAST("pixel531" AS DOUBLE) AS "pixel531", CAST("pixel532" AS DOUBLE) AS "pixel532", CAST("pixel533" AS DOUBLE) AS "pixel533", CAST("pixel534" AS DOUBLE) AS "pixel534", CAST("pixel535" AS DOUBLE) AS "pixel535", CAST("pixel536" AS DOUBLE) AS "pixel536", CAST("pixel537" AS DOUBLE) AS "pixel537", CAST("pixel538" AS DOUBLE) AS "pixel538", CAST("pixel539" AS DOUBLE) AS "pixel539", CAST("pixel540" AS DOUBLE) AS "pixel540", CAST("pixel541" AS DOUBLE) AS "pixel541", CAST("pixel542" AS DOUBLE) AS "pixel542", CAST("pixel543" AS DOUBLE) AS "pixel543", CAST("pixel544" AS DOUBLE) AS "pixel544", CAST("pixel545" AS DOUBLE) AS "pixel545", CAST("pixel546" AS DOUBLE) AS "pixel546", CAST("pixel547" AS DOUBLE) AS "pixel547", CAST("pixel548" AS DOUBLE) AS "pixel548", CAST("pixel549" AS DOUBLE) AS "pixel549", CAST("pixel550" AS DOUBLE) AS "pixel550", CAST("pixel551" AS DOUBLE) AS "pixel551", CAST("pixel552" AS DOUBLE) AS "pixel552", CAST("pixel553" AS DOUBLE) AS "pixel553", CAST("pixel554" AS DOUBLE) AS "pixel554", CAST("pixel555" AS DOUBLE) AS "pixel555", CAST("pixel556" AS DOUBLE) AS "pixel556", CAST("pixel557" AS DOUBLE) AS "pixel557", CAST("pixel558" AS DOUBLE) AS "pixel558", CAST("pixel559" AS DOUBLE) AS "pixel559", CAST("pixel560" AS DOUBLE) AS "pixel560", CAST("pixel561" AS DOUBLE) AS "pixel561", CAST("pixel562" AS DOUBLE) AS "pixel562", CAST("pixel563" AS DOUBLE) AS "pixel563", CAST("pixel564" AS DOUBLE) AS "pixel564", CAST("pixel565" AS DOUBLE) AS "pixel565", CAST("pixel566" AS DOUBLE) AS "pixel566", CAST("pixel567" AS DOUBLE) AS "pixel567", CAST("pixel568" AS DOUBLE) AS "pixel568", CAST("pixel569" AS DOUBLE) AS "pixel569", CAST("pixel570" AS DOUBLE) AS "pixel570", CAST("pixel571" AS DOUBLE) AS "pixel571", CAST("pixel572" AS DOUBLE) AS "pixel572", CAST("pixel573" AS DOUBLE) AS "pixel573", CAST("pixel574" AS DOUBLE) AS "pixel574", CAST("pixel575" AS DOUBLE) AS "pixel575", CAST("pixel576" AS DOUBLE) AS "pixel576", CAST("pixel577" AS DOUBLE) AS "pixel577", CAST("pixel578" AS DOUBLE) AS "pixel578", CAST("pixel579" AS DOUBLE) AS "pixel579", CAST("pixel580" AS DOUBLE) AS "pixel580", CAST("pixel581" AS DOUBLE) AS "pixel581", CAST("pixel582" AS DOUBLE) AS "pixel582", CAST("pixel583" AS DOUBLE) AS "pixel583", CAST("pixel584" AS DOUBLE) AS "pixel584", CAST("pixel585" AS DOUBLE) AS "pixel585", CAST("pixel586" AS DOUBLE) AS "pixel586", CAST("pixel587" AS DOUBLE) AS "pixel587", CAST("pixel588" AS DOUBLE) AS "pixel588", CAST("pixel589" AS DOUBLE) AS "pixel589", CAST("pixel590" AS DOUBLE) AS "pixel590", CAST("pixel591" AS DOUBLE) AS "pixel591", CAST("pixel592" AS DOUBLE) AS "pixel592", CAST("pixel593" AS DOUBLE) AS "pixel593", CAST("pixel594" AS DOUBLE) AS "pixel594", CAST("pixel595" AS DOUBLE) AS "pixel595", CAST("pixel596" AS DOUBLE) AS "pixel596", CAST("pixel597" AS DOUBLE) AS "pixel597", CAST("pixel598" AS DOUBLE) AS "pixel598", CAST("pixel599" AS DOUBLE) AS "pixel599", CAST("pixel600" AS DOUBLE) AS "pixel600", CAST("pixel601" AS DOUBLE) AS "pixel601", CAST("pixel602" AS DOUBLE) AS "pixel602", CAST("pixel603" AS DOUBLE) AS "pixel603", CAST("pixel604" AS DOUBLE) AS "pixel604", CAST("pixel605" AS DOUBLE) AS "pixel605", CAST("pixel606" AS DOUBLE) AS "pixel606", CAST("pixel607" AS DOUBLE) AS "pixel607", CAST("pixel608" AS DOUBLE) AS "pixel608", CAST("pixel609" AS DOUBLE) AS "pixel609", CAST("pixel610" AS DOUBLE) AS "pixel610", CAST("pixel611" AS DOUBLE) AS "pixel611", CAST("pixel612" AS DOUBLE) AS "pixel612", CAST("pixel613" AS DOUBLE) AS "pixel613", CAST("pixel614" AS DOUBLE) AS "pixel614", CAST("pixel615" AS DOUBLE) AS "pixel615", CAST("pixel616" AS DOUBLE) AS "pixel616", CAST("pixel617" AS DOUBLE) AS "pixel617", CAST("pixel618" AS DOUBLE) AS "pixel618", CAST("pixel619" AS DOUBLE) AS "pixel619", CAST("pixel620" AS DOUBLE) AS "pixel620", CAST("pixel621" AS DOUBLE) AS "pixel621", CAST("pixel622" AS DOUBLE) AS "pixel622", CAST("pixel623" AS DOUBLE) AS "pixel623", CAST("pixel624" AS DOUBLE) AS "pixel624", CAST("pixel625" AS DOUBLE) AS "pixel625", CAST("pixel626" AS DOUBLE) AS "pixel626", CAST("pixel627" AS DOUBLE) AS "pixel627", CAST("pixel628" AS DOUBLE) AS "pixel628", CAST("pixel629" AS DOUBLE) AS "pixel629", CAST("pixel630" AS DOUBLE) AS "pixel630", CAST("pixel631" AS DOUBLE) AS "pixel631", CAST("pixel632" AS DOUBLE) AS "pixel632", CAST("pixel633" AS DOUBLE) AS "pixel633", CAST("pixel634" AS DOUBLE) AS "pixel634", CAST("pixel635" AS DOUBLE) AS "pixel635", CAST("pixel636" AS DOUBLE) AS "pixel636", CAST("pixel637" AS DOUBLE) AS "pixel637", CAST("pixel638" AS DOUBLE) AS "pixel638", CAST("pixel639" AS DOUBLE) AS "pixel639", CAST("pixel640" AS DOUBLE) AS "pixel640", CAST("pixel641" AS DOUBLE) AS "pixel641", CAST("pixel642" AS DOUBLE) AS "pixel642", CAST("pixel643" AS DOUBLE) AS "pixel643", CAST("pixel644" AS DOUBLE) AS "pixel644", CAST("pixel645" AS DOUBLE) AS "pixel645", CAST("pixel646" AS DOUBLE) AS "pixel646", CAST("pixel647" AS DOUBLE) AS "pixel647", CAST("pixel648" AS DOUBLE) AS "pixel648", CAST("pixel649" AS DOUBLE) AS "pixel649", CAST("pixel650" AS DOUBLE) AS "pixel650", CAST("pixel651" AS DOUBLE) AS "pixel651", CAST("pixel652" AS DOUBLE) AS "pixel652", CAST("pixel653" AS DOUBLE) AS "pixel653", CAST("pixel654" AS DOUBLE) AS "pixel654", CAST("pixel655" AS DOUBLE) AS "pixel655", CAST("pixel656" AS DOUBLE) AS "pixel656", CAST("pixel657" AS DOUBLE) AS "pixel657", CAST("pixel658" AS DOUBLE) AS "pixel658", CAST("pixel659" AS DOUBLE) AS "pixel659", CAST("pixel660" AS DOUBLE) AS "pixel660", CAST("pixel661" AS DOUBLE) AS "pixel661", CAST("pixel662" AS DOUBLE) AS "pixel662", CAST("pixel663" AS DOUBLE) AS "pixel663", CAST("pixel664" AS DOUBLE) AS "pixel664", CAST("pixel665" AS DOUBLE) AS "pixel665", CAST("pixel666" AS DOUBLE) AS "pixel666", CAST("pixel667" AS DOUBLE) AS "pixel667", CAST("pixel668" AS DOUBLE) AS "pixel668", CAST("pixel669" AS DOUBLE) AS "pixel669", CAST("pixel670" AS DOUBLE) AS "pixel670", CAST("pixel671" AS DOUBLE) AS "pixel671", CAST("pixel672" AS DOUBLE) AS "pixel672", CAST("pixel673" AS DOUBLE) AS "pixel673", CAST("pixel674" AS DOUBLE) AS "pixel674", CAST("pixel675" AS DOUBLE) AS "pixel675", CAST("pixel676" AS DOUBLE) AS "pixel676", CAST("pixel677" AS DOUBLE) AS "pixel677", CAST("pixel678" AS DOUBLE) AS "pixel678", CAST("pixel679" AS DOUBLE) AS "pixel679", CAST("pixel680" AS DOUBLE) AS "pixel680", CAST("pixel681" AS DOUBLE) AS "pixel681", CAST("pixel682" AS DOUBLE) AS "pixel682", CAST("pixel683" AS DOUBLE) AS "pixel683", CAST("pixel684" AS DOUBLE) AS "pixel684", CAST("pixel685" AS DOUBLE) AS "pixel685", CAST("pixel686" AS DOUBLE) AS "pixel686", CAST("pixel687" AS DOUBLE) AS "pixel687", CAST("pixel688" AS DOUBLE) AS "pixel688", CAST("pixel689" AS DOUBLE) AS "pixel689", CAST("pixel690" AS DOUBLE) AS "pixel690", CAST("pixel691" AS DOUBLE) AS "pixel691", CAST("pixel692" AS DOUBLE) AS "pixel692", CAST("pixel693" AS DOUBLE) AS "pixel693", CAST("pixel694" AS DOUBLE) AS "pixel694", CAST("pixel695" AS DOUBLE) AS "pixel695", CAST("pixel696" AS DOUBLE) AS "pixel696", CAST("pixel697" AS DOUBLE) AS "pixel697", CAST("pixel698" AS DOUBLE) AS "pixel698", CAST("pixel699" AS DOUBLE) AS "pixel699", CAST("pixel700" AS DOUBLE) AS "pixel700", CAST("pixel701" AS DOUBLE) AS "pixel701", CAST("pixel702" AS DOUBLE) AS "pixel702", CAST("pixel703" AS DOUBLE) AS "pixel703", CAST("pixel704" AS DOUBLE) AS "pixel704", CAST("pixel705" AS DOUBLE) AS "pixel705", CAST("pixel706" AS DOUBLE) AS "pixel706", CAST("pixel707" AS DOUBLE) AS "pixel707", CAST("pixel708" AS DOUBLE) AS "pixel708", CAST("pixel709" AS DOUBLE) AS "pixel709", CAST("pixel710" AS DOUBLE) AS "pixel710", CAST("pixel711" AS DOUBLE) AS "pixel711", CAST("pixel712" AS DOUBLE) AS "pixel712", CAST("pixel713" AS DOUBLE) AS "pixel713", CAST("pixel714" AS DOUBLE) AS "pixel714", CAST("pixel715" AS DOUBLE) AS "pixel715", CAST("pixel716" AS DOUBLE) AS "pixel716", CAST("pixel717" AS DOUBLE) AS "pixel717", CAST("pixel718" AS DOUBLE) AS "pixel718", CAST("pixel719" AS DOUBLE) AS "pixel719", CAST("pixel720" AS DOUBLE) AS "pixel720", CAST("pixel721" AS DOUBLE) AS "pixel721", CAST("pixel722" AS DOUBLE) AS "pixel722", CAST("pixel723" AS DOUBLE) AS "pixel723", CAST("pixel724" AS DOUBLE) AS "pixel724", CAST("pixel725" AS DOUBLE) AS "pixel725", CAST("pixel726" AS DOUBLE) AS "pixel726", CAST("pixel727" AS DOUBLE) AS "pixel727", CAST("pixel728" AS DOUBLE) AS "pixel728", CAST("pixel729" AS DOUBLE) AS "pixel729", CAST("pixel730" AS DOUBLE) AS "pixel730", CAST("pixel731" AS DOUBLE) AS "pixel731", CAST("pixel732" AS DOUBLE) AS "pixel732", CAST("pixel733" AS DOUBLE) AS "pixel733", CAST("pixel734" AS DOUBLE) AS "pixel734", CAST("pixel735" AS DOUBLE) AS "pixel735", CAST("pixel736" AS DOUBLE) AS "pixel736", CAST("pixel737" AS DOUBLE) AS "pixel737", CAST("pixel738" AS DOUBLE) AS "pixel738", CAST("pixel739" AS DOUBLE) AS "pixel739", CAST("pixel740" AS DOUBLE) AS "pixel740", CAST("pixel741" AS DOUBLE) AS "pixel741", CAST("pixel742" AS DOUBLE) AS "pixel742", CAST("pixel743" AS DOUBLE) AS "pixel743", CAST("pixel744" AS DOUBLE) AS "pixel744", CAST("pixel745" AS DOUBLE) AS "pixel745", CAST("pixel746" AS DOUBLE) AS "pixel746", CAST("pixel747" AS DOUBLE) AS "pixel747", CAST("pixel748" AS DOUBLE) AS "pixel748", CAST("pixel749" AS DOUBLE) AS "pixel749", CAST("pixel750" AS DOUBLE) AS "pixel750", CAST("pixel751" AS DOUBLE) AS "pixel751", CAST("pixel752" AS DOUBLE) AS "pixel752", CAST("pixel753" AS DOUBLE) AS "pixel753", CAST("pixel754" AS DOUBLE) AS "pixel754", CAST("pixel755" AS DOUBLE) AS "pixel755", CAST("pixel756" AS DOUBLE) AS "pixel756", CAST("pixel757" AS DOUBLE) AS "pixel757", CAST("pixel758" AS DOUBLE) AS "pixel758", CAST("pixel759" AS DOUBLE) AS "pixel759", CAST("pixel760" AS DOUBLE) AS "pixel760", CAST("pixel761" AS DOUBLE) AS "pixel761", CAST("pixel762" AS DOUBLE) AS "pixel762", CAST("pixel763" AS DOUBLE) AS "pixel763", CAST("pixel764" AS DOUBLE) AS "pixel764", CAST("pixel765" AS DOUBLE) AS "pixel765", CAST("pixel766" AS DOUBLE) AS "pixel766", CAST("pixel767" AS DOUBLE) AS "pixel767", CAST("pixel768" AS DOUBLE) AS "pixel768", CAST("pixel769" AS DOUBLE) AS "pixel769", CAST("pixel770" AS DOUBLE) AS "pixel770", CAST("pixel771" AS DOUBLE) AS "pixel771", CAST("pixel772" AS DOUBLE) AS "pixel772", CAST("pixel773" AS DOUBLE) AS "pixel773", CAST("pixel774" AS DOUBLE) AS "pixel774", CAST("pixel775" AS DOUBLE) AS "pixel775", CAST("pixel776" AS DOUBLE) AS "pixel776", CAST("pixel777" AS DOUBLE) AS "pixel777", CAST("pixel778" AS DOUBLE) AS "pixel778", CAST("pixel779" AS DOUBLE) AS "pixel779", CAST("pixel780" AS DOUBLE) AS "pixel780", CAST("pixel781" AS DOUBLE) AS "pixel781", CAST("pixel782" AS DOUBLE) AS "pixel782", CAST("pixel783" AS DOUBLE) AS "pixel783" FROM digits_train)
-  UNPIVOT INCLUDE NULLS (v FOR "column" IN ("label", "pixel0", "pixel1", "pixel2", "pixel3", "pixel4", "pixel5", "pixel6", "pixel7", "pixel8", "pixel9", "pixel10", "pixel11", "pixel12", "pixel13", "pixel14", "pixel15", "pixel16", "pixel17", "pixel18", "pixel19", "pixel20", "pixel21", "pixel22", "pixel23", "pixel24", "pixel25", "pixel26", "pixel27", "pixel28", "pixel29", "pixel30", "pixel31", "pixel32", "pixel33", "pixel34", "pixel35", "pixel36", "pixel37", "pixel38", "pixel39", "pixel40", "pixel41", "pixel42", "pixel43", "pixel44", "pixel45", "pixel46", "pixel47", "pixel48", "pixel49", "pixel50", "pixel51", "pixel52", "pixel53", "pixel54", "pixel55", "pixel56", "pixel57", "pixel58", "pixel59", "pixel60", "pixel61", "pixel62", "pixel63", "pixel64", "pixel65", "pixel66", "pixel67", "pixel68", "pixel69", "pixel70", "pixel71", "pixel72", "pixel73", "pixel74", "pixel75", "pixel76", "pixel77", "pixel78", "pixel79", "pixel80", "pixel81", "pixel82", "pixel83", "pixel84", "pixel85", "pixel86", "pixel87", "pixel88", "pixel89", "pixel90", "pixel91", "pixel92", "pixel93", "pixel94", "pixel95", "pixel96", "pixel97", "pixel98", "pixel99", "pixel100", "pixel101", "pixel102", "pixel103", "pixel104", "pixel105", "pixel106", "pixel107", "pixel108", "pixel109", "pixel110", "pixel111", "pixel112", "pixel113", "pixel114", "pixel115", "pixel116", "pixel117", "pixel118", "pixel119", "pixel120", "pixel121", "pixel122", "pixel123", "pixel124", "pixel125", "pixel126", "pixel127", "pixel128", "pixel129", "pixel130", "pixel131", "pixel132", "pixel133", "pixel134", "pixel135", "pixel136", "pixel137", "pixel138", "pixel139", "pixel140", "pixel141", "pixel142", "pixel143", "pixel144", "pixel145", "pixel146", "pixel147", "pixel148", "pixel149", "pixel150", "pixel151", "pixel152", "pixel153", "pixel154", "pixel155", "pixel156", "pixel157", "pixel158", "pixel159", "pixel160", "pixel161", "pixel162", "pixel163", "pixel164", "pixel165", "pixel166", "pixel167", "pixel168", "pixel169", "pixel170", "pixel171", "pixel172", "pixel173", "pixel174", "pixel175", "pixel176", "pixel177", "pixel178", "pixel179", "pixel180", "pixel181", "pixel182", "pixel183", "pixel184", "pixel185", "pixel186", "pixel187", "pixel188", "pixel189", "pixel190", "pixel191", "pixel192", "pixel193", "pixel194", "pixel195", "pixel196", "pixel197", "pixel198", "pixel199", "pixel200", "pixel201", "pixel202", "pixel203", "pixel204", "pixel205", "pixel206", "pixel207", "pixel208", "pixel209", "pixel210", "pixel211", "pixel212", "pixel213", "pixel214", "pixel215", "pixel216", "pixel217", "pixel218", "pixel219", "pixel220", "pixel221", "pixel222", "pixel223", "pixel224", "pixel225", "pixel226", "pixel227", "pixel228", "pixel229", "pixel230", "pixel231", "pixel232", "pixel233", "pixel234", "pixel235", "pixel236", "pixel237", "pixel238", "pixel239", "pixel240", "pixel241", "pixel242", "pixel243", "pixel244", "pixel245", "pixel246", "pixel247", "pixel248", "pixel249", "pixel250", "pixel251", "pixel252", "pixel253", "pixel254", "pixel255", "pixel256", "pixel257", "pixel258", "pixel259", "pixel260", "pixel261", "pixel262", "pixel263", "pixel264", "pixel265", "pixel266", "pixel267", "pixel268", "pixel269", "pixel270", "pixel271", "pixel272", "pixel273", "pixel274", "pixel275", "pixel276", "pixel277", "pixel278", "pixel279", "pixel280", "pixel281", "pixel282", "pixel283", "pixel284", "pixel285", "pixel286", "pixel287", "pixel288", "pixel289", "pixel290", "pixel291", "pixel292", "pixel293", "pixel294", "pixel295", "pixel296", "pixel297", "pixel298", "pixel299", "pixel300", "pixel301", "pixel302", "pixel303", "pixel304", "pixel305", "pixel306", "pixel307", "pixel308", "pixel309", "pixel310", "pixel311", "pixel312", "pixel313", "pixel314", "pixel315", "pixel316", "pixel317", "pixel318", "pixel319", "pixel320", "pixel321", "pixel322", "pixel323", "pixel324", "pixel325", "pixel326", "pixel327", "pixel328", "pixel329", "pixel330", "pixel331", "pixel332", "pixel333", "pixel334", "pixel335", "pixel336", "pixel337", "pixel338", "pixel339", "pixel340", "pixel341", "pixel342", "pixel343", "pixel344", "pixel345", "pixel346", "pixel347", "pixel348", "pixel349", "pixel350", "pixel351", "pixel352", "pixel353", "pixel354", "pixel355", "pixel356", "pixel357", "pixel358", "pixel359", "pixel360", "pixel361", "pixel362", "pixel363", "pixel364", "pixel365", "pixel366", "pixel367", "pixel368", "pixel369", "pixel370", "pixel371", "pixel372", "pixel373", "pixel374", "pixel375", "pixel376", "pixel377", "pixel378", "pixel379", "pixel380", "pixel381", "pixel382", "pixel383", "pixel384", "pixel385", "pixel386", "pixel387", "pixel388", "pixel389", "pixel390", "pixel391", "pixel392", "pixel393", "pixel394", "pixel395", "pixel396", "pixel397", "pixel398", "pixel399", "pixel400", "pixel401", "pixel402", "pixel403", "pixel404", "pixel405", "pixel406", "pixel407", "pixel408", "pixel409", "pixel410", "pixel411", "pixel412", "pixel413", "pixel414", "pixel415", "pixel416", "pixel417", "pixel418", "pixel419", "pixel420", "pixel421", "pixel422", "pixel423", "pixel424", "pixel425", "pixel426", "pixel427", "pixel428", "pixel429", "pixel430", "pixel431", "pixel432", "pixel433", "pixel434", "pixel435", "pixel436", "pixel437", "pixel438", "pixel439", "pixel440", "pixel441", "pixel442", "pixel443", "pixel444", "pixel445", "pixel446", "pixel447", "pixel448", "pixel449", "pixel450", "pixel451", "pixel452", "pixel453", "pixel454", "pixel455", "pixel456", "pixel457", "pixel458", "pixel459", "pixel460", "pixel461", "pixel462", "pixel463", "pixel464", "pixel465", "pixel466", "pixel467", "pixel468", "pixel469", "pixel470", "pixel471", "pixel472", "pixel473", "pixel474", "pixel475", "pixel476", "pixel477", "pixel478", "pixel479", "pixel480", "pixel481", "pixel482", "pixel483", "pixel484", "pixel485", "pixel486", "pixel487", "pixel488", "pixel489", "pixel490", "pixel491", "pixel492", "pixel493", "pixel494", "pixel495", "pixel496", "pixel497", "pixel498", "pixel499", "pixel500", "pixel501", "pixel502", "pixel503", "pixel504", "pixel505", "pixel506", "pixel507", "pixel508", "pixel509", "pixel510", "pixel511", "pixel512", "pixel513", "pixel514", "pixel515", "pixel516", "pixel517", "pixel518", "pixel519", "pixel520", "pixel521", "pixel522", "pixel523", "pixel524", "pixel525", "pixel526", "pixel527", "pixel528", "pixel529", "pixel530", "pixel531", "pixel532", "pixel533", "pixel534", "pixel535", "pixel536", "pixel537", "pixel538", "pixel539", "pixel540", "pixel541", "pixel542", "pixel543", "pixel544", "pixel545", "pixel546", "pixel547", "pixel548", "pixel549", "pixel550", "pixel551", "pixel552", "pixel553", "pixel554", "pixel555", "pixel556", "pixel557", "pixel558", "pixel559", "pixel560", "pixel561", "pixel562", "pixel563", "pixel564", "pixel565", "pixel566", "pixel567", "pixel568", "pixel569", "pixel570", "pixel571", "pixel572", "pixel573", "pixel574", "pixel575", "pixel576", "pixel577", "pixel578", "pixel579", "pixel580", "pixel581", "pixel582", "pixel583", "pixel584", "pixel585", "pixel586", "pixel587", "pixel588", "pixel589", "pixel590", "pixel591", "pixel592", "pixel593", "pixel594", "pixel595", "pixel596", "pixel597", "pixel598", "pixel599", "pixel600", "pixel601", "pixel602", "pixel603", "pixel604", "pixel605", "pixel606", "pixel607", "pixel608", "pixel609", "pixel610", "pixel611", "pixel612", "pixel613", "pixel614", "pixel615", "pixel616", "pixel617", "pixel618", "pixel619", "pixel620", "pixel621", "pixel622", "pixel623", "pixel624", "pixel625", "pixel626", "pixel627", "pixel628", "pixel629", "pixel630", "pixel631", "pixel632", "pixel633", "pixel634", "pixel635", "pixel636", "pixel637", "pixel638", "pixel639", "pixel640", "pixel641", "pixel642", "pixel643", "pixel644", "pixel645", "pixel646", "pixel647", "pixel648", "pixel649", "pixel650", "pixel651", "pixel652", "pixel653", "pixel654", "pixel655", "pixel656", "pixel657", "pixel658", "pixel659", "pixel660", "pixel661", "pixel662", "pixel663", "pixel664", "pixel665", "pixel666", "pixel667", "pixel668", "pixel669", "pixel670", "pixel671", "pixel672", "pixel673", "pixel674", "pixel675", "pixel676", "pixel677", "pixel678", "pixel679", "pixel680", "pixel681", "pixel682", "pixel683", "pixel684", "pixel685", "pixel686", "pixel687", "pixel688", "pixel689", "pixel690", "pixel691", "pixel692", "pixel693", "pixel694", "pixel695", "pixel696", "pixel697", "pixel698", "pixel699", "pixel700", "pixel701", "pixel702", "pixel703", "pixel704", "pixel705", "pixel706", "pixel707", "pixel708", "pixel709", "pixel710", "pixel711", "pixel712", "pixel713", "pixel714", "pixel715", "pixel716", "pixel717", "pixel718", "pixel719", "pixel720", "pixel721", "pixel722", "pixel723", "pixel724", "pixel725", "pixel726", "pixel727", "pixel728", "pixel729", "pixel730", "pixel731", "pixel732", "pixel733", "pixel734", "pixel735", "pixel736", "pixel737", "pixel738", "pixel739", "pixel740", "pixel741", "pixel742", "pixel743", "pixel744", "pixel745", "pixel746", "pixel747", "pixel748", "pixel749", "pixel750", "pixel751", "pixel752", "pixel753", "pixel754", "pixel755", "pixel756", "pixel757", "pixel758", "pixel759", "pixel760", "pixel761", "pixel762", "pixel763", "pixel764", "pixel765", "pixel766", "pixel767", "pixel768", "pixel769", "pixel770", "pixel771", "pixel772", "pixel773", "pixel774", "pixel775", "pixel776", "pixel777", "pixel778", "pixel779", "pixel780", "pixel781", "pixel782", "pixel783"))
-  GROUP BY "column"
-)
-SELECT m."column", m.position, m.data_type, CAST(coalesce(n.non_null, 0) AS BIGINT) AS non_null,
-       n.mean, n.stddev, n.min_value, n.max_value
-FROM meta m
-LEFT JOIN num n ON n."column" = m."column"
+SELECT "column",
+       CASE "column" WHEN 'label' THEN 1 ELSE CAST(substr("column", 6) AS INTEGER) + 2 END AS position,
+       'int' AS data_type,
+       count(v) AS non_null,
+       avg(v) AS mean,
+       stddev_samp(v) AS stddev,
+       CAST(min(v) AS DOUBLE) AS min_value,
+       CAST(max(v) AS DOUBLE) AS max_value
+FROM (UNPIVOT digits_train ON COLUMNS(*) INTO NAME "column" VALUE v)
+GROUP BY "column"

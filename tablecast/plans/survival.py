@@ -13,7 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,6 +139,20 @@ def survival_holdout_accuracy(spark: SparkSession, base: str) -> DataFrame:
     return holdout_accuracy(model, split)
 
 
+def fit_all_classifiers(assembled: DataFrame) -> list[Model]:
+    """Every kind of classifier fitted on the same rows, side by side.
+
+    Each writes to columns of its own, ``pred_<kind>`` and so on, so that all can score one table.
+    """
+
+    def fit(kind: str) -> Model:
+        model = classifier(kind, LABEL).fit(assembled)
+        return model.setPredictionCol(f"pred_{kind}").setRawPredictionCol(f"raw_{kind}").setProbabilityCol(f"prob_{kind}")
+
+    with ThreadPoolExecutor(len(CLASSIFIER_KINDS)) as pool:
+        return list(pool.map(fit, CLASSIFIER_KINDS))
+
+
 def survival_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     """The four classifiers on one split and one feature set, by both accuracies.
 
@@ -150,13 +164,8 @@ def survival_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     assembled = feature_assembler(PASSENGER_FEATURES).transform(derive_passenger_features(split))
     assembled = assembled.select(KEY, LABEL, PART, "features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        fit_on = assembled.where(F.col(PART))
         scored = assembled
-        for kind in CLASSIFIER_KINDS:
-            model = classifier(kind, LABEL).fit(fit_on)
-            model.setPredictionCol(f"pred_{kind}").setRawPredictionCol(f"raw_{kind}")
-            if hasattr(model, "setProbabilityCol"):
-                model.setProbabilityCol(f"prob_{kind}")
+        for model in fit_all_classifiers(assembled.where(F.col(PART))):
             scored = model.transform(scored)
         label = F.col(LABEL).cast("double")
         train, test = F.col(PART), ~F.col(PART)
@@ -201,13 +210,11 @@ def survival_job_predictions_by_model(spark: SparkSession, base: str) -> DataFra
     assembled = assembler.transform(derive_passenger_features(train)).select(LABEL, "features")
     assembled = assembled.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        with ThreadPoolExecutor(len(CLASSIFIER_KINDS)) as pool:
-            models = list(pool.map(lambda kind: classifier(kind, LABEL).fit(assembled), CLASSIFIER_KINDS))
+        models = fit_all_classifiers(assembled)
     finally:
         assembled.unpersist()
     scored = assembler.transform(derive_passenger_features(read_table(spark, base, SCORE))).select(KEY, "features")
     for kind, model in zip(CLASSIFIER_KINDS, models):
-        model.setPredictionCol(f"pred_{kind}").setRawPredictionCol(f"raw_{kind}").setProbabilityCol(f"prob_{kind}")
         scored = model.transform(scored).withColumn(kind, binarize_prediction(f"pred_{kind}"))
     agree = F.least(*CLASSIFIER_KINDS) == F.greatest(*CLASSIFIER_KINDS)
     return scored.select(KEY, "lr", "dt", "rf", "nb", agree.alias("agree"))
