@@ -47,13 +47,12 @@ def strict_int_or_null(c: Column | str, data_type: DataType | None = None) -> Co
     """Strict 32-bit integer parse of a value's decimal text, NULL when it fails.
 
     Integer-typed input passes through (longs only within the 32-bit range) and
-    fractional types are truncated toward zero; anything else is read as text: an
+    fractional types are truncated toward zero and clamped to it; anything else is read as text: an
     optional sign and ASCII digits only, so the text '65.0' fails.
     """
     x = _col(c)
     if isinstance(data_type, FractionalType):
-        whole = x.cast("double")
-        return F.when(whole.between(INT_MIN, INT_MAX), whole.cast("int"))
+        return F.when(x.isNotNull() & ~F.isnan(x.cast("double")), truncate_or_zero(x))
     if isinstance(data_type, (IntegerType, ShortType, ByteType)):
         return x.cast("int")
     if isinstance(data_type, LongType):

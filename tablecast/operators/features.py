@@ -9,10 +9,10 @@ and applies unchanged to a streaming DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -207,26 +207,41 @@ def one_hot_stages(
     drop_last: bool,
     handle_invalid: str = "keep",
     suffix: str = "_OHE",
+    vocabulary: Mapping[str, Sequence[str]] | None = None,
 ) -> list:
     """StringIndexer plus OneHotEncoder over several columns at once.
 
-    Levels are indexed most frequent first, ties by text. With ``keep`` NULLs and
+    ``vocabulary`` gives the levels of each column in order; without it they are learned.
+    Learned levels are indexed most frequent first, ties by text. With ``keep`` NULLs and
     unseen levels share an extra last index, which ``drop_last`` removes, so
     every known level keeps a slot and unknown values encode as all zeros.
     """
     idx = [f"{c}_IDX" for c in columns]
-    indexer = StringIndexer(
-        inputCols=list(columns),
-        outputCols=idx,
-        handleInvalid=handle_invalid,
-        stringOrderType="frequencyDesc",
-    )
+    if vocabulary is None:
+        indexer = StringIndexer(
+            inputCols=list(columns),
+            outputCols=idx,
+            handleInvalid=handle_invalid,
+            stringOrderType="frequencyDesc",
+        )
+    else:
+        levels = [list(vocabulary[c]) for c in columns]
+        indexer = StringIndexerModel.from_arrays_of_labels(levels, list(columns), idx, handle_invalid)
     encoder = OneHotEncoder(
         inputCols=idx, outputCols=[f"{c}{suffix}" for c in columns], dropLast=drop_last
     )
     return [indexer, encoder]
 
 
+def dictionary_codes(codes: DataFrame, field: str) -> list[str]:
+    """The codes that a code dictionary (field, code, position) lists for ``field``, in its order.
+
+    A dictionary is a fixed lookup table, so its codes fit on the driver.
+    """
+    listed = codes.where(F.col("field") == field).orderBy("position", "code").select("code")
+    return [r[0] for r in listed.collect()]
+
+
 def codebook_one_hot(value: Column, codes: Sequence[str]) -> tuple[Column, Column]:
     """Index and one-hot array against a fixed, ordered list of codes.
 

@@ -132,17 +132,20 @@ def binned_rate(
     target: str,
     max_bins: int = 10,
 ) -> DataFrame:
-    """Bin per-value target rates and average them per bin.
-
-    First the rows are grouped by the integer ``value`` (rows and rate each);
-    then values fall into bins of a round step and each bin reports the number
-    of distinct values, its rows, the plain mean of the per-value rates
-    (each value counted once) and the row-weighted rate.
-    """
+    """Rates of a 0/1 ``target`` per integer ``value``, averaged per bin by :func:`bin_rates`."""
     per_value = df.groupBy(value.alias("v")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.col(target).cast("long")).alias("hits"),
     )
+    return bin_rates(per_value, max_bins)
+
+
+def bin_rates(per_value: DataFrame, max_bins: int = 10) -> DataFrame:
+    """Average the target rates of single values (v, rows, hits) per bin of a round step.
+
+    Each bin reports the number of distinct values, its rows, the plain mean of
+    the per-value rates (each value counted once) and the row-weighted rate.
+    """
     return (
         _bins(per_value, max_bins)
         .groupBy("bin_start", "bin_end")
@@ -164,6 +167,11 @@ def histogram(
 ) -> DataFrame:
     """Rows per (round-step bin of the integer ``value``, label) pair that has rows."""
     per_value = df.groupBy(value.alias("v"), F.col(label)).agg(F.count(F.lit(1)).alias("cnt"))
+    return bin_counts(per_value, label, max_bins)
+
+
+def bin_counts(per_value: DataFrame, label: str, max_bins: int = 50) -> DataFrame:
+    """Add up the counts of single values (v, ``label``, cnt) per bin of a round step."""
     counts = _bins(per_value, max_bins).groupBy("bin_start", "bin_end", label).agg(F.sum("cnt").alias("cnt"))
     return counts.select("bin_start", "bin_end", label, "cnt")
 

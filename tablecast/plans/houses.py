@@ -7,8 +7,6 @@ The house tables hold one row per sale with an ``Id``, a ``SalePrice`` label
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +24,7 @@ from tablecast.operators.features import (
     category_vocabulary,
     codebook_one_hot,
     coerce_int_columns,
+    dictionary_codes,
     feature_assembler,
     house_numeric_features,
     keep_real_rows,
@@ -38,8 +37,6 @@ from tablecast.sources.csv_io import read_csv, write_csv
 from tablecast.sources.tables import read_table
 from tablecast.streaming.schemas import HOUSES_SCORE
 
-log = logging.getLogger(__name__)
-
 TRAIN = "houses_train"
 SCORE = "houses_score"
 CODES = "house_codes"
@@ -138,12 +135,7 @@ def house_undocumented_levels(spark: SparkSession, base: str) -> DataFrame:
 
 def house_codebook_encoding(spark: SparkSession, base: str) -> DataFrame:
     """Dwelling subclass of real scoring rows encoded against the dictionary's codes."""
-    codes = read_table(spark, base, CODES)
-    # One field of a fixed lookup dictionary: a bounded list of codes.
-    ordered = [
-        r[0]
-        for r in codes.where(F.col("field") == HOUSE_SUBCLASS).orderBy("position", "code").select("code").collect()
-    ]
+    ordered = dictionary_codes(read_table(spark, base, CODES), HOUSE_SUBCLASS)
     score = keep_real_rows(_score(spark, base))
     index, one_hot = codebook_one_hot(F.col(HOUSE_SUBCLASS), ordered)
     return score.select(KEY, HOUSE_SUBCLASS, index.alias("code_index"), one_hot.alias("one_hot"))
@@ -168,16 +160,16 @@ def house_schema_drift(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def house_profile(spark: SparkSession, base: str) -> DataFrame:
+def house_profile(spark: SparkSession, base: str, show: bool = True) -> DataFrame:
     """One typed summary row per column of the training houses.
 
-    The schema and the ten rows with the smallest ``Id`` go to the log first,
-    as the job's look at its input.
+    With ``show``, the schema and the ten rows with the smallest ``Id`` are printed
+    first, as the job's look at its input.
     """
     df = _train(spark, base)
-    log.info("house schema:\n%s", df.schema.treeString())
-    for row in profile.preview(df, KEY, 10).collect():
-        log.info("house preview: %s", row.asDict())
+    if show:
+        df.printSchema()
+        profile.preview(df, KEY, 10).show(vertical=True)
     return profile.summarize(df)
 
 

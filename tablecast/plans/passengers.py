@@ -7,6 +7,7 @@ The passenger tables carry one row per record with a 0/1 ``Survived`` label
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +21,12 @@ from tablecast.operators.features import (
     PASSENGER_FEATURES,
     PORT_CODES,
     PORT_DEFAULT,
+    coerce_int_columns,
     derive_passenger_features,
     feature_assembler,
 )
 from tablecast.operators.rows import split_flag
-from tablecast.runtime import fresh_dir
+from tablecast.runtime import ensure_checkpoint_dir, fresh_dir
 from tablecast.sources.csv_io import export_run, read_csv, write_csv
 from tablecast.sources.tables import read_table
 
@@ -106,52 +108,132 @@ def passenger_preview(spark: SparkSession, base: str) -> DataFrame:
     return profile.preview(_train(spark, base), KEY, 10)
 
 
-def passenger_profile(spark: SparkSession, base: str) -> DataFrame:
-    """The profile of the labelled passengers as one long table of chart series.
+def grouped_series(df: DataFrame) -> DataFrame:
+    """Rows per outcome and value of everything the profile groups by: (section, key, Survived, cnt).
 
-    The schema and a preview go to the log; every grouped series becomes rows
-    of (section, key, rows, value): survival rates by class, port, sex, family,
-    whole fare and title, binned fare rates (unweighted), the age histogram by
-    outcome, port counts, title counts, and each column's non-NULL count and mean.
+    Every row is unfolded into one cell per section, so one pass serves all of them.
     """
-    df = _train(spark, base)
-    log.info("passenger schema: %s", df.schema.simpleString())
-    for row in profile.preview(df, KEY, 10).collect():
-        log.info("passenger preview: %s", row.asDict())
+    keys = {
+        "class": F.col("Pclass"),
+        "port": F.col("Embarked"),
+        "sex": F.col("Sex"),
+        "family": F.col("SibSp") + F.col("Parch") > 0,
+        "fare": truncate_or_zero("Fare"),
+        "title": extract_title("Name"),
+        "age": truncate_or_zero("Age"),
+    }
+    cells = [F.struct(F.lit(name).alias("section"), key.cast("string").alias("key")) for name, key in keys.items()]
+    unfolded = df.select(F.inline(F.array(*cells)), F.col(LABEL))
+    return unfolded.groupBy("section", "key", LABEL).agg(F.count("*").alias("cnt"))
+
+
+def profile_passengers(df: DataFrame) -> DataFrame:
+    """The profile of labelled passengers as one long table (section, key, rows, value, detail).
+
+    - ``preview``: the ten rows with the smallest id, each as JSON in ``detail``;
+    - ``summary``: each column's non-NULL count and mean, all its statistics as JSON;
+    - ``rate_by_*``: rows and survival rate by class, port, sex, family, whole fare and title;
+    - ``binned_fare_rate``: the fares' rates averaged per fare band;
+    - ``age_histogram``: rows per age band and outcome (key ``band:outcome``);
+    - ``port_counts``, ``title_counts``: rows per port and title.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    series = grouped_series(df).checkpoint()  # a few rows per distinct value, read by all sections below
+    hits = F.sum(F.col(LABEL) * F.col("cnt"))
+    totals = series.groupBy("section", "key").agg(F.sum("cnt").alias("rows"), hits.alias("hits"))
 
-    def series(section: str, frame: DataFrame, key: str, rows: str | None, value: str | None) -> DataFrame:
+    def part(frame: DataFrame, section, key, rows, value=None, detail=None) -> DataFrame:
         return frame.select(
-            F.lit(section).alias("section"),
+            (F.lit(section) if isinstance(section, str) else section).alias("section"),
             F.col(key).cast("string").alias("key"),
-            (F.col(rows).cast("long") if rows else F.lit(None).cast("long")).alias("rows"),
-            (F.col(value).cast("double") if value else F.lit(None).cast("double")).alias("value"),
+            (F.lit(None) if rows is None else F.col(rows)).cast("long").alias("rows"),
+            (F.lit(None) if value is None else value).cast("double").alias("value"),
+            (F.lit(None) if detail is None else detail).cast("string").alias("detail"),
         )
 
-    def rates(section: str, key, name: str) -> DataFrame:
-        return series(section, profile.rate_by(df, key, LABEL, with_rows="rows"), name, "rows", "SurvivedRate")
+    def values(frame: DataFrame, section: str) -> DataFrame:
+        return frame.where(F.col("section") == section).withColumn("v", F.col("key").cast("int"))
 
-    title = extract_title("Name").alias("title")
-    fare = truncate_or_zero("Fare")
-    histogram = profile.histogram(df, truncate_or_zero("Age"), LABEL, 50).withColumn(
-        "k", F.concat_ws(":", F.col("bin_start").cast("string"), F.col(LABEL).cast("string"))
-    )
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    ages = profile.bin_counts(values(series, "age"), LABEL, 50)
     parts = [
-        series("summary", profile.summarize(df), "column", "non_null", "mean"),
-        rates("rate_by_class", F.col("Pclass"), "Pclass"),
-        rates("rate_by_port", F.col("Embarked"), "Embarked"),
-        rates("rate_by_sex", F.col("Sex"), "Sex"),
-        rates("rate_by_family", (F.col("SibSp") + F.col("Parch") > 0).alias("hasFamily"), "hasFamily"),
-        rates("rate_by_fare", fare.alias("Fare_INT"), "Fare_INT"),
-        series("binned_fare_rate", profile.binned_rate(df, fare, LABEL, 10), "bin_start", "rows", "rate_unweighted"),
-        series("age_histogram", histogram, "k", "cnt", None),
-        series("port_counts", profile.count_by(df, "Embarked", "CNT"), "Embarked", "CNT", None),
-        series("title_counts", profile.count_by(df, title, "cnt"), "title", "cnt", None),
-        rates("rate_by_title", title, "title"),
+        part(profile.preview(df, KEY, 10), "preview", KEY, None, detail=as_json),
+        part(profile.summarize(df), "summary", "column", "non_null", F.col("mean"), as_json),
+        part(totals.where(F.col("section") != "age"), F.concat(F.lit("rate_by_"), "section"), "key", "rows",
+             F.col("hits") / F.col("rows")),
+        part(totals.where(F.col("section").isin("port", "title")), F.concat("section", F.lit("_counts")), "key", "rows"),
+        part(profile.bin_rates(values(totals, "fare"), 10), "binned_fare_rate", "bin_start", "rows",
+             F.col("rate_unweighted")),
+        part(ages.withColumn("key", F.concat_ws(":", "bin_start", LABEL)), "age_histogram", "key", "cnt"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
+
+
+def passenger_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Preview, column statistics, rates, histogram and counts of the labelled passengers."""
+    return profile_passengers(_train(spark, base))
+
+
+# ------------------------------------------------------- cleaning and lookups
+
+
+def fill_ages(df: DataFrame, known_from: DataFrame) -> DataFrame:
+    """``df`` with missing ages (NULL, NaN) filled in, and ``imputed`` telling which.
+
+    A missing age becomes the median of the known ages of ``known_from`` with the
+    same title, or of all of them if the title is NULL or has none.
+    """
+    age = F.nanvl(F.col("Age").cast("double"), F.lit(None).cast("double"))
+    title = extract_title("Name")
+    known = known_from.select(title.alias("title"), age.alias("age")).where(F.col("age").isNotNull())
+    by_title = known.where(F.col("title").isNotNull()).groupBy("title").agg(F.median("age").alias("title_age"))
+    overall = known.agg(F.median("age").alias("any_age"))  # one row
+    found = df.withColumn("title", title).join(by_title, "title", "left").crossJoin(F.broadcast(overall))
+    return found.select(
+        *[F.coalesce(age, "title_age", "any_age").alias(c) if c == "Age" else F.col(c) for c in df.columns],
+        age.isNull().alias("imputed"),
+    )
+
+
+def passenger_age_imputation(spark: SparkSession, base: str) -> DataFrame:
+    """The age of every passenger of both tables, missing ones filled in by title."""
+    tables = [read_table(spark, base, t).select(F.lit(t).alias("table"), KEY, "Name", "Age") for t in (TRAIN, SCORE)]
+    filled = fill_ages(tables[0].unionByName(tables[1]), _train(spark, base))
+    return filled.select("table", KEY, "Age", "imputed")
+
+
+def ticket_companions(train: DataFrame, score: DataFrame) -> DataFrame:
+    """For each row of ``score``, the people on its ticket and the survivors among the labelled ones.
+
+    People count once per ticket, however many rows they have.
+    """
+    people = (
+        train.select("Ticket", KEY, F.lit(1).alias("labelled"), (F.col(LABEL) == 1).cast("int").alias("survived"))
+        .unionByName(score.select("Ticket", KEY, F.lit(0).alias("labelled"), F.lit(0).alias("survived")))
+        .groupBy("Ticket", KEY)
+        .agg(F.max("labelled").alias("labelled"), F.max("survived").alias("survived"))
+    )
+    parties = people.groupBy("Ticket").agg(
+        F.count("*").alias("party_size"), F.sum("labelled").alias("labelled"), F.sum("survived").alias("survived")
+    )
+    rate = F.col("survived") / F.nullif("labelled", F.lit(0))
+    return (
+        score.select(KEY, "Ticket")
+        .join(parties, "Ticket", "left")
+        .select(KEY, "Ticket", "party_size", "labelled", "survived", rate.alias("survival_rate"))
+    )
+
+
+def passenger_ticket_companions(spark: SparkSession, base: str) -> DataFrame:
+    """Party size and labelled survivors on the ticket of every scoring passenger."""
+    return ticket_companions(_train(spark, base), read_table(spark, base, SCORE))
+
+
+def passenger_number_coercion(spark: SparkSession, base: str) -> DataFrame:
+    """Age, fare and ticket of the scoring passengers as whole numbers, -1 where there is none."""
+    score = read_table(spark, base, SCORE)
+    numbers = coerce_int_columns(score.schema, ["Age", "Fare", "Ticket"], default=-1)
+    return score.select(KEY, *[number.alias(name) for name, number in numbers.items()])
 
 
 # ------------------------------------------------------------------ features
