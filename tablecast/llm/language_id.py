@@ -140,6 +140,11 @@ def fit_languages(
     return LanguageModel(table[order], sample["lang"].to_numpy()[order])
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; NULL for NULL."""
+    return text.rlike(r"\p{L}")
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``docs`` as column document, with lang_pred and score, from the text alone.
 
@@ -147,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     where there was nothing to learn from.
     """
     rows = docs.select(
-        F.struct("*").alias("document"), F.col("text"), F.col("text").rlike(r"\p{L}").alias("has_letter")
+        F.struct("*").alias("document"), F.col("text"), has_letter(F.col("text")).alias("has_letter")
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,12 @@ def test_only_texts_without_letters_leave_at_the_first_stage(tables):
     assert sorted((r.text or "") for r in gone) == ["", "", "12 34 --"] and UNKNOWN == "und"
 
 
+def test_texts_without_any_label_stay(spark):
+    rows = [(i, t, None) for i, t in enumerate(["a clean text", "noch ein Text", None, "", "12 34 --"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.language_id(spark, docs, "").collect()) == [0, 1]
+
+
 def test_one_of_each_group_of_copies_stays(tables):
     before, after = tables["SimHash near-dedup"]
     texts = [r.text for r in after.collect()]
