@@ -11,14 +11,15 @@ over all texts and reads nothing but the text.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
-from tablecast.llm.common import map_texts, slices, texts
+from tablecast.llm.common import map_texts, saved, slices, texts
 from tablecast.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -115,24 +116,34 @@ class LanguageModel:
 def fit_languages(
     labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, rows: int = SAMPLE_ROWS
 ) -> LanguageModel | None:
-    """Fit on a sample of ``labelled`` (text, lang): about ``per_language`` texts of each, ``rows`` at most.
+    """Fit on a sample of ``labelled`` (text, lang): at most ``per_language`` different texts of each language.
 
-    Texts are drawn by a hash of their content. The table of languages, at most ``rows`` long
-    as well, is broadcast. Returns None where no text has a label.
+    With many languages each gets an equal share of ``rows``, but at least one text. Texts are
+    drawn by a hash of their content. The table of languages is broadcast. Returns None where no
+    text has a label.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < per_language * 1_000_000
+    counts = saved(labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")))
+    share = max(1, min(per_language, rows // max(1, counts.count())))
+    # More are drawn than needed, so that chance leaves no language short.
+    wanted = share + 5 * math.isqrt(share) + 15
+    drawn = F.pmod("draw", F.lit(1_000_000_000)) * F.col("count") < wanted * 1_000_000_000
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             for start in range(0, part.num_rows, _ROWS):
                 piece = part.slice(start, _ROWS)
                 found = [row.tobytes() for row in features(texts(piece))]
-                yield pa.RecordBatch.from_arrays([piece.column("lang"), pa.array(found, pa.binary())], ["lang", "row"])
+                yield pa.RecordBatch.from_arrays(
+                    [piece.column("lang"), piece.column("draw"), pa.array(found, pa.binary())], ["lang", "draw", "row"]
+                )
 
-    drawn_texts = labelled.select("text", "lang").join(F.broadcast(counts), "lang").where(drawn).select("text", "lang")
-    sample = map_texts(drawn_texts, run, "lang string, row binary").limit(rows).toArrow()
+    hashed = labelled.select("text", "lang", F.xxhash64("text").alias("draw"))
+    drawn_texts = hashed.join(F.broadcast(counts), "lang").where(drawn).select("text", "lang", "draw")
+    found = map_texts(drawn_texts, run, "lang string, draw long, row binary").dropDuplicates(["lang", "draw"])
+    by_draw = Window.partitionBy("lang").orderBy(F.pmod("draw", F.lit(1_000_000_000)), "draw")
+    ranked = found.withColumn("rank", F.row_number().over(by_draw))
+    sample = ranked.where(F.col("rank") <= share).select("lang", "row").toArrow()
     if not sample.num_rows:
         return None
     table = np.frombuffer(b"".join(sample["row"].to_pylist()), np.float32).reshape(-1, _FEATURES)

@@ -190,6 +190,12 @@ def test_languages_on_held_out_texts(spark, data_root, docs, empty):
     assert fit_languages(empty) is None and {r.lang_pred for r in identify_languages(docs, None).collect()} == {"und"}
 
 
+def test_every_language_keeps_its_share_of_the_sample(spark):
+    texts = [(f"{letter * (2 + i % 5)} {letter}{i}", letter) for letter in "abcdef" for i in range(100)]
+    table = spark.createDataFrame([*texts, *[("gg g", "g")] * 500], "text string, lang string").coalesce(1)
+    assert fit_languages(table, per_language=50, rows=60).languages == list("abcdefg")
+
+
 def test_quality_verdict_does_not_depend_on_the_order(docs, rows, empty):
     found = [Counter(map(str, judge(docs, order).collect())) for order in (None, list(RULES), list(RULES)[::-1])]
     assert found[0] == found[1] == found[2] and sum(found[0].values()) == len(rows)
