@@ -11,9 +11,12 @@ enlarged to the vector's whole group: the vectors it can reach over links. All
 links of a vector lead into its group, and the group is compared in full, in
 blocks, which gives exact link counts without writing out pairs.
 
-Before that, the recall of the groups is audited: a sample of vectors is compared
-with all others, and the search goes on with new projections while links between
-different groups turn up.
+Before that, the recall of the groups is audited: random vectors are compared with
+all others until enough of them have links. Each vector counts once, however many
+links it has, and those with many links are judged apart from the rest. While
+either kind misses links, the search goes on with new projections. What the audit
+finds is kept, so a search that never gets there ends when every vector has been
+compared with all others, and is then exact.
 """
 
 from __future__ import annotations
@@ -29,7 +32,8 @@ from tablecast.sources.tables import read_table
 
 SIMILARITY = 0.9
 NEIGHBOURS = 8
-AUDIT_ROWS = 512
+AUDIT_ROWS = 4096
+AUDIT_LINKED = 200
 RECALL = 0.99
 MAX_ROUNDS = 8
 
@@ -119,28 +123,82 @@ def _nearest(graph: DataFrame, keep: int) -> DataFrame:
     return graph.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep).drop("rank")
 
 
-def _links_of_sample(vectors: DataFrame, similarity: float, rows: int, seed: int) -> DataFrame:
-    """All links of at most ``rows`` vectors, drawn by a hash, with any others."""
-    sample = vectors.orderBy(F.xxhash64(F.lit(seed), "node"), "node").limit(rows).toArrow().combine_chunks()
-    if not sample.num_rows:
-        return vectors.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    shared = vectors.sparkSession.sparkContext.broadcast(
-        (sample["node"].to_numpy(), _matrix(sample["vector"].combine_chunks()))
+def _links_of_sample(labelled: DataFrame, sample: DataFrame, similarity: float) -> DataFrame:
+    """Links of the vectors in ``sample`` with any in ``labelled`` (node, vector, component).
+
+    One row (a, a_group, b, b_group, links) for each group that a block of vectors shares
+    with a vector of the sample; b is one of the linked vectors.
+    """
+    rows = sample.toArrow().combine_chunks()
+    if not rows.num_rows:
+        columns = ["node AS a", "component AS a_group", "node AS b", "component AS b_group", "0L AS links"]
+        return labelled.selectExpr(*columns).limit(0)
+    shared = labelled.sparkSession.sparkContext.broadcast(
+        (rows["node"].to_numpy(), rows["component"].to_numpy(), _matrix(rows["vector"].combine_chunks()))
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, queries = shared.value
+        nodes, components, queries = shared.value
         for batch in batches:
             for start in range(0, batch.num_rows, _BLOCK):
                 part = batch.slice(start, _BLOCK)
-                others = part.column("node").to_numpy()
+                others, groups = part.column("node").to_numpy(), part.column("component").to_numpy()
                 query, other = np.nonzero(queries @ _matrix(part.column("vector")).T >= similarity)
                 differ = nodes[query] != others[other]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes[query[differ]]), pa.array(others[other[differ]])], ["a", "b"]
-                )
-
-    return vectors.mapInArrow(compare, "a long, b long")
+                query, other = query[differ], other[differ]
+                _, number = np.unique(groups, return_inverse=True)
+                _, first, links = np.unique(query * _BLOCK + number[other], return_index=True, return_counts=True)
+                query, other = query[first], other[first]
+                columns = [nodes[query], components[query], others[other], groups[other], links]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["a", "a_group", "b", "b_group", "links"])
+
+    found = saved(labelled.mapInArrow(compare, "a long, a_group long, b long, b_group long, links long"))
+    shared.destroy()
+    return found
+
+
+def _search(vectors: DataFrame, similarity: float, neighbours: int, recall: float) -> DataFrame:
+    """Links (a, b) that tie together the groups of ``vectors`` (node, vector), which have one length."""
+    slices = -(-vectors.count() // AUDIT_ROWS)
+    part = F.pmod(F.xxhash64(F.lit(0), "node"), F.lit(slices))
+    links = vectors.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    graph = None
+    attempt = audited = 0
+    while audited < slices and attempt < MAX_ROUNDS:
+        found = _neighbours_by_projection(vectors, neighbours, similarity, 2 * attempt).unionByName(
+            _neighbours_by_projection(vectors, neighbours, similarity, 2 * attempt + 1)
+        )
+        found = saved(found if graph is None else found.unionByName(graph))
+        graph = _nearest(found.distinct(), neighbours)
+        refined = saved(_neighbours_of_neighbours(graph, vectors, neighbours, similarity))
+        graph = saved(_nearest(graph.unionByName(refined).distinct(), neighbours))
+        near = found.unionByName(refined).where(F.col("cosine") >= similarity).select("a", "b")
+        groups = saved(components(links.unionByName(near)))
+        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        labelled = saved(
+            vectors.join(groups, "node", "left").select("node", "vector", F.coalesce("component", "node").alias("component"))
+        )
+        # For vectors with few links and with many: how many were seen, and the sum of their shares of missed links.
+        seen, missed = [0, 0], [0.0, 0.0]
+        while audited < slices and seen[0] < AUDIT_LINKED:
+            audit = _links_of_sample(labelled, labelled.where(part == audited), similarity)
+            audited += 1
+            away = F.sum(F.when(F.col("a_group") != F.col("b_group"), F.col("links")).otherwise(0))
+            losses = audit.groupBy("a").agg(F.sum("links").alias("links"), (away / F.sum("links")).alias("missed"))
+            kinds = losses.groupBy((F.col("links") > _BLOCK).alias("many")).agg(
+                F.count("*").alias("n"), F.sum("missed").alias("missed")
+            )
+            for kind in kinds.collect():
+                seen[kind.many] += kind.n
+                missed[kind.many] += kind.missed
+            if any(missed):
+                links = links.unionByName(audit.where("a_group <> b_group").select("a", "b"))
+            if any(m > (1 - recall) * max(n, AUDIT_LINKED) for n, m in zip(seen, missed)):
+                break
+        if seen[0] >= AUDIT_LINKED and all(m <= (1 - recall) * n for n, m in zip(seen, missed)):
+            break
+        attempt += 1
+    return links
 
 
 def _link_counts(similarity: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -177,58 +235,43 @@ def near_duplicate_vectors(
     Returns one row per row: vec_id, n_links (other rows with a cosine of at
     least ``similarity``) and component_id (the smallest vec_id that can be reached
     over links, the row's own included). Vectors that are NULL or zero, or have a
-    NULL, infinite or NaN component, link with nothing; nor do those whose length
-    is not the most common one. Copies of a vector are compared once.
+    NULL, infinite or NaN component, link with nothing. Only vectors of the
+    most common length are compared. Copies of a vector are compared once.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
     numbers = F.transform("embedding", lambda x: x.cast("double"))
     rows = rows.select("vec_id", numbers.alias("embedding")).withColumn("usable", usable)
-    common = rows.where("usable").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    length = common["n"] if common else 0
     members = saved(
-        rows.select("vec_id", F.when(F.col("usable") & (F.size("embedding") == length), F.col("embedding")).alias("embedding"))
+        rows.select("vec_id", F.when(F.col("usable"), F.col("embedding")).alias("embedding"))
         .withColumn("node", F.when(F.col("embedding").isNotNull(), F.xxhash64("embedding")))
     )
 
     def unit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column("embedding").flatten().to_numpy().reshape(batch.num_rows, length)
-            values = values / np.abs(values).max(axis=1, keepdims=True, initial=0)
-            values = values / np.linalg.norm(values, axis=1, keepdims=True)
-            columns = [batch.column("node"), batch.column("first_id"), batch.column("size")]
+            vectors = []
+            for values in batch.column("embedding"):
+                values = values.values.to_numpy()
+                values = values / np.abs(values).max()
+                vectors.append((values / np.linalg.norm(values)).tobytes())
+            columns = [batch.column(name) for name in ("node", "first_id", "size", "length")]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array([v.tobytes() for v in values], pa.binary())], ["node", "first_id", "size", "vector"]
+                [*columns, pa.array(vectors, pa.binary())], ["node", "first_id", "size", "length", "vector"]
             )
 
     classes = saved(
         members.where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("size"), F.first("embedding").alias("embedding"))
-        .mapInArrow(unit, "node long, first_id long, size long, vector binary")
+        .withColumn("length", F.size("embedding"))
+        .select("node", "first_id", "size", "length", "embedding")
+        .mapInArrow(unit, "node long, first_id long, size long, length int, vector binary")
     )
-    vectors = classes.select("node", "vector")
-    links = vectors.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    graph = None
-    for attempt in range(MAX_ROUNDS):
-        found = _neighbours_by_projection(vectors, neighbours, similarity, 2 * attempt).unionByName(
-            _neighbours_by_projection(vectors, neighbours, similarity, 2 * attempt + 1)
-        )
-        found = saved(found if graph is None else found.unionByName(graph))
-        graph = _nearest(found.distinct(), neighbours)
-        refined = saved(_neighbours_of_neighbours(graph, vectors, neighbours, similarity))
-        graph = saved(_nearest(graph.unionByName(refined).distinct(), neighbours))
-        near = found.unionByName(refined).where(F.col("cosine") >= similarity).select("a", "b")
-        groups = saved(components(links.unionByName(near)))
-        audit = saved(_links_of_sample(vectors, similarity, AUDIT_ROWS, attempt))
-        ends = [groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")) for side in "ab"]
-        seen = audit.join(ends[0], "a", "left").join(ends[1], "b", "left")
-        total, missed = seen.agg(
-            F.count("*"), F.count_if(~F.coalesce(F.col("a_group") == F.col("b_group"), F.lit(False)))
-        ).first()
-        links = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(audit)
-        if missed <= (1 - recall) * total:
-            break
+    links = classes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    # Only the most common length is searched.
+    for row in classes.groupBy("length").count().orderBy(F.desc("count"), "length").limit(1).collect():
+        vectors = classes.where(F.col("length") == row.length).select("node", "vector")
+        links = links.unionByName(_search(vectors, similarity, neighbours, recall))
     groups = saved(components(links))
     grouped = classes.join(groups, "node")
     sizes = grouped.groupBy("component").agg(
