@@ -35,7 +35,6 @@ NEIGHBOURS = 8
 AUDIT_ROWS = 4096
 AUDIT_LINKED = 200
 RECALL = 0.99
-MAX_ROUNDS = 8
 
 _BLOCK = 512
 _PROJECTION_BITS = 24
@@ -164,7 +163,7 @@ def _search(vectors: DataFrame, similarity: float, neighbours: int, recall: floa
     links = vectors.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     graph = None
     attempt = audited = 0
-    while audited < slices and attempt < MAX_ROUNDS:
+    while audited < slices:
         found = _neighbours_by_projection(vectors, neighbours, similarity, 2 * attempt).unionByName(
             _neighbours_by_projection(vectors, neighbours, similarity, 2 * attempt + 1)
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
+from tablecast.llm import embedding_dedup
 from tablecast.llm.embedding_dedup import near_duplicate_vectors
 
 
@@ -34,3 +35,9 @@ def test_a_large_group_does_not_hide_lost_pairs(spark):
     make = np.random.default_rng(1)
     group = make.standard_normal(64) + 0.1 * make.standard_normal((900, 64))
     assert _right(spark, [*group, *_pairs(1500, 64, 2)]) >= 0.99
+
+
+def test_links_are_found_where_projections_find_none(spark, monkeypatch):
+    empty = spark.createDataFrame([], "a long, b long, cosine double")
+    monkeypatch.setattr(embedding_dedup, "_neighbours_by_projection", lambda *_: empty)
+    assert _right(spark, list(_pairs(4500, 32, 3))) == 1
