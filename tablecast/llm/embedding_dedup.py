@@ -16,7 +16,8 @@ all others until enough of them have links. Each vector counts once, however man
 links it has, and those with many links are judged apart from the rest. While
 either kind misses links, the search goes on with new projections. What the audit
 finds is kept, so a search that never gets there ends when every vector has been
-compared with all others, and is then exact.
+compared with all others, and is then exact. Vectors of different lengths have no
+cosine, so each length is searched on its own.
 """
 
 from __future__ import annotations
@@ -234,8 +235,8 @@ def near_duplicate_vectors(
     Returns one row per row: vec_id, n_links (other rows with a cosine of at
     least ``similarity``) and component_id (the smallest vec_id that can be reached
     over links, the row's own included). Vectors that are NULL or zero, or have a
-    NULL, infinite or NaN component, link with nothing. Only vectors of the
-    most common length are compared. Copies of a vector are compared once.
+    NULL, infinite or NaN component, link with nothing. Only vectors of equal length
+    link with one another. Copies of a vector are compared once.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(finite & F.exists("embedding", lambda x: x != 0), F.lit(False))
@@ -267,8 +268,8 @@ def near_duplicate_vectors(
         .mapInArrow(unit, "node long, first_id long, size long, length int, vector binary")
     )
     links = classes.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    # Only the most common length is searched.
-    for row in classes.groupBy("length").count().orderBy(F.desc("count"), "length").limit(1).collect():
+    # A length that only one vector has leaves nothing to compare.
+    for row in classes.groupBy("length").count().where("count > 1").orderBy("length").collect():
         vectors = classes.where(F.col("length") == row.length).select("node", "vector")
         links = links.unionByName(_search(vectors, similarity, neighbours, recall))
     groups = saved(components(links))

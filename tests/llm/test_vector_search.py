@@ -41,3 +41,7 @@ def test_links_are_found_where_projections_find_none(spark, monkeypatch):
     empty = spark.createDataFrame([], "a long, b long, cosine double")
     monkeypatch.setattr(embedding_dedup, "_neighbours_by_projection", lambda *_: empty)
     assert _right(spark, list(_pairs(4500, 32, 3))) == 1
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    assert _right(spark, [*_pairs(30, 16, 4), *_pairs(20, 24, 5)]) == 1
