@@ -1,14 +1,19 @@
 """Licence notices in texts, found by their likeness to templates.
 
-A passage (a line, a paragraph or the whole text) and a template are compared by
+A passage (a line, a paragraph, the whole text, or a window of about the template's
+length anywhere in it) and a template are compared by
 the Dice coefficient of their sets of word pairs: twice the pairs in common,
 divided by the pairs of both. Two sets can only reach a coefficient d if the
 smaller has at least d / (2 - d) times as many pairs as the larger, so most
-templates are ruled out by their size alone.
+templates are ruled out by their size alone. For the same reason a window must
+share that part of the template's pairs. So one of any few pairs more than the rest
+must occur in the text, and only texts with one of them are searched for windows.
+Where windows of different licences overlap, the nearest template counts.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping
@@ -93,10 +98,16 @@ class Templates:
         self.any_pair = frozenset().union(*self.pairs)
         self.similarity = similarity
         self.bound = similarity / (2 - similarity)
-
-    def match(self, text: bytes) -> tuple[float, str] | None:
-        """The best template for a passage, if one is similar enough; of equals, the first by name."""
-        pairs = word_pairs(text)
+        self.least = [max(1, math.ceil(size * self.bound - 1e-9)) for size in self.sizes]
+        self.anchors: dict[tuple[bytes, bytes], list[int]] = {}
+        for i, template in enumerate(self.pairs):
+            # Pairs of long words are rare in other texts.
+            longest = sorted(template, key=lambda p: (-len(p[0]) - len(p[1]), p))
+            for pair in longest[: self.sizes[i] - self.least[i] + 1]:
+                self.anchors.setdefault(pair, []).append(i)
+
+    def match(self, pairs: frozenset[tuple[bytes, bytes]]) -> tuple[float, str] | None:
+        """The best template for a passage's pairs, if one is similar enough; of equals, the first by name."""
         low = bisect_left(self.sizes, len(pairs) * self.bound)
         high = bisect_right(self.sizes, len(pairs) / self.bound)
         if low == high or not pairs or pairs.isdisjoint(self.any_pair):
@@ -107,14 +118,51 @@ class Templates:
         score, name = min(scores)
         return (-score, name) if -score >= self.similarity else None
 
+    def windows(self, pairs: list[tuple[bytes, bytes]], i: int) -> Iterator[tuple[int, float, int, int]]:
+        """For each place where template ``i`` can begin, the nearest window if it is similar enough.
+
+        Gives the pairs in common less those that only one side has, the coefficient, and both ends.
+        """
+        template, size, least = self.pairs[i], self.sizes[i], self.least[i]
+        longest = math.ceil(size / self.bound)
+        places = [k for k, pair in enumerate(pairs) if pair in template]
+        for start, enough in zip(places, places[least - 1 :]):
+            if enough - start >= longest:
+                continue
+            seen, common, best = set(), 0, (0.0, 0, 0)
+            for k in range(start, min(start + longest, len(pairs))):
+                if pairs[k] not in seen:
+                    seen.add(pairs[k])
+                    if pairs[k] in template:
+                        common += 1
+                        best = max(best, (2 * common / (len(seen) + size), 3 * common - len(seen) - size, k + 1))
+            if best[0] >= self.similarity:
+                yield best[1], best[0], start, best[2]
+
     def scan(self, text: bytes) -> dict[str, float]:
         """Every licence found in the text, with its highest coefficient."""
         lines, paragraphs = text.split(b"\n"), _PARAGRAPH.split(text)
         passages = lines + (paragraphs if len(paragraphs) < len(lines) else [])
+        whole = word_pairs(text)
         found: dict[str, float] = {}
-        for passage in dict.fromkeys([*passages, text]):
-            if match := self.match(passage):
+        near = sorted({i for pair in self.anchors.keys() & whole for i in self.anchors[pair]})
+        near = [i for i in near if len(self.pairs[i] & whole) >= self.least[i]]
+        if not near:
+            return found
+        for pairs in [*map(word_pairs, dict.fromkeys(passages)), whole]:
+            if match := self.match(pairs):
                 found[match[1]] = max(match[0], found.get(match[1], 0.0))
+        words = _WORD.findall(text.lower())
+        ordered = list(zip(words, words[1:]))
+        windows = [(-gain, self.names[i], -score, start, end) for i in near for gain, score, start, end in self.windows(ordered, i)]
+        taken: list[tuple[int, int, str]] = []  # apart from one another, in order
+        for _, name, score, start, end in sorted(windows):
+            low = bisect_right(taken, start, key=lambda x: x[1])
+            high = bisect_left(taken, end, key=lambda x: x[0])
+            if all(other == name for _, _, other in taken[low:high]):
+                found[name] = max(-score, found.get(name, 0.0))
+                if low >= high:
+                    taken.insert(low, (start, end, name))
         return found
 
 

@@ -12,7 +12,7 @@ from collections import Counter
 import pytest
 
 from tablecast.llm.embedding_dedup import near_duplicate_vectors
-from tablecast.llm.licences import find_licences
+from tablecast.llm.licences import TEMPLATES, Templates, find_licences
 from tablecast.llm.quality import judge
 from tablecast.llm.warc import index_archives, look_up, write_archives
 from tablecast.runtime import fresh_dir
@@ -51,6 +51,19 @@ def test_licences_of_odd_rows(spark):
     assert find_licences(docs.limit(0)).isEmpty()
 
 
+def test_licences_inside_other_text():
+    known = Templates(TEMPLATES, 0.8)
+    mit = TEMPLATES["MIT"][-1].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    found = {
+        "Copyright 2020 Acme Inc. All rights reserved.": {"LicenseRef-all-rights-reserved": 1.0},
+        "The code in this repository is released under the MIT License.": {"MIT": 1.0},
+        f"{'Other words before it. ' * 90}\n\n{mit}\n\nAnd after.": {"MIT": 1.0},
+        f"See here: {TEMPLATES['CC-BY-NC-4.0'][1]} Thanks to all.": {"CC-BY-NC-4.0": 1.0},
+        "All rights were given; places are reserved.": {},
+    }
+    assert {text: known.scan(text.encode()) for text in found} == found
+
+
 def _archived(spark, pages):
     archives, index = fresh_dir(spark, "test-warc"), fresh_dir(spark, "test-index")
     write_archives(pages, archives)
