@@ -64,6 +64,16 @@ def test_licences_inside_other_text():
     assert {text: known.scan(text.encode()) for text in found} == found
 
 
+def test_every_notice_has_its_own_licence():
+    known = Templates(TEMPLATES, 0.8)
+    for name, versions in TEMPLATES.items():
+        for text in versions:
+            assert known.scan(f"Some words. {text} More words.".encode()) == {name: 1.0}
+    assert known.scan(b"This work is licensed under the GNU General Public License, version 2.") == {"GPL-2.0-only": 1.0}
+    share_alike = b"This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."
+    assert known.scan(share_alike) == {"CC-BY-SA-4.0": 1.0}
+
+
 def _archived(spark, pages):
     archives, index = fresh_dir(spark, "test-warc"), fresh_dir(spark, "test-index")
     write_archives(pages, archives)
