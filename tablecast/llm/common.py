@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql.types import StructType
 
 from tablecast.runtime import ensure_checkpoint_dir
@@ -95,3 +95,40 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
+
+
+# Running totals are added up in stretches of so many places.
+_STRETCH = 4096
+
+
+def join_spread(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``values``, which has each ``key`` once, however many rows share a key.
+
+    Keys with more than a thousandth of all rows, of which there are fewer than a
+    thousand, are looked up in a broadcast table, so that their rows stay spread over
+    all tasks. ``rows`` is read several times and should be saved.
+    """
+    crowded = saved(rows.groupBy(key).count().where(F.col("count") * 1000 > rows.count()).select(key))
+    looked_up = rows.join(F.broadcast(crowded.join(values, key, "left")), key)
+    others = rows.join(F.broadcast(crowded), key, "left_anti").join(values, key, "left")
+    return looked_up.unionByName(others)
+
+
+def running(
+    rows: DataFrame, key: str, place: str, total: Callable[[Column | str], Column], **columns: Column
+) -> DataFrame:
+    """``rows`` with running totals of ``columns`` over each ``key``, in order of the whole number ``place``.
+
+    ``total`` is ``F.sum`` or ``F.bit_xor``. A key's rows are added up in stretches, so
+    one with very many rows spreads over many tasks. ``rows`` is read twice.
+    """
+    join = Column.bitwiseXOR if total is F.bit_xor else Column.__add__
+    rows = rows.withColumns({f"_{name}": column.cast("long") for name, column in columns.items()})
+    rows = rows.withColumn("_stretch", F.floor(F.col(place) / _STRETCH))
+    ahead = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(key, "_stretch").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
+    before = rows.groupBy(key, "_stretch").agg(*[total(f"_{name}").alias(name) for name in columns])
+    before = before.select(key, "_stretch", *[F.coalesce(total(n).over(ahead), F.lit(0)).alias(n) for n in columns])
+    found = rows.join(before, [key, "_stretch"])
+    found = found.withColumns({name: join(F.col(name), total(f"_{name}").over(within)) for name in columns})
+    return found.drop("_stretch", *[f"_{name}" for name in columns])
