@@ -1,12 +1,13 @@
 """How far the sources of each language differ in the words they use.
 
 Spark's CountVectorizer turns each document into a sparse vector of exact term
-counts, over all terms that enough documents of its language have. The vectors are
-added up per source and per language, also as sparse vectors, and any two sources
-are compared over the whole vocabulary by the triangular distance of their term
-shares, in whole numbers.
+counts. The vectors are added up per source and per language, also as sparse
+vectors, and any two sources are compared over the whole vocabulary of their
+language by the triangular distance of their term shares, in whole numbers.
 
-A vocabulary lies on the driver, so the terms are dealt by hash to as many
+A term that enough documents of a language have is in enough documents of all, so
+one vectorizer serves all languages at once; each language's own limit is applied to
+the sums. A vocabulary lies on the driver, so the terms are dealt by hash to as many
 vectorizers as keep each one's vocabulary near a set size. Their counts add up to
 those of a single one.
 """
@@ -29,26 +30,23 @@ SCALE = 1_000_000_000
 
 # Terms are runs of ASCII letters and of any characters beyond ASCII.
 _NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_SAMPLE = 256
 _ALL_TERMS = 2**31 - 1
+_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
-def _tokens(docs: DataFrame) -> Column:
-    """The terms of each document, each behind its language and a zero character.
-
-    A document has one language, so a term with its language is in as many documents as
-    the term alone is among those of the language.
-    """
-    capitals = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
-    terms = F.split(F.translate("text", capitals, capitals.lower()), _NO_TERM)
-    return F.transform(F.filter(terms, lambda term: term != ""), lambda term: F.concat("lang", F.lit("\0"), term))
+def _terms(text: Column) -> Column:
+    """All terms of a text in order, with A-Z in small letters."""
+    # Without other characters than ASCII, the faster function does the same.
+    plain = F.octet_length(text) == F.char_length(text)
+    small = F.when(plain, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
+    return F.array_remove(F.split(small, _NO_TERM), "")
 
 
-def _slices(tokens: DataFrame, min_documents: int, vocabulary: int) -> int:
-    """How many vectorizers keep each vocabulary near ``vocabulary`` terms, judged by one in 256 terms."""
-    some = F.filter("tokens", lambda token: F.pmod(F.xxhash64(token), F.lit(_SAMPLE)) == 0)
-    used = tokens.select(F.explode(F.array_distinct(some)).alias("token")).groupBy("token").count()
-    return 1 + used.where(F.col("count") >= min_documents).count() * _SAMPLE // vocabulary
+def _vectorizers(docs: DataFrame, min_documents: int, vocabulary: int) -> int:
+    """How many vectorizers keep each vocabulary near ``vocabulary`` terms, judged by one in 16 documents."""
+    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0).select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    used = some.groupBy("term").count().where(F.col("count") * 16 >= min_documents)
+    return 1 + used.count() // vocabulary
 
 
 def source_term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, vocabulary: int = VOCABULARY) -> DataFrame:
@@ -58,30 +56,31 @@ def source_term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, voca
     source never uses have no row. No column may be NULL.
     """
     spark = docs.sparkSession
-    tokens = docs.select("lang", "source", _tokens(docs).alias("tokens"))
-    slices = _slices(tokens, min_documents, vocabulary)
+    terms = docs.select("lang", "source", _terms(F.col("text")).alias("terms"))
+    vectorizers = _vectorizers(docs, min_documents, vocabulary)
     # A vectorizer refuses an empty vocabulary, so each gets documents of no language with a mark that is no term.
-    marked = spark.range(min_documents).selectExpr("string(NULL) AS lang", "string(NULL) AS source", "array('\\0') AS tokens")
+    marked = spark.range(min_documents).selectExpr("string(NULL) AS lang", "string(NULL) AS source", "array('1') AS terms")
     found = []
-    for part in range(slices):
-        here = tokens
-        if slices > 1:
-            own = lambda token: F.pmod(F.xxhash64(F.lit(1), token), F.lit(slices)) == part
-            here = tokens.withColumn("tokens", F.filter("tokens", own))
+    for number in range(vectorizers):
+        here = terms
+        if vectorizers > 1:
+            own = lambda term: F.pmod(F.xxhash64(term), F.lit(vectorizers)) == number
+            here = terms.withColumn("terms", F.filter("terms", own))
         here = here.unionByName(marked)
-        model = CountVectorizer(inputCol="tokens", outputCol="counts", minDF=min_documents, vocabSize=_ALL_TERMS).fit(here)
+        model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_documents, vocabSize=_ALL_TERMS).fit(here)
         vector = F.unwrap_udt("counts")
         sums = (
             model.transform(here)
             .where("lang IS NOT NULL")
             .select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("count"))))
             .groupBy("lang", "source", "index")
-            .agg(F.sum(F.col("count").cast("long")).alias("count"))
+            .agg(F.sum(F.col("count").cast("long")).alias("count"), F.count("*").alias("documents"))
         )
-        terms = spark.createDataFrame(pa.table({"index": range(len(model.vocabulary)), "token": model.vocabulary}))
-        term = F.substring_index("token", "\0", -1).alias("term")
-        found.append(saved(sums.join(terms, "index").select("lang", "source", term, "count")))
-    return reduce(DataFrame.unionByName, found)
+        names = spark.createDataFrame(pa.table({"index": range(len(model.vocabulary)), "term": model.vocabulary}))
+        found.append(saved(sums.join(names, "index").drop("index")))
+    counts = reduce(DataFrame.unionByName, found)
+    kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("all")).where(F.col("all") >= min_documents)
+    return saved(counts.drop("documents").join(kept, ["lang", "term"], "left_semi"))
 
 
 def _share(count: Column, size: Column) -> Column:

@@ -28,6 +28,7 @@ LENGTHS = (3, 4, 5)
 _BUCKETS = 1 << 15
 _CHARACTERS = 1 << 20
 _ROWS = 64
+_DRAWS = 1 << 40
 _SPACE = ord(" ")
 
 
@@ -128,13 +129,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
     driver holds up to 200 KB for each. Labels that are NULL or have no document teach
     nothing. Returns None if nothing is left.
     """
-    order = Window.partitionBy("is_toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = (
-        labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
-        .select("doc_id", (F.col("toxic") == 1).alias("is_toxic"))
-        .withColumn("draw", F.row_number().over(order))
-        .where(F.col("draw") <= per_label)
+    known = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select(
+        "doc_id", (F.col("toxic") == 1).alias("is_toxic"), F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)).alias("draw")
     )
+    # A few more are drawn than needed, and the surplus is dropped.
+    share = {row.is_toxic: min(1.0, 1.2 * per_label / row["count"]) for row in known.groupBy("is_toxic").count().collect()}
+    limit = F.when(F.col("is_toxic"), share.get(True, 0.0)).otherwise(share.get(False, 0.0)) * _DRAWS
+    order = Window.partitionBy("is_toxic").orderBy("draw", "doc_id")
+    sample = known.where(F.col("draw") < limit).withColumn("rank", F.row_number().over(order))
+    sample = sample.where(F.col("rank") <= per_label).select("doc_id", "is_toxic")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _pieces(batches):
@@ -146,7 +149,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER
             columns = [part.column("doc_id"), part.column("is_toxic"), pa.array(buckets), pa.array(numbers)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "is_toxic", "buckets", "numbers"])
 
-    drawn = docs.select("doc_id", "text").join(F.broadcast(sample.drop("draw")), "doc_id")
+    drawn = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     schema = T.StructType([drawn.schema["doc_id"], *T._parse_datatype_string("is_toxic boolean, buckets binary, numbers binary")])
     found = map_texts(drawn, run, schema).toArrow().to_pylist()
     if not found:
