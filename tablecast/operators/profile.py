@@ -29,6 +29,9 @@ SUMMARY_COLUMNS = [
     "max_text",
 ]
 
+# Columns of each kind that a group holds: few enough for one compiled aggregation.
+_SLOTS = {"number": 6, "text": 3}
+
 
 def _is_numeric(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType)
@@ -37,28 +40,51 @@ def _is_numeric(field: StructField) -> bool:
 def summary_statistics(df: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     """One row of statistics for each column of ``fields`` by its place in the list.
 
-    Every row is unfolded into its cells and the cells are grouped by column, so
-    that tables of any width take one aggregation with few buffers. Partial
-    aggregates leave one row per column and partition to shuffle. The same
+    Every row is unfolded into groups of a few columns, and the groups are summarized
+    side by side, so that tables of any width take one aggregation with few buffers.
+    Partial aggregates leave one row per group and partition to shuffle. The same
     aggregation runs over a stream.
     """
-    cells = []
-    for f in fields:
-        c, numeric = F.col(f"`{f.name}`"), _is_numeric(f)
-        number = c.cast("double") if numeric else F.lit(None).cast("double")
-        text = F.lit(None).cast("string") if numeric else c.cast("string")
-        cells.append(F.struct(number.alias("number"), text.alias("text")))
-    unfolded = df.select(F.posexplode(F.array(*cells)).alias("place", "cell"))
-    number, text = F.col("cell.number"), F.col("cell.text")
-    return unfolded.groupBy("place").agg(
-        (F.count(number) + F.count(text)).alias("non_null"),
-        F.avg(number).alias("mean"),
-        F.stddev_samp(number).alias("stddev"),
-        F.min(number).alias("min_value"),
-        F.max(number).alias("max_value"),
-        F.min(text).alias("min_text"),
-        F.max(text).alias("max_text"),
+    places = {
+        "number": [i for i, f in enumerate(fields) if _is_numeric(f)],
+        "text": [i for i, f in enumerate(fields) if not _is_numeric(f)],
+    }
+    slots = {kind: min(_SLOTS[kind], len(found)) for kind, found in places.items()}
+    groups = max(-(-len(found) // _SLOTS[kind]) for kind, found in places.items())
+    types = {"number": "double", "text": "string"}
+
+    def cell(kind: str, group: int, slot: int) -> Column:
+        at = group * slots[kind] + slot
+        found = places[kind]
+        value = F.col(f"`{fields[found[at]].name}`") if at < len(found) else F.lit(None)
+        return value.cast(types[kind]).alias(f"{kind}{slot}")
+
+    cells = [(kind, slot) for kind, count in slots.items() for slot in range(count)]
+    unfolded = df.select(
+        F.posexplode(F.array(*[F.struct(*[cell(kind, group, slot) for kind, slot in cells]) for group in range(groups)])).alias("group", "cell")
     )
+    totals, rows = [], []
+    for kind, slot in cells:
+        value, numeric = F.col(f"cell.{kind}{slot}"), kind == "number"
+        found = {"non_null": F.count(value), f"min_{kind}": F.min(value), f"max_{kind}": F.max(value)}
+        if numeric:
+            found |= {"mean": F.avg(value), "stddev": F.stddev_samp(value)}
+        totals += [total.alias(f"{kind}{slot}_{name}") for name, total in found.items()]
+        named = lambda name, of: F.col(f"{kind}{slot}_{name}") if name in found else F.lit(None).cast(of)
+        place = F.get(F.array(*map(F.lit, places[kind])), F.col("group") * slots[kind] + slot)
+        rows.append(
+            F.struct(
+                place.alias("place"),
+                named("non_null", "long").alias("non_null"),
+                named("mean", "double").alias("mean"),
+                named("stddev", "double").alias("stddev"),
+                named("min_number", "double").alias("min_value"),
+                named("max_number", "double").alias("max_value"),
+                named("min_text", "string").alias("min_text"),
+                named("max_text", "string").alias("max_text"),
+            )
+        )
+    return unfolded.groupBy("group").agg(*totals).select(F.inline(F.array(*rows))).where("place IS NOT NULL")
 
 
 def summary_rows(statistics: DataFrame, fields: Sequence[StructField], positions: Sequence[int]) -> DataFrame:
