@@ -10,8 +10,8 @@ Index. Captures are sorted by their URL with the host reversed, so that a site's
 pages lie together. Sorted lines are packed into compressed blocks; a directory
 keeps the first key of each block. A look-up finds the block by binary search in
 the directory, the line by binary search in the block, and then reads only the
-record's own bytes. The directory has a bounded number of entries: with more
-captures, blocks get larger.
+record's own bytes. Blocks have a bounded size. A directory that outgrows memory is
+itself packed into blocks, with a smaller directory above it.
 """
 
 from __future__ import annotations
@@ -21,39 +21,46 @@ import hashlib
 import re
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timezone
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablecast.llm.common import map_texts, saved, slices
+from tablecast.llm.common import join_spread, map_texts, saved, slices
 from tablecast.runtime import fresh_dir
 from tablecast.sources.tables import read_table
 
 BLOCK_LINES = 3000
+BLOCK_BYTES = 4 << 20
 DIRECTORY_ENTRIES = 50_000
 
 _MEMBER = 8 << 20  # below 16 MB, a member's length ends in a zero byte
 _READ = 1 << 20
+_KEY = 1000
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def url_key(url: str | None) -> str:
-    """The URL with its host reversed (``com,example)/path``); scheme, port, ``www`` and fragment are left out."""
+    """The URL with its host reversed (``com,example)/path``); scheme, port, ``www``, fragment and line breaks are left out."""
+    url = re.sub(r"[\r\n]", "", url or "")
     try:
-        parts = urlsplit(url or "")
+        parts = urlsplit(url)
         host = (parts.hostname or "").removeprefix("www.")
     except ValueError:
-        return re.sub(r"\s", "%20", url or "")
+        return re.sub(r"\s", "%20", url)
     key = f"{','.join(reversed(host.split('.')))}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
     return re.sub(r"\s", "%20", key)
 
 
-def _capture_key(url: str | None, page_id: int) -> str:
-    return f"{url_key(url)} {page_id:020d}"
+def _capture_key(url: str | None, page_id: int | None) -> str:
+    """The key of a page's capture; of a very long URL the end is replaced by a digest."""
+    key = url_key(url)
+    if len(key) > _KEY:
+        key = f"{key[:_KEY]}~{hashlib.sha1(key.encode()).hexdigest()}"
+    return f"{key} {'-' if page_id is None else f'{page_id:020d}'}"
 
 
 def _members(data: bytes) -> bytes:
@@ -75,14 +82,13 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
 
     Of pages with equal content of at least ``min_bytes`` bytes, the one with the
     smallest page_id is stored as a response, the others as revisits to it. NULL
-    content is empty; a page without a URL has no target. A page without an id
-    cannot be named and is left out. The files hold gzip-compressed WARC records,
+    content is empty; a page without a URL has no target. Pages without an id are named by
+    their URL and content, and no page refers to them. The files hold gzip-compressed WARC records,
     though Spark names them ``.txt``.
     """
     captured = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = pages.where("page_id IS NOT NULL").select(
-        "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.sha1(F.coalesce("html", F.lit(""))).alias("sha1")
-    )
+    html = F.coalesce("html", F.lit(""))
+    rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html).alias("sha1"))
     firsts = rows.where(F.octet_length("html") >= min_bytes).groupBy("sha1").agg(F.min("page_id").alias("first_id"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +102,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
                 block = http if revisit else http + payload
                 header = {
                     "WARC-Type": "revisit" if revisit else "response",
-                    "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
+                    "WARC-Record-ID": _record_id(row),
                     "WARC-Date": captured,
                     "WARC-Payload-Digest": f"sha1:{digest}",
                     "Content-Type": "application/http; msgtype=response",
@@ -110,12 +116,24 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> None:
                 records.append(_members(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"))
             yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
-    _write(map_texts(rows.join(firsts, "sha1", "left"), run, "record binary"), folder)
+    _write(map_texts(join_spread(rows, firsts, "sha1"), run, "record binary"), folder)
+
+
+def _record_id(page: dict) -> str:
+    if page["page_id"] is not None:
+        return f"<urn:page:{page['page_id']}>"
+    return f"<urn:sha1:{hashlib.sha1(repr((page['url'], page['sha1'])).encode()).hexdigest()}>"
 
 
-def _open(path: str) -> pa.NativeFile:
+def _uri(path: str) -> str:
+    """The address of a file as Spark names it, without spaces and as pyarrow expects it."""
+    address = re.sub(r"^s3[an]:", "s3:", re.sub(r"^(file:)?/+", "file:///", path))
+    return quote(address, safe=":/@")
+
+
+def _open(uri: str) -> pa.NativeFile:
     """A file in the shared folder, for reads at any place."""
-    system, name = fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    system, name = fs.FileSystem.from_uri(uri)
     return system.open_input_file(name)
 
 
@@ -151,8 +169,10 @@ def _parse(record: bytes) -> tuple[dict[str, str], bytes]:
     return fields, block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
 
 
-def _page(reference: str) -> int:
-    return int(reference.strip("<>").rpartition(":")[2])
+def _page(reference: str) -> int | None:
+    """The page_id that a record is named by, if any."""
+    kind, _, name = reference.strip("<>").rpartition(":")
+    return int(name) if kind == "urn:page" else None
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +188,7 @@ def index_archives(spark: SparkSession, archives: str, folder: str) -> DataFrame
     """
 
     def captures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch.column("path").to_pylist()):
+        for path in (_uri(path) for batch in batches for path in batch.column("path").to_pylist()):
             keys, lines = [], []
             record, start, size = b"", 0, 0
             for offset, length, content in _read_members(path):
@@ -188,68 +208,84 @@ def index_archives(spark: SparkSession, archives: str, folder: str) -> DataFrame
             if keys:
                 yield pa.RecordBatch.from_pydict({"key": keys, "line": lines})
 
-    found = saved(_files(spark, archives).mapInArrow(captures, "key string, line string"))
-    block_lines = max(BLOCK_LINES, -(-found.count() // DIRECTORY_ENTRIES))
-
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines: list[str] = []
-        for batch in batches:
-            lines += batch.column("line").to_pylist()
-            while len(lines) >= block_lines:
-                yield pa.RecordBatch.from_pydict({"block": [_members("\n".join(lines[:block_lines]).encode())]})
-                lines = lines[block_lines:]
+        lines, size = [], 0
+        for line in (line for batch in batches for line in batch.column("line").to_pylist()):
+            if len(lines) >= BLOCK_LINES or size + len(line.encode()) > BLOCK_BYTES:
+                yield pa.RecordBatch.from_pydict({"block": [_members("\n".join(lines).encode())]})
+                lines, size = [], 0
+            lines.append(line)
+            size += len(line.encode()) + 1
         if lines:
             yield pa.RecordBatch.from_pydict({"block": [_members("\n".join(lines).encode())]})
 
-    _write(found.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(blocks, "block binary"), folder)
-
     def directory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (path for batch in batches for path in batch.column("path").to_pylist()):
+        for path in (_uri(path) for batch in batches for path in batch.column("path").to_pylist()):
             for offset, length, content in _read_members(path):
-                first = " ".join(content.partition(b"\n")[0].decode().split(" ")[:2])
-                yield pa.RecordBatch.from_pydict(
-                    {"first_key": [first], "path": [path], "offset": [offset], "length": [length]}
-                )
-
-    return _files(spark, folder).mapInArrow(directory, "first_key string, path string, offset long, length long")
+                key = " ".join(content.partition(b"\n")[0].decode().split(" ")[:2])
+                yield pa.RecordBatch.from_pydict({"key": [key], "line": [f"{key} {path} {offset} {length}"]})
+
+    rows = saved(_files(spark, archives).mapInArrow(captures, "key string, line string"))
+    level = 0
+    while level == 0 or rows.count() > DIRECTORY_ENTRIES:
+        level += 1
+        _write(rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(blocks, "block binary"), f"{folder}/{level}")
+        rows = saved(_files(spark, f"{folder}/{level}").mapInArrow(directory, "key string, line string"))
+    return rows.select("line", F.lit(level).alias("level"))
+
+
+def _matching(key: str, lines: list[str], level: int, read: Callable[[str, int], list[str]]) -> Iterator[str]:
+    """The lines of captures named ``key`` below a sorted directory, ``level`` levels of blocks down."""
+    if level == 0:
+        for line in lines[bisect_left(lines, key) :]:
+            if not line.startswith(key + " "):
+                break
+            yield line
+        return
+    # Repeated captures may begin in the block before and run over several.
+    start, end = bisect_left(lines, key), bisect_left(lines, key + "!")
+    for line in lines[max(start - 1, 0) : end]:
+        yield from _matching(key, read(line, level), level - 1, read)
 
 
 def look_up(captures: DataFrame, directory: DataFrame) -> DataFrame:
     """All archived records of the captures in ``captures`` (page_id, url).
 
     Returns page_id, record_type, refers_to, payload and payload_digest as the
-    record states it. A revisit's payload is empty.
+    record states it. A revisit's payload is empty. A capture without a page_id stands for
+    all pages of its URL that have none.
     """
     spark = captures.sparkSession
-    entries = sorted((e.first_key, e.path, e.offset, e.length) for e in directory.collect())
-    shared = spark.sparkContext.broadcast(entries)
+    entries = directory.toArrow()
+    level = entries["level"][0].as_py() if len(entries) else 0
+    shared = spark.sparkContext.broadcast(sorted(entries["line"].to_pylist()))
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = zip(batch.column("url").to_pylist(), batch.column("page_id").to_pylist())
-            yield pa.RecordBatch.from_pydict({"key": [_capture_key(url, page) for url, page in rows if page is not None]})
+            yield pa.RecordBatch.from_pydict({"key": [_capture_key(url, page) for url, page in rows]})
 
     def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts = [entry[0] for entry in shared.value]
-        at, lines, last = -1, [], None
+        held: dict[int, tuple[str, list[str]]] = {}
+
+        def read(entry: str, level: int) -> list[str]:
+            # Keys come in order, so keeping one block of each level reads each about once.
+            if level not in held or held[level][0] != entry:
+                _, _, path, offset, length = entry.split(" ")
+                with _open(path) as file:
+                    held[level] = entry, _inflate(file.read_at(int(length), int(offset))).decode().split("\n")
+            return held[level][1]
+
+        last = None
         for batch in batches:
             found = []
             for key in batch.column("key").to_pylist():
                 if key == last:
                     continue
                 last = key
-                # Repeated captures may begin in the block before and run over several.
-                for block in range(max(bisect_left(firsts, key) - 1, 0), bisect_right(firsts, key)):
-                    if block != at:  # keys come in order, so each block is read about once
-                        _, path, offset, length = shared.value[block]
-                        with _open(path) as file:
-                            lines = _inflate(file.read_at(length, offset)).decode().split("\n")
-                        at = block
-                    for line in lines[bisect_left(lines, key) :]:
-                        if not line.startswith(key + " "):
-                            break
-                        _, _, path, offset, length = line.split(" ")
-                        found.append({"path": path, "offset": int(offset), "length": int(length)})
+                for line in _matching(key, shared.value, level, read):
+                    _, _, path, offset, length = line.split(" ")
+                    found.append({"path": path, "offset": int(offset), "length": int(length)})
             yield pa.RecordBatch.from_pylist(found, _PLACE)
 
     def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,7 @@ from collections import Counter
 
 import pytest
 
+from tablecast.llm import warc
 from tablecast.llm.embedding_dedup import near_duplicate_vectors
 from tablecast.llm.licences import TEMPLATES, Templates, find_licences
 from tablecast.llm.quality import judge
@@ -88,6 +89,31 @@ def test_archives_of_few_pages(spark, rows):
     assert found == {i: expected[i] for i, *_ in rows}
 
 
+def _long_urls(count):
+    return [(i, f"http://long.example/{'x' * 3970}/{i}", f"<p>{i}</p>") for i in range(count)]
+
+
+@pytest.mark.parametrize("entries, lines", [(50_000, 3000), (5, 20)])
+def test_archives_of_long_and_malformed_urls(spark, monkeypatch, entries, lines):
+    monkeypatch.setattr(warc, "DIRECTORY_ENTRIES", entries)
+    monkeypatch.setattr(warc, "BLOCK_LINES", lines)
+    rows = _long_urls(12_000 if lines == 3000 else 900)
+    rows += [(20_000, "not a url [\n", "a"), (20_001, "http://a.example/x\r\n", "b"), (20_002, "a\tb c", "c"), (20_003, "", "d")]
+    rows += [(None, "http://a.example/", "e"), (None, "http://a.example/", "f"), (None, None, "f"), (None, "http://b.example/", "<p>7</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = [(r.page_id, r.refers_to, r.payload.decode()) for r in _archived(spark, pages)]
+    expected = [(i, None, html) for i, _, html in rows[:-1]] + [(None, 7, "")]
+    assert Counter(found) == Counter(expected)
+
+
+def test_archives_in_a_folder_with_a_space(spark):
+    pages = spark.createDataFrame([(1, "http://a.example/", "text")], "page_id long, url string, html string")
+    archives, index = fresh_dir(spark, "test warc 100%"), fresh_dir(spark, "test index")
+    write_archives(pages, archives)
+    assert [r.payload for r in look_up(pages, index_archives(spark, archives, index)).collect()] == [b"text"]
+    assert warc._uri("s3a://bucket/a b") == "s3://bucket/a%20b" and warc._uri("file:/a/b") == "file:///a/b"
+
+
 def test_vectors_with_clashing_columns_and_repeated_rows(spark):
     rows = [(1, [1.0, 0.0], 5, 6, "x"), (1, [1.0, 0.0], 5, 6, "x"), (2, [1.0, 0.1], 5, 6, "x"), (3, [0.0, 1.0], None, None, None)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, a long, component long, label string")
