@@ -82,10 +82,10 @@ def _one_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _rows(part: pa.RecordBatch, owner: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """Output rows that belong to the documents at ``owner``."""
     at = pa.array(owner)
-    arrays = [part.column("doc_id").take(at), part.column("text_crc").take(at)]
+    arrays = [part.column("doc_id").take(at), part.column("text_hash").take(at)]
     for values in columns.values():
         arrays.append(pa.array(values.view(np.int64) if values.dtype == np.uint64 else values))
-    return pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_crc", *columns])
+    return pa.RecordBatch.from_arrays(arrays, ["doc_id", "text_hash", *columns])
 
 
 def _seeds(min_words: int, anchor_words: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -191,27 +191,28 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
     word and number of words. All copies of a passage go, those within one text
     included; passages are judged on the input, not on what is left of it. NULL
     texts have no words and are left as an empty text. Repeated rows and repeated
-    ids are separate documents.
+    ids are separate documents; rows of equal id and text have equal passages, which are
+    handled once.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must be from 1 to min_words")
     id_field = docs.schema["doc_id"]
-    owner = [id_field, T.StructField("text_crc", T.LongType())]
+    owner = [id_field, T.StructField("text_hash", T.LongType())]
     long = lambda name: T.StructField(name, T.LongType())
     rows = docs.select(
         F.col("doc_id"),
-        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc"),
+        F.xxhash64("text").alias("text_hash"),
         F.col("text"),
         F.struct("*").alias("document"),
     )
 
     def attach(found: DataFrame, how: str) -> DataFrame:
-        found = found.withColumnsRenamed({"doc_id": "of_id", "text_crc": "of_crc"})
-        same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_crc") == F.col("of_crc"))
-        return rows.join(found, same, how).drop("of_id", "of_crc")
+        found = found.withColumnsRenamed({"doc_id": "of_id", "text_hash": "of_hash"})
+        same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
+        return rows.join(found, same, how).drop("of_id", "of_hash")
 
     seeds = map_texts(
-        rows.select("doc_id", "text_crc", "text"),
+        rows.select("doc_id", "text_hash", "text"),
         _seeds(min_words, anchor_words),
         T.StructType([*owner, *map(long, ("key", "context", "start", "known"))]),
     )
@@ -227,8 +228,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
             known.bitwiseOR(F.when(F.expr("copy = 1 AND anchors > contexts"), _COMPARE).otherwise(0)),
         )
         .where("known > 0")
-        .groupBy("doc_id", "text_crc")
-        .agg(F.collect_list(F.col("start") * 4 + known).alias("seeds"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.col("start") * 4 + known).alias("seeds"))
     )
     windows = map_texts(
         attach(seeds, "inner"),
@@ -238,8 +239,8 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, anchor_words: in
     passages = (
         windows.withColumn("known", F.col("known") | (F.count("*").over(Window.partitionBy("key")) > 1))
         .where("known")
-        .groupBy("doc_id", "text_crc")
-        .agg(F.collect_list(F.shiftleft("start", 32) + F.col("length")).alias("passages"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_set(F.shiftleft("start", 32) + F.col("length")).alias("passages"))
     )
     return map_texts(
         attach(passages, "left"),
