@@ -26,11 +26,14 @@ MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEATED_PERCENT = 20
 
+_DRAWS = 1 << 40
 _SPACE = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _SMALL = bytes(range(ord("a"), ord("z") + 1))
 _WITH_LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
+# Thai, Lao, Tibetan, Burmese, Khmer, kana, and Chinese characters are written without spaces between words.
+_UNSPACED = re.compile("[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\U00020000-\U0003FFFF]")
 
 
 def _without(text: bytes, characters: bytes) -> int:
@@ -44,14 +47,19 @@ def _many_symbols(text: bytes) -> bool:
 
 
 def _odd_word_length(text: bytes) -> bool:
-    """Words of fewer than 2 or more than 15 characters on average."""
-    characters, words = len(text.translate(None, _SPACE).decode()), len(text.split())
-    return not 2 * words <= characters <= 15 * words
+    """Words of fewer than 2 or more than 15 characters on average; scripts without spaces have no such words."""
+    characters, words = text.translate(None, _SPACE).decode(), len(text.split())
+    if 2 * words <= len(characters) <= 15 * words:
+        return False
+    return 2 * len(_UNSPACED.findall(characters)) <= len(characters)
 
 
 def _shouting(text: bytes) -> bool:
-    """More capitals than small letters."""
-    return _without(text, _SMALL) > _without(text, _CAPITALS)
+    """More capitals than small letters, of any script."""
+    if text.isascii():
+        return _without(text, _SMALL) > _without(text, _CAPITALS)
+    letters = text.decode()
+    return sum(map(str.isupper, letters)) > sum(map(str.islower, letters))
 
 
 def _repeated_lines(text: bytes) -> bool:
@@ -94,8 +102,11 @@ def rule_order(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
                 spent = time.perf_counter() - began
                 yield pa.RecordBatch.from_pydict({"rule": [name], "rejected": [rejected], "seconds": [spent]})
 
+    # Drawn by a hash, so that each task hands in its part of the sample alone.
+    share = min(1.0, sample_rows / max(1, docs.count()))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(_DRAWS)) < share * _DRAWS).select("text")
     measured = (
-        map_texts(docs.select("text").limit(sample_rows), run, "rule string, rejected long, seconds double")
+        map_texts(sample, run, "rule string, rejected long, seconds double")
         .groupBy("rule")
         .agg((F.sum("rejected") / F.sum("seconds")).alias("rate"), F.sum("seconds").alias("seconds"))
         .collect()

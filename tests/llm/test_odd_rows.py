@@ -10,11 +10,13 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecast.llm import warc
 from tablecast.llm.embedding_dedup import near_duplicate_vectors
 from tablecast.llm.licences import TEMPLATES, Templates, find_licences
 from tablecast.llm.quality import judge
+from tablecast.llm.substring_dedup import remove_repeats
 from tablecast.llm.warc import index_archives, look_up, write_archives
 from tablecast.runtime import fresh_dir
 
@@ -43,6 +45,20 @@ def test_statistics_match_brute_force(spark):
     assert not any(r.kept for r in found if r.base_failed)
 
 
+def test_ordinary_texts_of_many_scripts_are_kept(spark):
+    texts = [
+        "Вчера в городе прошла встреча министров стран НАТО и NATO, на которой обсуждали новые планы и общий бюджет союза.",
+        "Το νέο σχολείο της πόλης άνοιξε χθες το πρωί και οι μαθητές γνώρισαν τους δασκάλους τους στην αυλή.",
+        "افتتحت المدينة صباح أمس مدرسة جديدة وتعرف التلاميذ على معلميهم في الساحة قبل بداية الدرس الأول.",
+        "昨天上午， 城里的新学校正式开学了， 学生们在操场上见到了自己的老师。 校长说， 今年一共有三百名新生。 "
+        "下午， 家长们参观了教室和图书馆， 大家都很高兴。 晚上， 学校还举办了一场音乐会。",
+        "เมื่อวานนี้โรงเรียนใหม่ของเมือง เปิดเรียนวันแรก นักเรียนได้พบครู ที่สนามหญ้า ผู้ปกครอง เข้าชมห้องเรียน และห้องสมุด ทุกคนมีความสุข มาก ในตอนเย็น มีงานดนตรี",
+    ]
+    rows = [*enumerate(texts), (9, "ЭТО ОЧЕНЬ ГРОМКИЙ ТЕКСТ, КОТОРЫЙ НАПИСАН ОДНИМИ ТОЛЬКО БОЛЬШИМИ БУКВАМИ БЕЗ ВСЯКОЙ ПРИЧИНЫ")]
+    found = judge(spark.createDataFrame(rows, "doc_id long, text string")).where("kept").collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(texts)))
+
+
 def test_licences_of_odd_rows(spark):
     notice = "Released under the MIT License."
     rows = [(1, notice, "x", 0.5), (1, notice, "x", 0.5), (None, notice, None, None), (2, None, "x", 1.0), (3, "word " * 100_000 + "\n" + notice, "x", 1.0)]
@@ -89,6 +105,14 @@ def test_archives_of_few_pages(spark, rows):
     assert found == {i: expected[i] for i, *_ in rows}
 
 
+def test_passages_of_many_identical_rows(spark):
+    text = " ".join(f"w{i % 97}x{i}" for i in range(120))
+    rows = spark.range(10_000).select(F.lit(1).cast("long").alias("doc_id"), F.lit(text).alias("text"))
+    found = remove_repeats(rows.unionByName(spark.createDataFrame([(2, f"own {text[:200]}")], rows.schema)))
+    left = found.groupBy("kept_text", F.size("removed").alias("passages")).count().collect()
+    assert {(r.kept_text, r.passages, r["count"]) for r in left if r.passages} == {("", 1, 10_000)} and len(left) == 2
+
+
 def _long_urls(count):
     return [(i, f"http://long.example/{'x' * 3970}/{i}", f"<p>{i}</p>") for i in range(count)]
 
