@@ -11,13 +11,12 @@ enlarged to the vector's whole group: the vectors it can reach over links. All
 links of a vector lead into its group, and the group is compared in full, in
 blocks, which gives exact link counts without writing out pairs.
 
-Before that, the recall of the groups is audited: random vectors are compared with
-all others until enough of them have links. Each vector counts once, however many
-links it has, and those with many links are judged apart from the rest. While
-either kind misses links, the search goes on with new projections. What the audit
-finds is kept, so a search that never gets there ends when every vector has been
-compared with all others, and is then exact. Vectors of different lengths have no
-cosine, so each length is searched on its own.
+Before that, the recall of the search is audited. Slightly changed copies of sampled
+vectors, with a cosine just above the threshold, are searched along with the others;
+the share of them that is linked to its original's group is the recall. While it is too
+low, the search goes on with new projections. The audit adds a bounded number of vectors
+and no links, so its cost does not depend on how many vectors have links. Vectors of
+different lengths have no cosine, so each length is searched on its own.
 """
 
 from __future__ import annotations
@@ -33,9 +32,9 @@ from tablecast.sources.tables import read_table
 
 SIMILARITY = 0.9
 NEIGHBOURS = 8
-AUDIT_ROWS = 4096
-AUDIT_LINKED = 200
+AUDIT_ROWS = 2000
 RECALL = 0.99
+MAX_ROUNDS = 200
 
 _BLOCK = 512
 _PROJECTION_BITS = 24
@@ -123,82 +122,61 @@ def _nearest(graph: DataFrame, keep: int) -> DataFrame:
     return graph.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= keep).drop("rank")
 
 
-def _links_of_sample(labelled: DataFrame, sample: DataFrame, similarity: float) -> DataFrame:
-    """Links of the vectors in ``sample`` with any in ``labelled`` (node, vector, component).
+def _changed_copies(vectors: DataFrame, similarity: float, rows: int) -> DataFrame:
+    """(node, vector, original): copies of about ``rows`` vectors with a cosine just above ``similarity``."""
+    parts = -(-vectors.count() // rows)
+    sample = vectors.where(F.pmod(F.xxhash64(F.lit(0), "node"), F.lit(parts)) == 0)
+    cosine = similarity + 0.1 * (1 - similarity)
 
-    One row (a, a_group, b, b_group, links) for each group that a block of vectors shares
-    with a vector of the sample; b is one of the linked vectors.
-    """
-    rows = sample.toArrow().combine_chunks()
-    if not rows.num_rows:
-        columns = ["node AS a", "component AS a_group", "node AS b", "component AS b_group", "0L AS links"]
-        return labelled.selectExpr(*columns).limit(0)
-    shared = labelled.sparkSession.sparkContext.broadcast(
-        (rows["node"].to_numpy(), rows["component"].to_numpy(), _matrix(rows["vector"].combine_chunks()))
-    )
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, components, queries = shared.value
+    def change(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _BLOCK):
-                part = batch.slice(start, _BLOCK)
-                others, groups = part.column("node").to_numpy(), part.column("component").to_numpy()
-                query, other = np.nonzero(queries @ _matrix(part.column("vector")).T >= similarity)
-                differ = nodes[query] != others[other]
-                query, other = query[differ], other[differ]
-                _, number = np.unique(groups, return_inverse=True)
-                _, first, links = np.unique(query * _BLOCK + number[other], return_index=True, return_counts=True)
-                query, other = query[first], other[first]
-                columns = [nodes[query], components[query], others[other], groups[other], links]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["a", "a_group", "b", "b_group", "links"])
+            if not batch.num_rows:
+                continue
+            changed = []
+            for node, row in zip(batch.column("original").to_pylist(), _matrix(batch.column("vector"))):
+                side = np.random.default_rng(node % 2**64).standard_normal(len(row))
+                side -= (side @ row) * row
+                length = np.linalg.norm(side)
+                # In one dimension there is no other direction, and the copy stays as it is.
+                changed.append((cosine * row + np.sqrt(1 - cosine**2) / length * side if length > 1e-9 else row).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.array(changed, pa.binary()), batch.column("original")], ["node", "vector", "original"]
+            )
 
-    found = saved(labelled.mapInArrow(compare, "a long, a_group long, b long, b_group long, links long"))
-    shared.destroy()
-    return found
+    named = sample.select(F.xxhash64(F.lit(1), "node").alias("node"), "vector", F.col("node").alias("original"))
+    return saved(named.mapInArrow(change, "node long, vector binary, original long"))
 
 
 def _search(vectors: DataFrame, similarity: float, neighbours: int, recall: float) -> DataFrame:
     """Links (a, b) that tie together the groups of ``vectors`` (node, vector), which have one length."""
-    slices = -(-vectors.count() // AUDIT_ROWS)
-    part = F.pmod(F.xxhash64(F.lit(0), "node"), F.lit(slices))
+    copies = _changed_copies(vectors, similarity, AUDIT_ROWS)
+    probes = F.broadcast(copies.select(F.col("node").alias("a"), "original"))
+    total = copies.count()
+    everything = saved(vectors.unionByName(copies.drop("original")))
     links = vectors.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    graph = None
-    attempt = audited = 0
-    while audited < slices:
-        found = _neighbours_by_projection(vectors, neighbours, similarity, 2 * attempt).unionByName(
-            _neighbours_by_projection(vectors, neighbours, similarity, 2 * attempt + 1)
+    probe_links, graph, reached = links, None, 0.0
+    for attempt in range(MAX_ROUNDS):
+        found = _neighbours_by_projection(everything, neighbours, similarity, 2 * attempt).unionByName(
+            _neighbours_by_projection(everything, neighbours, similarity, 2 * attempt + 1)
         )
         found = saved(found if graph is None else found.unionByName(graph))
         graph = _nearest(found.distinct(), neighbours)
-        refined = saved(_neighbours_of_neighbours(graph, vectors, neighbours, similarity))
+        refined = saved(_neighbours_of_neighbours(graph, everything, neighbours, similarity))
         graph = saved(_nearest(graph.unionByName(refined).distinct(), neighbours))
         near = found.unionByName(refined).where(F.col("cosine") >= similarity).select("a", "b")
-        groups = saved(components(links.unionByName(near)))
+        near = saved(near.unionByName(near.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+        # Links of the copies serve the audit alone.
+        own = near.join(probes, "a", "left_anti").join(probes.withColumnRenamed("a", "b"), "b", "left_anti").select("a", "b")
+        groups = saved(components(links.unionByName(own)))
         links = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        labelled = saved(
-            vectors.join(groups, "node", "left").select("node", "vector", F.coalesce("component", "node").alias("component"))
-        )
-        # For vectors with few links and with many: how many were seen, and the sum of their shares of missed links.
-        seen, missed = [0, 0], [0.0, 0.0]
-        while audited < slices and seen[0] < AUDIT_LINKED:
-            audit = _links_of_sample(labelled, labelled.where(part == audited), similarity)
-            audited += 1
-            away = F.sum(F.when(F.col("a_group") != F.col("b_group"), F.col("links")).otherwise(0))
-            losses = audit.groupBy("a").agg(F.sum("links").alias("links"), (away / F.sum("links")).alias("missed"))
-            kinds = losses.groupBy((F.col("links") > _BLOCK).alias("many")).agg(
-                F.count("*").alias("n"), F.sum("missed").alias("missed")
-            )
-            for kind in kinds.collect():
-                seen[kind.many] += kind.n
-                missed[kind.many] += kind.missed
-            if any(missed):
-                links = links.unionByName(audit.where("a_group <> b_group").select("a", "b"))
-            if any(m > (1 - recall) * max(n, AUDIT_LINKED) for n, m in zip(seen, missed)):
-                break
-        if seen[0] >= AUDIT_LINKED and all(m <= (1 - recall) * n for n, m in zip(seen, missed)):
-            break
-        attempt += 1
-    return links
+        probe_links = saved(probe_links.unionByName(near.join(probes, "a", "left_semi")).distinct())
+        group_of = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
+        reaching = probe_links.join(probes, "a").join(group_of("b"), "b", "left").join(group_of("original"), "original", "left")
+        same = F.coalesce("b_group", "b") == F.coalesce("original_group", "original")
+        reached = reaching.where(same).select("a").distinct().count() / max(1, total)
+        if reached >= recall or not total:
+            return links
+    raise RuntimeError(f"the search found {reached:.3f} of the links, below the recall of {recall}")
 
 
 def _link_counts(similarity: float) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -234,7 +212,8 @@ def near_duplicate_vectors(
 
     Returns one row per row: vec_id, n_links (other rows with a cosine of at
     least ``similarity``) and component_id (the smallest vec_id that can be reached
-    over links, the row's own included). Vectors that are NULL or zero, or have a
+    over links, the row's own included). The search goes on until it finds ``recall`` of the
+    hardest links, and fails if it can't. Vectors that are NULL or zero, or have a
     NULL, infinite or NaN component, link with nothing. Only vectors of equal length
     link with one another. Copies of a vector are compared once.
     """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tablecast.llm import embedding_dedup
 from tablecast.llm.embedding_dedup import near_duplicate_vectors
@@ -37,10 +38,16 @@ def test_a_large_group_does_not_hide_lost_pairs(spark):
     assert _right(spark, [*group, *_pairs(1500, 64, 2)]) >= 0.99
 
 
-def test_links_are_found_where_projections_find_none(spark, monkeypatch):
+def test_the_search_fails_if_it_misses_links(spark, monkeypatch):
     empty = spark.createDataFrame([], "a long, b long, cosine double")
     monkeypatch.setattr(embedding_dedup, "_neighbours_by_projection", lambda *_: empty)
-    assert _right(spark, list(_pairs(4500, 32, 3))) == 1
+    monkeypatch.setattr(embedding_dedup, "MAX_ROUNDS", 2)
+    with pytest.raises(RuntimeError, match="0.000 of the links"):
+        _right(spark, list(_pairs(50, 32, 3)))
+
+
+def test_pairs_far_from_all_others_are_found(spark):
+    assert _right(spark, list(_pairs(4500, 32, 3))) >= 0.98
 
 
 def test_vectors_of_each_length_are_compared(spark):
