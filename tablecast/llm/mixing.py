@@ -152,7 +152,8 @@ def mixing_plan(
 def mix(docs: DataFrame, **settings: object) -> DataFrame:
     """The mixed corpus: rows of ``docs``, all columns, once for each time that the plan takes them.
 
-    A document taken in part keeps its first words. Rows come in hashed order.
+    A document taken in part keeps its first words. The shards follow one another, each with
+    its documents in an order of its own.
     """
     plan = (
         mixing_plan(docs, **settings)
@@ -168,7 +169,14 @@ def mix(docs: DataFrame, **settings: object) -> DataFrame:
         .withColumn("copy", F.row_number().over(copies))
         .where("copy = 1")
         .withColumn("draw", F.explode("draws"))
+        .withColumn("shard", F.col("draw.shard"))
+        .withColumn("place", F.xxhash64("shard", "row_hash", "draw"))
     )
+    # Every shard gets its own tasks, which follow one another.
+    shards = settings.get("shards", SHARDS)
+    tasks = -(-int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // shards)
+    task = F.col("shard") * tasks + F.pmod("place", F.lit(tasks))
+    taken = taken.repartitionById(shards * tasks, task.cast("int")).sortWithinPartitions("place")
     with_space = F.regexp_extract_all("document.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     part = F.array_join(F.slice(with_space, 1, F.col("draw.words").cast("int")), "")
     text = F.when(F.col("draw.words") < F.col("size"), part).otherwise(F.col("document.text"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
-from tablecast.llm.common import components, map_texts, saved, slices, texts
+from tablecast.llm.common import components, join_spread, map_texts, saved, slices, texts
 from tablecast.sources.tables import read_table
 
 SEED = 42
@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX
         F.coalesce("component", "fingerprint").alias("component"),
         F.coalesce("lowest_id", "first_id").alias("component_id"),
     )
-    return prints.join(labels, "fingerprint").select(
+    return join_spread(prints, labels, "fingerprint").select(
         "doc_id", "text_hash", "fingerprint", "component", "component_id"
     )
 

@@ -151,6 +151,24 @@ def test_mix_meets_targets_and_repeats_itself(docs, rows, empty):
     assert mix(empty).count() == 0 and mixing_plan(empty).count() == 0
 
 
+def test_mixed_documents_lie_together_by_shard(docs):
+    plan = mixing_plan(docs, share=0.6, shards=4).where("size(draws) = 1 AND draws[0].words = size").collect()
+    shard = {r.doc_id: r.draws[0].shard for r in plan}
+    order = [shard[r.doc_id] for r in mix(docs, share=0.6, shards=4).collect() if r.doc_id in shard]
+    assert order == sorted(order) and len(set(order)) == 4
+
+
+def test_copies_stay_in_one_shard(spark):
+    rows = [(i, f"text {i % 90}" if i < 450 else "common") for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for whole, split in ((1.0, {"common"}), (0.0, None)):
+        shards = defaultdict(set)
+        for r in balanced_shards(docs, 4, whole_group=whole).collect():
+            shards[rows[r.doc_id][1]].add(r.shard)
+        cut = {text for text, found in shards.items() if len(found) > 1}
+        assert cut == split if split else "common" in cut
+
+
 def test_shards_are_balanced_and_gapless(docs, rows, empty):
     found = balanced_shards(docs, 4).collect()
     assert len(found) == len(rows)

@@ -53,10 +53,17 @@ def test_all_stages_but_the_last_keep_the_columns(tables):
 
 def test_only_texts_without_letters_leave_at_the_first_stage(tables):
     before, after = tables["language ID"]
-    gone = before.exceptAll(after).collect()
+    gone = before.drop("lang").exceptAll(after.drop("lang")).collect()
     assert sorted((r.text or "") for r in gone) == ["", "", "12 34 --"] and UNKNOWN == "und"
 
 
+def test_texts_without_a_label_get_the_predicted_language(tables):
+    before, after = tables["language ID"]
+    given = {r.text: r.lang for r in before.collect()}
+    assert {r.lang for r in after.where("text LIKE 'word word%'").collect()} <= {"en", "de"}
+    assert all(r.lang == given[r.text] for r in after.collect() if given[r.text]) and after.where("lang IS NULL").isEmpty()
+
+
 def test_texts_without_any_label_stay(spark):
     rows = [(i, t, None) for i, t in enumerate(["a clean text", "noch ein Text", None, "", "12 34 --"])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
