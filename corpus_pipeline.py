@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tablecast.llm.language_id import fit_languages, has_letter, held_out, identify_languages
+from tablecast.llm.language_id import UNKNOWN, fit_languages, has_letter, held_out, identify_languages
 from tablecast.llm.mixing import mix
 from tablecast.llm.simhash import drop_near_duplicates
 from tablecast.llm.substring_dedup import remove_repeats
@@ -21,10 +21,14 @@ from tablecast.sources.tables import read_table
 def language_id(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents that are in no language: those without text or without a letter.
 
-    All others stay, also where no labelled text is there to learn their language from.
+    All others stay, also where no labelled text is there to learn their language from. A
+    document without a language gets the predicted one.
     """
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
-    return identify_languages(docs, model).where(has_letter(F.col("document.text"))).select("document.*")
+    found = identify_languages(docs, model).where(has_letter(F.col("document.text")))
+    predicted = F.when(F.col("lang_pred") != UNKNOWN, F.col("lang_pred"))
+    lang = F.coalesce(F.col("document.lang"), predicted).alias("lang")
+    return found.select(*[lang if name == "lang" else F.col("document")[name].alias(name) for name in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
