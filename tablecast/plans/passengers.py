@@ -295,6 +295,45 @@ def survival_split(spark: SparkSession, base: str) -> DataFrame:
     return _train(spark, base).select(KEY, split_flag(KEY, SPLIT_SEED).alias("in_train"))
 
 
+# ------------------------------------------------------------ possible copies
+
+
+def same_people(records: DataFrame) -> DataFrame:
+    """Pairs of ids in ``records`` (PassengerId, Name, Age) that may be one person.
+
+    Two records match when their ages are equal and known and their names at most one edit
+    apart, but for case and white space. Returns first and second (the smaller and the larger
+    id) and edits. Names one edit apart become equal if the right character is left out of the
+    longer or of both, so only names with such a short form in common are compared. Equal
+    names of one age are compared once, however many people have them.
+    """
+    spaced = F.regexp_replace(F.lower("Name"), r"(?U)[\s\x1C-\x1F]+", " ")
+    known = F.col("Age").isNotNull() & ~F.isnan("Age")
+    people = records.where(known).select(KEY, "Age", F.trim(spaced).alias("name")).where("name <> ''").distinct()
+    names = people.select("Age", "name").distinct()
+    shorter = F.transform(
+        F.sequence(F.lit(1), F.char_length("name")),
+        lambda i: F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.char_length("name"))),
+    )
+    forms = names.select("Age", "name", F.explode(F.array_distinct(F.array_append(shorter, F.col("name")))).alias("form"))
+    forms = forms.select("Age", "name", F.xxhash64("form").alias("form"))
+    close = forms.join(forms.withColumnRenamed("name", "other"), ["Age", "form"]).where("name < other")
+    close = close.select("Age", "name", "other").distinct().where(F.levenshtein("name", "other") == 1)
+    pairs = names.select("Age", "name", F.col("name").alias("other"), F.lit(0).alias("edits")).unionByName(
+        close.withColumn("edits", F.lit(1))
+    )
+    others = people.select(F.col(KEY).alias("other_id"), "Age", F.col("name").alias("other"))
+    matches = pairs.join(people, ["Age", "name"]).join(others, ["Age", "other"]).where(F.col(KEY) != F.col("other_id"))
+    ids = F.least(KEY, "other_id").alias("first"), F.greatest(KEY, "other_id").alias("second")
+    return matches.groupBy(*ids).agg(F.min("edits").alias("edits"))
+
+
+def possible_same_passengers(spark: SparkSession, base: str) -> DataFrame:
+    """Passengers, labelled or not, who may be recorded under two ids."""
+    labelled, others = (df.select(KEY, "Name", "Age") for df in (_train(spark, base), read_table(spark, base, SCORE)))
+    return same_people(labelled.unionByName(others))
+
+
 # ------------------------------------------------------------------- exports
 
 
