@@ -42,11 +42,10 @@ def _terms(text: Column) -> Column:
     return F.array_remove(F.split(small, _NO_TERM), "")
 
 
-def _vectorizers(docs: DataFrame, min_documents: int, vocabulary: int) -> int:
-    """How many vectorizers keep each vocabulary near ``vocabulary`` terms, judged by one in 16 documents."""
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0).select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    used = some.groupBy("term").count().where(F.col("count") * 16 >= min_documents)
-    return 1 + used.count() // vocabulary
+def _vectorizers(docs: DataFrame, vocabulary: int) -> int:
+    """How many vectorizers keep each vocabulary near ``vocabulary`` terms, judged by the terms of one in 16 documents."""
+    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0).select(F.explode(_terms(F.col("text"))).alias("term"))
+    return 1 + some.agg(F.approx_count_distinct("term")).first()[0] // vocabulary
 
 
 def source_term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, vocabulary: int = VOCABULARY) -> DataFrame:
@@ -57,7 +56,7 @@ def source_term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, voca
     """
     spark = docs.sparkSession
     terms = docs.select("lang", "source", _terms(F.col("text")).alias("terms"))
-    vectorizers = _vectorizers(docs, min_documents, vocabulary)
+    vectorizers = _vectorizers(docs, vocabulary)
     # A vectorizer refuses an empty vocabulary, so each gets documents of no language with a mark that is no term.
     marked = spark.range(min_documents).selectExpr("string(NULL) AS lang", "string(NULL) AS source", "array('1') AS terms")
     found = []
@@ -139,8 +138,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
     single = join_spread(equal, others, "lang").withColumn("other", F.explode("others"))
     added = F.col("terms") * (_distance(share, other_none) - _distance(none, other_none))
     single = single.select("lang", "source", "other.source", added)
-    later = F.filter("uses", lambda use: use["source"] > F.col("source"))
-    both = by_term.select("lang", "uses", F.inline("uses")).withColumn("other", F.explode(later))
+    both = by_term.select("lang", "uses", F.inline("uses")).withColumn("other", F.explode("uses")).where("source < other.source")
     change = _distance(share, other_share) - _distance(share, other_none) - _distance(none, other_share) + _distance(none, other_none)
     both = both.select("lang", "source", "other.source", change)
 

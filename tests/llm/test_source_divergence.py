@@ -66,7 +66,7 @@ def test_divergence_matches_brute_force(spark, rows):
 
 def test_counts_do_not_depend_on_the_number_of_vectorizers(spark, rows):
     docs = spark.createDataFrame(rows, SCHEMA).fillna("", ["text", "lang", "source"])
-    found = [Counter(map(tuple, source_term_counts(docs, vocabulary=size).collect())) for size in (10**6, 100)]
+    found = [Counter(map(tuple, source_term_counts(docs, vocabulary=size).collect())) for size in (10**6, 20)]
     assert found[0] == found[1] and found[0]
 
 
