@@ -22,6 +22,7 @@ different lengths have no cosine, so each length is searched on its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ SIMILARITY = 0.9
 NEIGHBOURS = 8
 AUDIT_ROWS = 2000
 RECALL = 0.99
-MAX_ROUNDS = 200
+MAX_ROUNDS = 100
+PROJECTIONS = 5
 
 _BLOCK = 512
 _PROJECTION_BITS = 24
@@ -156,9 +158,8 @@ def _search(vectors: DataFrame, similarity: float, neighbours: int, recall: floa
     links = vectors.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     probe_links, graph, reached = links, None, 0.0
     for attempt in range(MAX_ROUNDS):
-        found = _neighbours_by_projection(everything, neighbours, similarity, 2 * attempt).unionByName(
-            _neighbours_by_projection(everything, neighbours, similarity, 2 * attempt + 1)
-        )
+        seeds = range(attempt * PROJECTIONS, (attempt + 1) * PROJECTIONS)
+        found = reduce(DataFrame.unionByName, [_neighbours_by_projection(everything, neighbours, similarity, s) for s in seeds])
         found = saved(found if graph is None else found.unionByName(graph))
         graph = _nearest(found.distinct(), neighbours)
         refined = saved(_neighbours_of_neighbours(graph, everything, neighbours, similarity))
