@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tablecast.operators.rows import with_running_totals
+
 DEFAULT_SEED = 12345
 
 # The survival classifiers that can be switched between, by short name.
@@ -92,6 +94,31 @@ def rmse(scored: DataFrame, label: str, prediction: str = "prediction") -> float
     return float(value) if value is not None else math.nan
 
 
+def roc_curve(scored: DataFrame, label: str, probability: str) -> DataFrame:
+    """One row per distinct probability: what is caught, and what is falsely caught, from there up.
+
+    ``label`` is 0 or 1. A rate is NULL if no row has its label. ``area``, the same in every
+    row, is the share of pairs of a 1 and a 0 in which the 1 has the higher probability, equal
+    ones counting half; it is NULL without such pairs.
+    """
+    counts = scored.groupBy(F.col(probability).alias("threshold")).agg(
+        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")
+    )
+    caught = {"true_positives": "positives", "false_positives": "negatives"}
+    curve = with_running_totals(counts, F.desc("threshold"), caught)
+    won = F.col("negatives") * (F.col("true_positives") - F.col("positives") / 2)
+    whole = curve.agg(F.sum("positives").alias("ones"), F.sum("negatives").alias("zeros"), F.sum(won).alias("won"))
+    ones, zeros = [F.nullif(F.col(name), F.lit(0)).cast("double") for name in ("ones", "zeros")]
+    return curve.crossJoin(F.broadcast(whole)).select(
+        "threshold",
+        "true_positives",
+        "false_positives",
+        (F.col("true_positives") / ones).alias("true_positive_rate"),
+        (F.col("false_positives") / zeros).alias("false_positive_rate"),
+        (F.col("won") / (ones * zeros)).alias("area"),
+    )
+
+
 def nonpositive_count(scored: DataFrame, prediction: str = "prediction") -> int:
     """Predictions at or below zero (zero included)."""
     return int(scored.agg(F.count_if(F.col(prediction) <= 0)).first()[0])

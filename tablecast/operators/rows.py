@@ -7,7 +7,7 @@ gives the same rows the same ids and the same side of every split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,3 +88,22 @@ def with_row_id(
         *[F.col(f"`{c}`") for c in df.columns],
         (F.col("__off") + position + F.lit(start)).alias(name),
     )
+
+
+def with_running_totals(df: DataFrame, order: Column, totals: Mapping[str, str]) -> DataFrame:
+    """Append, for each ``new: old`` of ``totals``, the sum of ``old`` over all rows up to this one.
+
+    ``order`` should differ between rows. The rows are sorted over all tasks and
+    added up within each partition; only one row per partition is added up in a
+    single task.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    part = F.shiftrightunsigned(F.monotonically_increasing_id(), _POSITION_BITS)
+    placed = df.orderBy(order).withColumn("__part", part).checkpoint()
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("__part").agg(*[F.sum(old).alias(f"__{new}") for new, old in totals.items()])
+    offsets = sums.select("__part", *[F.coalesce(F.sum(f"__{new}").over(before), F.lit(0)).alias(f"__{new}") for new in totals])
+    within = Window.partitionBy("__part").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    found = placed.join(F.broadcast(offsets), "__part")
+    found = found.withColumns({new: F.col(f"__{new}") + F.sum(old).over(within) for new, old in totals.items()})
+    return found.select(*[F.col(f"`{c}`") for c in df.columns], *totals)

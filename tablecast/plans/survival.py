@@ -32,7 +32,7 @@ from tablecast.operators.models import (
     probability_of,
 )
 from tablecast.operators.rows import split_flag
-from tablecast.runtime import fresh_dir
+from tablecast.runtime import exists, fresh_dir
 from tablecast.sources.csv_io import export_run, read_csv
 from tablecast.sources.tables import read_table
 
@@ -186,9 +186,8 @@ def survival_bayes_weights(spark: SparkSession, base: str) -> DataFrame:
     return naive_bayes_weights(df, LABEL, PASSENGER_FEATURES)
 
 
-def survival_logistic_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Survival probability of each scoring record from logistic regression on all labelled rows."""
-    train = read_table(spark, base, TRAIN)
+def fit_logistic(train: DataFrame) -> PipelineModel:
+    """Logistic regression on all labelled rows, run until it converges."""
     pipeline = survival_pipeline("lr")
     lr = pipeline.getStages()[-1]
     # Converge to the minimizer rather than stopping at 100 iterations.
@@ -196,10 +195,35 @@ def survival_logistic_scores(spark: SparkSession, base: str) -> DataFrame:
     model = pipeline.fit(train)
     if model.stages[-1].summary.totalIterations >= lr.getMaxIter():
         raise RuntimeError(f"logistic regression did not converge in {lr.getMaxIter()} iterations")
-    scored = model.transform(read_table(spark, base, SCORE))
+    return model
+
+
+def survival_logistic_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Survival probability of each scoring record from logistic regression on all labelled rows."""
+    scored = fit_logistic(read_table(spark, base, TRAIN)).transform(read_table(spark, base, SCORE))
     return scored.select(KEY, probability_of(1).alias("probability"))
 
 
+def save_model(model: PipelineModel, spark: SparkSession, folder: str) -> None:
+    """Save a fitted model with its feature derivation to a folder that must not exist yet."""
+    if exists(spark, folder):
+        raise FileExistsError(f"{folder} exists already; a saved model is never overwritten")
+    model.save(folder)
+
+
+def score_with_saved(folder: str, score: DataFrame) -> DataFrame:
+    """Survival probability and 0/1 prediction of every row, by the model saved in ``folder``."""
+    scored = PipelineModel.load(folder).transform(score).select(KEY, probability_of(1).alias("probability"))
+    return scored.withColumn(LABEL, (F.col("probability") > 0.5).cast("int"))
+
+
+def survival_saved_model(spark: SparkSession, base: str) -> DataFrame:
+    """Fit and save the logistic model, then score the scoring records from its folder alone."""
+    folder = fresh_dir(spark, "models", "survival")
+    save_model(fit_logistic(read_table(spark, base, TRAIN)), spark, folder)
+    return score_with_saved(folder, read_table(spark, base, SCORE))
+
+
 def survival_job_predictions_by_model(spark: SparkSession, base: str) -> DataFrame:
     """Each scoring record's prediction by every classifier, and whether all agree.
 
