@@ -8,7 +8,8 @@ smaller has at least d / (2 - d) times as many pairs as the larger, so most
 templates are ruled out by their size alone. For the same reason a window must
 share that part of the template's pairs. So one of any few pairs more than the rest
 must occur in the text, and only texts with one of them are searched for windows.
-Where windows of different licences overlap, the nearest template counts.
+Where passages of different licences overlap, the nearest template counts, so the full
+text of a licence is not taken for the notices that it quotes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,9 @@ import math
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping
+from importlib.resources import files
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, types as T
 
@@ -26,8 +29,8 @@ from tablecast.sources.tables import read_table
 
 SIMILARITY = 0.8
 
-# Public licence texts and the notices that usually stand for them, by SPDX identifier.
-TEMPLATES = {
+# Short licence texts and the notices that usually stand for longer ones, by SPDX identifier.
+NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
@@ -161,6 +164,15 @@ TEMPLATES = {
     "LicenseRef-all-rights-reserved": ["All rights reserved."],
 }
 
+
+def standard_templates() -> dict[str, list[str]]:
+    """The notices above and the full texts in ``licence_texts``, whose files are named by SPDX identifier."""
+    templates = {name: list(versions) for name, versions in NOTICES.items()}
+    for file in files(__package__).joinpath("licence_texts").iterdir():
+        templates.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text("utf-8"))
+    return templates
+
+
 # Letters of any language and digits; the rest separates words.
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _PARAGRAPH = re.compile(rb"\n[ \t\r\x0b\x0c]*\n")
@@ -191,17 +203,18 @@ class Templates:
             for pair in longest[: self.sizes[i] - self.least[i] + 1]:
                 self.anchors.setdefault(pair, []).append(i)
 
-    def match(self, pairs: frozenset[tuple[bytes, bytes]]) -> tuple[float, str] | None:
-        """The best template for a passage's pairs, if one is similar enough; of equals, the first by name."""
+    def match(self, pairs: frozenset[tuple[bytes, bytes]]) -> tuple[int, str, float] | None:
+        """The best template for a passage's pairs, if one is similar enough; of equals, the first by name.
+
+        Gives the pairs in common less those that only one side has, the name and the coefficient.
+        """
         low = bisect_left(self.sizes, len(pairs) * self.bound)
         high = bisect_right(self.sizes, len(pairs) / self.bound)
         if low == high or not pairs or pairs.isdisjoint(self.any_pair):
             return None
-        scores = (
-            (-2 * len(pairs & self.pairs[i]) / (len(pairs) + self.sizes[i]), self.names[i]) for i in range(low, high)
-        )
-        score, name = min(scores)
-        return (-score, name) if -score >= self.similarity else None
+        common = {i: len(pairs & self.pairs[i]) for i in range(low, high)}
+        score, name, i = min((-2 * n / (len(pairs) + self.sizes[i]), self.names[i], i) for i, n in common.items())
+        return (3 * common[i] - len(pairs) - self.sizes[i], name, -score) if -score >= self.similarity else None
 
     def windows(self, pairs: list[tuple[bytes, bytes]], i: int) -> Iterator[tuple[int, float, int, int]]:
         """For each place where template ``i`` can begin, the nearest window if it is similar enough.
@@ -210,19 +223,23 @@ class Templates:
         """
         template, size, least = self.pairs[i], self.sizes[i], self.least[i]
         longest = math.ceil(size / self.bound)
-        places = [k for k, pair in enumerate(pairs) if pair in template]
-        for start, enough in zip(places, places[least - 1 :]):
+        inside = np.fromiter((pair in template for pair in pairs), bool, len(pairs))
+        last: dict[tuple[bytes, bytes], int] = {}
+        before = np.empty(len(pairs), np.int64)  # where each pair stood last
+        for k, pair in enumerate(pairs):
+            before[k] = last.get(pair, -1)
+            last[pair] = k
+        places = np.flatnonzero(inside)
+        for start, enough in zip(places.tolist(), places[least - 1 :].tolist()):
             if enough - start >= longest:
                 continue
-            seen, common, best = set(), 0, (0.0, 0, 0)
-            for k in range(start, min(start + longest, len(pairs))):
-                if pairs[k] not in seen:
-                    seen.add(pairs[k])
-                    if pairs[k] in template:
-                        common += 1
-                        best = max(best, (2 * common / (len(seen) + size), 3 * common - len(seen) - size, k + 1))
-            if best[0] >= self.similarity:
-                yield best[1], best[0], start, best[2]
+            new = before[start : start + longest] < start
+            shared = new & inside[start : start + longest]
+            seen, common = np.cumsum(new), np.cumsum(shared)
+            scores = np.where(shared, 2 * common / (seen + size), 0.0)
+            best = len(scores) - 1 - int(np.argmax(scores[::-1]))  # of equals, the longest
+            if scores[best] >= self.similarity:
+                yield int(3 * common[best] - seen[best]) - size, float(scores[best]), start, start + best + 1
 
     def scan(self, text: bytes) -> dict[str, float]:
         """Every licence found in the text, with its highest coefficient."""
@@ -231,15 +248,21 @@ class Templates:
         whole = word_pairs(text)
         found: dict[str, float] = {}
         near = sorted({i for pair in self.anchors.keys() & whole for i in self.anchors[pair]})
-        near = [i for i in near if len(self.pairs[i] & whole) >= self.least[i]]
+        near = [i for i in near if len(whole) >= self.least[i] and len(self.pairs[i] & whole) >= self.least[i]]
         if not near:
             return found
-        for pairs in [*map(word_pairs, dict.fromkeys(passages)), whole]:
-            if match := self.match(pairs):
-                found[match[1]] = max(match[0], found.get(match[1], 0.0))
         words = _WORD.findall(text.lower())
         ordered = list(zip(words, words[1:]))
         windows = [(-gain, self.names[i], -score, start, end) for i in near for gain, score, start, end in self.windows(ordered, i)]
+        matches = {passage: self.match(word_pairs(passage)) for passage in dict.fromkeys(passages)}
+        for split in (lines, paragraphs, [text]):
+            start = 0
+            for passage in split:
+                end = start + len(_WORD.findall(passage.lower()))
+                match = self.match(whole) if passage is text else matches.get(passage)
+                if match:
+                    windows.append((-match[0], match[1], -match[2], start, end - 1))
+                start = end
         taken: list[tuple[int, int, str]] = []  # apart from one another, in order
         for _, name, score, start, end in sorted(windows):
             low = bisect_right(taken, start, key=lambda x: x[1])
@@ -252,14 +275,16 @@ class Templates:
 
 
 def find_licences(
-    docs: DataFrame, templates: Mapping[str, Iterable[str]] = TEMPLATES, similarity: float = SIMILARITY
+    docs: DataFrame, templates: Mapping[str, Iterable[str]] | None = None, similarity: float = SIMILARITY
 ) -> DataFrame:
     """(doc_id, licence, score): one row for every licence found in a row of ``docs`` (doc_id, text).
 
-    NULL and empty texts have none. The templates are constants of the job and go to every task.
+    NULL and empty texts have none. The templates, by default :func:`standard_templates`, are
+    constants of the job and go to every task.
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
+    templates = standard_templates() if templates is None else templates
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Templates(templates, similarity)

@@ -5,6 +5,7 @@ All rows are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablecast.llm import warc
 from tablecast.llm.embedding_dedup import near_duplicate_vectors
-from tablecast.llm.licences import TEMPLATES, Templates, find_licences
+from tablecast.llm.licences import NOTICES, Templates, find_licences, standard_templates, word_pairs
 from tablecast.llm.quality import judge
 from tablecast.llm.substring_dedup import remove_repeats
 from tablecast.llm.warc import index_archives, look_up, write_archives
@@ -69,21 +70,21 @@ def test_licences_of_odd_rows(spark):
 
 
 def test_licences_inside_other_text():
-    known = Templates(TEMPLATES, 0.8)
-    mit = TEMPLATES["MIT"][-1].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    known = Templates(standard_templates(), 0.8)
+    mit = NOTICES["MIT"][-1].replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
     found = {
         "Copyright 2020 Acme Inc. All rights reserved.": {"LicenseRef-all-rights-reserved": 1.0},
         "The code in this repository is released under the MIT License.": {"MIT": 1.0},
         f"{'Other words before it. ' * 90}\n\n{mit}\n\nAnd after.": {"MIT": 1.0},
-        f"See here: {TEMPLATES['CC-BY-NC-4.0'][1]} Thanks to all.": {"CC-BY-NC-4.0": 1.0},
+        f"See here: {NOTICES['CC-BY-NC-4.0'][1]} Thanks to all.": {"CC-BY-NC-4.0": 1.0},
         "All rights were given; places are reserved.": {},
     }
     assert {text: known.scan(text.encode()) for text in found} == found
 
 
 def test_every_notice_has_its_own_licence():
-    known = Templates(TEMPLATES, 0.8)
-    for name, versions in TEMPLATES.items():
+    known = Templates(standard_templates(), 0.8)
+    for name, versions in NOTICES.items():
         for text in versions:
             assert known.scan(f"Some words. {text} More words.".encode()) == {name: 1.0}
     assert known.scan(b"This work is licensed under the GNU General Public License, version 2.") == {"GPL-2.0-only": 1.0}
@@ -91,6 +92,32 @@ def test_every_notice_has_its_own_licence():
     assert known.scan(share_alike) == {"CC-BY-SA-4.0": 1.0}
 
 
+def test_full_texts_are_not_taken_for_the_notices_in_them():
+    known = Templates(standard_templates(), 0.8)
+    long_texts = {name: versions[-1] for name, versions in standard_templates().items() if len(versions[-1]) > 5000}
+    assert len(long_texts) == 9
+    for name, text in long_texts.items():
+        assert known.scan(text.encode()) == {name: 1.0}
+        # Wrapped anew, with every 40th word changed, inside other text that is made up for the test.
+        words = ["changed" if i % 40 == 39 else word for i, word in enumerate(text.split())]
+        found = known.scan(("Some words before. " * 50 + " ".join(words) + "\n\nSome after.").encode())
+        assert list(found) == [name] and found[name] > 0.9
+
+
+def test_licence_coefficients_match_brute_force():
+    pick = random.Random(5)
+    for _ in range(300):
+        words = lambda n: [pick.choice("abcdef") for _ in range(n)]
+        template, text = words(pick.randint(2, 9)), words(pick.randint(0, 25))
+        wanted = word_pairs(" ".join(template).encode())
+        longest = math.ceil(len(wanted) * 1.5)  # more pairs can't reach 0.8
+        spans = [(i, j) for i in range(len(text)) for j in range(i + 2, len(text) + 1) if j - i - 1 <= longest or j - i == len(text)]
+        pairs = [word_pairs(" ".join(text[i:j]).encode()) for i, j in spans]
+        best = max((2 * len(p & wanted) / (len(p) + len(wanted)) for p in pairs), default=0)
+        expected = {"made up": best} if best >= 0.8 else {}
+        assert Templates({"made up": [" ".join(template)]}, 0.8).scan(" ".join(text).encode()) == expected
+
+
 def _archived(spark, pages):
     archives, index = fresh_dir(spark, "test-warc"), fresh_dir(spark, "test-index")
     write_archives(pages, archives)
