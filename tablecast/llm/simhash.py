@@ -113,7 +113,9 @@ def near_links(fingerprint_table: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     homes = halves.withColumn("flip", F.element_at("flips", 1)).select(anchor.alias("anchor"), F.col("fingerprint").alias("a"))
     visitors = halves.withColumn("flip", F.explode("flips")).select(anchor.alias("anchor"), F.col("fingerprint").alias("b"))
     differing = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return homes.join(visitors, "anchor").where(F.col("a") < F.col("b")).where(differing <= max_bits).select("a", "b")
+    # The planner takes the visitors for as few as the fingerprints, and would broadcast them.
+    met = homes.join(visitors.hint("merge"), "anchor").where(F.col("a") < F.col("b"))
+    return met.where(differing <= max_bits).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:

@@ -95,6 +95,12 @@ def test_links_lose_no_pair_of_fingerprints(spark):
     assert {tuple(r) for r in found.collect()} == expected and expected
 
 
+def test_visitors_of_anchors_are_not_broadcast(spark):
+    # Few fingerprints look small to the planner, but each visits up to 34 anchors.
+    plan = near_links(spark.range(2).toDF("fingerprint"))._jdf.queryExecution().sparkPlan()
+    assert "Broadcast" not in plan.toString()
+
+
 def test_simhash_groups(docs, rows, empty):
     def plain(text):
         words = (text or "").encode().lower().split()
