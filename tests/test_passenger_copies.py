@@ -50,3 +50,9 @@ def test_edits_of_names(spark):
     rows = [(i, name, 30.0) for i, name in enumerate(names)] + [(20, "a", None), (21, "a", float("nan")), (22, "a", 31.0), (6, "a", 30.0)]
     found = same_people(spark.createDataFrame(rows, "PassengerId long, Name string, Age double")).collect()
     assert {tuple(r) for r in found} == _expected(rows) and (0, 1, 0) in {tuple(r) for r in found}
+
+
+def test_unfolded_names_are_not_broadcast(spark):
+    # Names made up for the test. The table is small, but each name has as many short forms as characters.
+    people = spark.range(2).selectExpr("id AS PassengerId", "concat('Doe, Mr. Jo', id) AS Name", "double(id) AS Age")
+    assert "Broadcast" not in same_people(people)._jdf.queryExecution().sparkPlan().toString()
