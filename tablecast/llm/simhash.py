@@ -131,15 +131,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX
     prints = saved(fingerprints(docs, shingle_words))
     groups = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     nodes = components(near_links(groups, max_bits)).withColumnRenamed("node", "fingerprint")
-    linked = groups.join(nodes, "fingerprint")
+    # All of these tables grow with the documents, so none is broadcast by way of Spark's driver.
+    linked = groups.join(nodes.hint("merge"), "fingerprint")
     lowest = linked.groupBy("component").agg(F.min("first_id").alias("lowest_id"))
-    linked = linked.join(lowest, "component").select("fingerprint", "component", "lowest_id")
-    labels = groups.join(linked, "fingerprint", "left").select(
+    linked = linked.join(lowest.hint("merge"), "component").select("fingerprint", "component", "lowest_id")
+    labels = groups.join(linked.hint("merge"), "fingerprint", "left").select(
         "fingerprint",
         F.coalesce("component", "fingerprint").alias("component"),
         F.coalesce("lowest_id", "first_id").alias("component_id"),
     )
-    return join_spread(prints, labels, "fingerprint").select(
+    return join_spread(prints, labels.hint("merge"), "fingerprint").select(
         "doc_id", "text_hash", "fingerprint", "component", "component_id"
     )
 
@@ -162,7 +163,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     )
     copies = Window.partitionBy("row_key").orderBy("row_key")
     return (
-        rows.join(keep, "row_key", "left_semi")
+        rows.join(keep.hint("merge"), "row_key", "left_semi")
         .withColumn("copy", F.row_number().over(copies))
         .where("copy = 1")
         .select("document.*")

@@ -101,6 +101,15 @@ def test_visitors_of_anchors_are_not_broadcast(spark):
     assert "Broadcast" not in plan.toString()
 
 
+def test_kept_documents_are_not_broadcast(docs):
+    # There is one for nearly every document, so a plan that adapts to a small table must not send them round.
+    kept = drop_near_duplicates(docs)
+    assert kept.collect()
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    joins = [line for line in plan.splitlines() if "LeftSemi" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
+
+
 def test_simhash_groups(docs, rows, empty):
     def plain(text):
         words = (text or "").encode().lower().split()
