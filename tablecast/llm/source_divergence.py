@@ -1,83 +1,67 @@
 """How far the sources of each language differ in the words they use.
 
-Spark's CountVectorizer turns each document into a sparse vector of exact term
-counts. The vectors are added up per source and per language, also as sparse
-vectors, and any two sources are compared over the whole vocabulary of their
-language by the triangular distance of their term shares, in whole numbers.
-
-A term that enough documents of a language have is in enough documents of all, so
-one vectorizer serves all languages at once; each language's own limit is applied to
-the sums. A vocabulary lies on the driver, so the terms are dealt by hash to as many
-vectorizers as keep each one's vocabulary near a set size. Their counts add up to
-those of a single one.
+Each task counts the terms of its documents by source and hands on the sums, which Spark
+adds up per source and per language. Any two sources are then compared over the whole
+vocabulary of their language by the triangular distance of their term shares, in whole
+numbers. No vocabulary is ever held in one place, so it can grow with the corpus.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tablecast.llm.common import join_spread, saved
+from tablecast.llm.common import join_spread, map_texts, saved, slices, texts
 from tablecast.sources.tables import read_table
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
-VOCABULARY = 1_000_000
+VOCABULARY = 500_000
 SCALE = 1_000_000_000
 
-# Terms are runs of ASCII letters and of any characters beyond ASCII.
-_NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_ALL_TERMS = 2**31 - 1
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-
-
-def _terms(text: Column) -> Column:
-    """All terms of a text in order, with A-Z in small letters."""
-    # Without other characters than ASCII, the faster function does the same.
-    plain = F.octet_length(text) == F.char_length(text)
-    small = F.when(plain, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
-    return F.array_remove(F.split(small, _NO_TERM), "")
-
-
-def _vectorizers(docs: DataFrame, vocabulary: int) -> int:
-    """How many vectorizers keep each vocabulary near ``vocabulary`` terms, judged by the terms of one in 16 documents."""
-    some = docs.where(F.pmod(F.xxhash64("text"), F.lit(16)) == 0).select(F.explode(_terms(F.col("text"))).alias("term"))
-    return 1 + some.agg(F.approx_count_distinct("term")).first()[0] // vocabulary
+# Terms are runs of ASCII letters and of any characters beyond ASCII. In UTF-8, the bytes of
+# the latter are all above 127, so texts are split as bytes: A-Z become small, the rest blank.
+_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 
 
 def source_term_counts(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, vocabulary: int = VOCABULARY) -> DataFrame:
     """(lang, source, term, count): how often each source of ``docs`` (lang, source, text) uses each term.
 
     Terms count that at least ``min_documents`` documents of the language have. Those that a
-    source never uses have no row. No column may be NULL.
+    source never uses have no row. No column may be NULL. A task hands on its sums whenever it
+    holds more than ``vocabulary`` of them, which bounds its memory and changes no count.
     """
-    spark = docs.sparkSession
-    terms = docs.select("lang", "source", _terms(F.col("text")).alias("terms"))
-    vectorizers = _vectorizers(docs, vocabulary)
-    # A vectorizer refuses an empty vocabulary, so each gets documents of no language with a mark that is no term.
-    marked = spark.range(min_documents).selectExpr("string(NULL) AS lang", "string(NULL) AS source", "array('1') AS terms")
-    found = []
-    for number in range(vectorizers):
-        here = terms
-        if vectorizers > 1:
-            own = lambda term: F.pmod(F.xxhash64(term), F.lit(vectorizers)) == number
-            here = terms.withColumn("terms", F.filter("terms", own))
-        here = here.unionByName(marked)
-        model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_documents, vocabSize=_ALL_TERMS).fit(here)
-        vector = F.unwrap_udt("counts")
-        sums = (
-            model.transform(here)
-            .where("lang IS NOT NULL")
-            .select("lang", "source", F.inline(F.arrays_zip(vector["indices"].alias("index"), vector["values"].alias("count"))))
-            .groupBy("lang", "source", "index")
-            .agg(F.sum(F.col("count").cast("long")).alias("count"), F.count("*").alias("documents"))
-        )
-        names = spark.createDataFrame(pa.table({"index": range(len(model.vocabulary)), "term": model.vocabulary}))
-        found.append(saved(sums.join(names, "index").drop("index")))
-    counts = reduce(DataFrame.unionByName, found)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses, documents = defaultdict(Counter), defaultdict(Counter)
+
+        def sums() -> Iterator[pa.RecordBatch]:
+            for (lang, source), counts in uses.items():
+                terms = [term.decode(errors="replace") for term in counts]
+                having = list(map(documents[lang, source].__getitem__, counts))
+                columns = [[lang] * len(terms), [source] * len(terms), terms, list(counts.values()), having]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, types)), names)
+            uses.clear()
+            documents.clear()
+
+        types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+        names = ["lang", "source", "term", "count", "documents"]
+        for part in slices(batches):
+            groups = zip(part.column("lang").to_pylist(), part.column("source").to_pylist())
+            for group, text in zip(groups, texts(part)):
+                terms = text.translate(_LETTERS).split()
+                uses[group].update(terms)
+                documents[group].update(set(terms))
+            if sum(map(len, uses.values())) > vocabulary:
+                yield from sums()
+        yield from sums()
+
+    schema = "lang string, source string, term string, count long, documents long"
+    found = map_texts(docs.select("lang", "source", "text"), run, schema)
+    counts = saved(found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("documents").alias("documents")))
     kept = counts.groupBy("lang", "term").agg(F.sum("documents").alias("all")).where(F.col("all") >= min_documents)
     return saved(counts.drop("documents").join(kept, ["lang", "term"], "left_semi"))
 

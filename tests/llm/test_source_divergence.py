@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecast.llm.source_divergence import document_source_divergence, source_divergence, source_term_counts
 
@@ -70,6 +71,18 @@ def test_counts_do_not_depend_on_the_number_of_vectorizers(spark, rows):
     assert found[0] == found[1] and found[0]
 
 
+def test_terms_are_counted_in_one_pass(spark, rows):
+    passed = spark.sparkContext.accumulator(0)
+
+    def seen(text):
+        passed.add(1)
+        return text
+
+    docs = spark.createDataFrame(rows, SCHEMA).fillna("", ["text", "lang", "source"])
+    assert source_term_counts(docs.withColumn("text", F.udf(seen)("text"))).count()
+    assert passed.value == len(rows)
+
+
 def test_divergence_of_the_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet").select("text", "lang", "source").collect()
     found = document_source_divergence(spark, f"{data_root}/odd")
